@@ -1,5 +1,6 @@
 """The saved versions of the model, and which of them is serving."""
 
+from collections.abc import Collection
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ class ModelRegistry:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._promotions = self.folder / "promoted"
-        self._at_hand: tuple[int, ChurnModel] | None = None
+        self._at_hand: dict[int, ChurnModel] = {}
 
     def register(
         self, training: Training, history: DataFrame, trigger_batch_no: int | None = None
@@ -48,7 +49,7 @@ class ModelRegistry:
             slots = len(model.features.slots)
             version = ModelVersion(number, trigger_batch_no, training.sizes.history_rows, slots, auc)
             (draft / "version.json").write_json(version._asdict())
-        self._at_hand = (number, model)
+        self._at_hand = {number: model}
         return version
 
     def promote(self, version: ModelVersion) -> None:
@@ -61,19 +62,19 @@ class ModelRegistry:
         numbers = self.folder.numbers("version")
         return self._entry(numbers[-1]) if numbers else None
 
-    def serving(self, batch_no: int | None = None) -> ModelVersion | None:
-        """The version to score with. A replayed batch passes over the one that it caused itself."""
+    def serving(self, unfinished: Collection[int] = ()) -> ModelVersion | None:
+        """The version to score with. One caused by an ``unfinished`` batch is not serving yet."""
         for number in reversed(self._promotions.numbers("version")):
             version = self._entry(number)
-            if batch_no is None or version.trigger_batch_no != batch_no:
+            if version.trigger_batch_no not in unfinished:
                 return version
         return None
 
     def load(self, number: int) -> ChurnModel:
         """The saved model. The last one used is kept, so batches do not read it again and again."""
-        if self._at_hand is None or self._at_hand[0] != number:
-            self._at_hand = (number, ChurnModel.load(self._folder_of(number)))
-        return self._at_hand[1]
+        model = self._at_hand.get(number) or ChurnModel.load(self._folder_of(number))
+        self._at_hand = {number: model}
+        return model
 
     def versions(self) -> DataFrame:
         """The register as a table."""

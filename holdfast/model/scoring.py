@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.rules import DEFAULT_RULES, BusinessRules
 from holdfast.functions.times import moment, read_clock
-from holdfast.model.features import FeatureSpace, prepare_features
+from holdfast.model.features import FeatureSpace, drop_derived, index_categories, prepare_features
+from holdfast.model.trees import MAX_INLINED_NODES, forest_probability
 from holdfast.operators.medians import impute_median
 from holdfast.operators.rules import override_with_rules
 from holdfast.runtime.folders import Folder
@@ -30,12 +32,13 @@ class ChurnModel:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Fill the numbers in place and add ``churn_probability``, for a batch or a stream."""
-        if self.forest is None:
+        if self._inlined is not None:
             filled = impute_median(records, self.features.medians)
-            return filled.withColumn("churn_probability", F.lit(0.0))
-        predicted = self.forest.transform(prepare_features(records, self.features))
-        probability = vector_to_array("probability")[1]
-        return predicted.withColumn("churn_probability", probability).drop("features", "probability")
+            rows, probability = index_categories(filled, self.features.categories), self._inlined
+        else:
+            rows = self.forest.transform(prepare_features(records, self.features))
+            probability = vector_to_array("probability")[1]
+        return rows.select(*drop_derived(records).columns, probability.alias("churn_probability"))
 
     def save(self, folder: Folder) -> None:
         self.features.save(folder / "features.json")
@@ -48,6 +51,15 @@ class ChurnModel:
         forest = RandomForestClassificationModel.load(saved.path) if saved.exists() else None
         return cls(FeatureSpace.load(folder / "features.json"), forest)
 
+    @cached_property
+    def _inlined(self) -> Column | None:
+        """The probability as an expression, unless the forest is too large for that."""
+        if self.forest is None:
+            return F.lit(0.0)
+        if self.forest.totalNumNodes > MAX_INLINED_NODES:
+            return None
+        return forest_probability(self.forest, self.features)
+
 
 def score(records: DataFrame, model: ChurnModel, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """Add ``churn_probability``, ``model_class``, ``rule_class`` and ``churn_prediction``.

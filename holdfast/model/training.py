@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.functions.values import has_outcome
 from holdfast.model.features import FeatureSpace, fit_features, prepare_features
 from holdfast.model.scoring import ChurnModel
-from holdfast.operators.evaluation import area_under_roc
 from holdfast.operators.sampling import in_test_set
 from holdfast.runtime.scratch import cached
 from holdfast.runtime.session import run_together
@@ -81,7 +81,15 @@ def holdout_auc(model: ChurnModel, history: DataFrame) -> float | None:
     if model.forest is None:
         return None
     held_out = history.where(has_outcome() & in_test_set())
-    return area_under_roc(model.predict(held_out), "churn_probability").first().auc
+    exact = BinaryClassificationEvaluator(
+        rawPredictionCol="churn_probability", labelCol="churn", numBins=0
+    )
+    auc, has_both_classes = run_together(
+        history.sparkSession,
+        lambda: exact.evaluate(model.predict(held_out)),
+        lambda: held_out.agg(F.min("churn") < F.max("churn")).first()[0],
+    )
+    return auc if has_both_classes else None
 
 
 def training_side(history: DataFrame) -> DataFrame:

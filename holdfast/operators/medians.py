@@ -1,15 +1,14 @@
 """Medians of numeric fields, exact and approximate, and filling gaps with them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import is_missing, nan_as_null
-from holdfast.operators.frames import field_values, named_struct
+from holdfast.operators.frames import field_values, named_struct, union_all
 from holdfast.schema import NUMERIC_FEATURES
 
 # The first histogram is logarithmic, so it needs no knowledge of the range. At this density each
@@ -25,6 +24,14 @@ class Median(NamedTuple):
     records: int
 
 
+class _Target(NamedTuple):
+    """The value sought is number ``rank``, from 1, among the values from ``low`` to ``high``."""
+
+    rank: int
+    low: float
+    high: float
+
+
 def lower_medians(rows: DataFrame, fields: Sequence[str] = NUMERIC_FEATURES) -> dict[str, Median]:
     """The exact median of each field's non-null, non-NaN values; the lower of two middle ones.
 
@@ -34,15 +41,16 @@ def lower_medians(rows: DataFrame, fields: Sequence[str] = NUMERIC_FEATURES) ->
     """
     value = F.col("value")
     log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    middle_rank = F.shiftright(F.col("records") + 1, 1)
-    bins = _bins_at_rank(_present_values(rows, fields), log_bin, middle_rank)
-    if empty := [field for field in fields if field not in bins]:
+    histograms = _histograms(_present_values(rows, fields), log_bin)
+    if empty := [field for field in fields if field not in histograms]:
         raise ValueError(f"No values to take a median from in: {', '.join(empty)}")
 
-    records = {field: found.records for field, found in bins.items()}
-    while wide := {field: found for field, found in bins.items() if found.low < found.high}:
-        bins.update(_zoom(rows, wide))
-    return {field: Median(bins[field].low, records[field]) for field in fields}
+    records = {field: sum(bin_.size for bin_ in histograms[field]) for field in fields}
+    targets = {field: _locate((records[field] + 1) // 2, histograms[field]) for field in fields}
+    while wide := {field: target for field, target in targets.items() if target.low < target.high}:
+        for field, histogram in _zoom(rows, wide).items():
+            targets[field] = _locate(wide[field].rank, histogram)
+    return {field: Median(targets[field].low, records[field]) for field in fields}
 
 
 def impute_median(rows: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
@@ -79,29 +87,29 @@ def _present_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return field_values(numbers, fields).where(~is_missing(F.col("value")))
 
 
-def _zoom(rows: DataFrame, bins: Mapping[str, Row]) -> dict[str, Row]:
-    """Cut each field's bin into equal parts, and find the part that holds its rank."""
-    low, high, rank = (_per_field(bins, name) for name in ("low", "high", "rank"))
-    in_a_bin = reduce(or_, (F.col(field).between(b.low, b.high) for field, b in bins.items()))
-    value = F.col("value")
-    inside = _present_values(rows.where(in_a_bin), list(bins)).where(value.between(low, high))
-    return _bins_at_rank(inside, F.floor((value - low) / (high - low) * _ZOOM_BINS), rank)
-
+def _zoom(rows: DataFrame, targets: Mapping[str, _Target]) -> dict[str, list[Row]]:
+    """Histograms, in equal parts, of the values between the ends of each field's target."""
+    parts = []
+    for field, (_, low, high) in targets.items():
+        inside = _present_values(rows.where(F.col(field).between(low, high)), [field])
+        share = (F.col("value") - low) / (high - low)
+        parts.append(inside.withColumn("part", F.floor(share * _ZOOM_BINS)))
+    histograms = _histograms(union_all(parts), F.col("part"))
+    return {field: histograms.get(field, []) for field in targets}
 
-def _per_field(bins: Mapping[str, Row], name: str) -> Column:
-    return F.coalesce(*[F.when(F.col("field") == field, b[name]) for field, b in bins.items()])
 
-
-def _bins_at_rank(values: DataFrame, bin_no: Column, rank: Column) -> dict[str, Row]:
-    """Per field, the ends of the bin that holds ``rank``, and the rank's place inside it."""
-    histogram = values.groupBy("field", bin_no.alias("bin_no")).agg(
+def _histograms(values: DataFrame, bin_no: Column) -> dict[str, list[Row]]:
+    """Each field's bins in ascending order. Their number is bounded, however many the values."""
+    bins = values.groupBy("field", bin_no.alias("bin_no")).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    field = Window.partitionBy("field")
-    below = F.sum("size").over(field.orderBy("bin_no")) - F.col("size")
-    found = (
-        histogram.withColumns({"below": below, "records": F.sum("size").over(field)})
-        .withColumn("rank", rank - F.col("below"))
-        .where(F.col("rank").between(1, F.col("size")))
-    )
-    return {row.field: row for row in found.collect()}
+    by_field = groupby(sorted(bins.collect()), key=lambda bin_: bin_.field)
+    return {field: list(histogram) for field, histogram in by_field}
+
+
+def _locate(rank: int, histogram: Sequence[Row]) -> _Target:
+    for bin_ in histogram:
+        if rank <= bin_.size:
+            return _Target(rank, bin_.low, bin_.high)
+        rank -= bin_.size
+    raise RuntimeError("The rows changed while their median was being taken")

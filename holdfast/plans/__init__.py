@@ -4,3 +4,28 @@ Each is a function of ``(spark, data_dir)`` that returns its result as a DataFra
 write files also take an ``output`` folder; without one they work in scratch space. Beside each
 module, ``<module>_sql`` states the same results independently, in DuckDB's SQL, for the tests.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Plan]:
+    """Every ready-made job, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if _required_parameters(function) == ["spark", "data_dir"]
+    }
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

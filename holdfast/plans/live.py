@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.common import REPORT_CLOCK, recent_predictions, stream_job
+from holdfast.plans.storage import insert_saves
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic
 from holdfast.streaming import feed, live_charts
@@ -21,6 +22,19 @@ def live_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return feed.read_feed(topic.read())
 
 
+def store_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Insert the saves into the store, and announce exactly the rows that it took.
+
+    The feed follows the store itself, so it also covers writers that send no events of their own,
+    such as the scoring job.
+    """
+    job = stream_job(spark, output)
+    store = insert_saves(Tables(spark, data_dir), job.folder)
+    topic = FolderTopic(spark, job.folder / "topic")
+    feed.prediction_feed(store, topic, job).awaitTermination()
+    return feed.read_feed(topic.read()).drop("seq_no")
+
+
 def live_chart_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, clock: datetime = REPORT_CLOCK
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The final results of the live jobs, stated in DuckDB's SQL."""
 
 from holdfast.plans.common_sql import BUCKETS, HEADLINE, IN_BUCKET, LAST_30_DAYS, STORED, TIME_TEXT
-from holdfast.plans.storage_sql import PREDICTIONS_UPSERT
+from holdfast.plans.storage_sql import PREDICTIONS_INSERT, PREDICTIONS_UPSERT
 
 _ANNOUNCED = """(SELECT DISTINCT event_no, prediction.*
     FROM feed_events WHERE event_type = 'new_prediction')"""
@@ -15,6 +15,11 @@ LIVE_FEED = f"""
         SELECT 'new_prediction', save_no, {STORED} FROM prediction_saves WHERE created)
 """
 
+STORE_CHANGE_FEED = f"""
+    SELECT 'new_prediction' AS event_type, * REPLACE ({TIME_TEXT} AS prediction_time)
+    FROM ({PREDICTIONS_INSERT}) ANTI JOIN stored_predictions USING (customer_id)
+"""
+
 LIVE_CHART_COUNTS = f"""
     WITH counted AS (
         SELECT churn_prediction, subscription_type FROM {LAST_30_DAYS}

@@ -64,5 +64,12 @@ def _stored_messages(first_history: str, store: str) -> str:
 _SEEDED_HISTORY = """(FROM decoded WHERE churn IS NOT NULL
     AND batch_no = (SELECT min(batch_no) FROM decoded WHERE churn IN (0, 1)))"""
 
-STORED_AFTER_WARM_START = _stored_messages("training_history", "stored_predictions")
-STORED_AFTER_COLD_START = _stored_messages(_SEEDED_HISTORY, EMPTY_STORE)
+STORED_AFTER_WARM_START = f"""
+    SELECT * EXCLUDE (history_rows)
+    FROM ({_stored_messages("training_history", "stored_predictions")})
+"""
+
+STORED_AFTER_COLD_START = f"""
+    SELECT customer_id, msg_offset, batch_no, model_version, history_rows, rule_class
+    FROM ({_stored_messages(_SEEDED_HISTORY, EMPTY_STORE)})
+"""

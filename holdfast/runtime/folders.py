@@ -37,6 +37,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The full name, which means the same from any working directory."""
+        return self._qualified().toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._qualified().toUri().getPath()

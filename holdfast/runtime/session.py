@@ -12,15 +12,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 4
 
+# No result depends on these. The last two shorten every trigger: one scoring batch needs more
+# generated classes than Spark caches by default, and noting call sites slows the building of plans.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "holdfast") -> SparkSession:
-    """A UTC session. The master and all sizes are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """A session with the `SESSION_SETTINGS`. Master and sizes are left to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,6 +1,7 @@
 """A Parquet folder that takes each batch exactly once, however often it is offered."""
 
 from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from holdfast.schema import struct_of
 
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_INITIAL_NOTE = "_initial.json"
 
 
 class BatchTable:
@@ -22,7 +24,8 @@ class BatchTable:
     see only the newest. No file is ever changed or removed, so running readers are undisturbed;
     when to drop old generations is the owner's choice.
 
-    ``initial`` holds the rows that the table starts with. They are read in place, not copied.
+    ``initial`` is where the rows lie that the table starts with. They are read in place and not
+    copied; the table notes the place, so that whoever opens it later finds them too.
     ``key`` renames ``batch_no``, for rows that have a column of that name themselves.
     """
 
@@ -31,14 +34,22 @@ class BatchTable:
         spark: SparkSession,
         path: Location,
         schema: StructType | str,
-        initial: DataFrame | None = None,
+        initial: Location | None = None,
         key: str = "batch_no",
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._initial = initial
         self._key = key
+        if initial is not None:
+            self._start_from(Folder(spark, initial).uri())
+
+    @staticmethod
+    def is_at(folder: Folder) -> bool:
+        """Whether the folder holds a batch table, and not plain Parquet files."""
+        return not folder.is_file() and (
+            bool(folder.numbers("generation")) or (folder / _INITIAL_NOTE).exists()
+        )
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the table's columns of ``rows``, unless this batch has been added before."""
@@ -71,8 +82,8 @@ class BatchTable:
             rows = no_rows(self.spark, schema)
         if without:
             rows = rows.where(F.col(self._key).isNull() | ~F.col(self._key).isin(*without))
-        if generation == 0 and self._initial is not None:
-            rows = union_all([rows, self._initial.select(*self.schema.names)])
+        if generation == 0 and self._initial_rows is not None:
+            rows = union_all([rows, self._initial_rows])
         return rows
 
     def read_latest(self, before: int | None = None) -> DataFrame:
@@ -104,6 +115,21 @@ class BatchTable:
         generations = self.folder.numbers("generation")
         return not any(self._generation_folder(n).numbers(self._key) for n in generations)
 
+    def _read_initial(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    @cached_property
+    def _initial_rows(self) -> DataFrame | None:
+        note = self.folder / _INITIAL_NOTE
+        return self._read_initial(note.read_json()["path"]) if note.exists() else None
+
+    def _start_from(self, path: str) -> None:
+        note = self.folder / _INITIAL_NOTE
+        if not self.is_at(self.folder):
+            note.write_json({"path": path})
+        elif not note.exists() or note.read_json()["path"] != path:
+            raise ValueError(f"The table at {self.folder} did not start from {path}")
+
     def _generation(self) -> int:
         return max(self.folder.numbers("generation"), default=0)
 

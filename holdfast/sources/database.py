@@ -32,11 +32,12 @@ class Dialect:
 
 DIALECTS = {
     "mysql": Dialect("VARCHAR(255) COLLATE utf8mb4_0900_bin", "LONGTEXT", "DATETIME(6)"),
-    # Derby ignores trailing spaces when it compares text, so the id's length joins the key.
+    # Derby ignores trailing spaces when it compares text, so the id's length joins the key. Its
+    # timestamps pass through the JVM's zone, which lacks an hour each spring, so times stay text.
     "derby": Dialect(
         "VARCHAR(32672)",
         "CLOB",
-        "TIMESTAMP",
+        "VARCHAR(29)",
         "id_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH(customer_id)), "
         "PRIMARY KEY (customer_id, id_length)",
     ),
@@ -60,10 +61,19 @@ class Connection:
         return DIALECTS[name]
 
 
-def default_connection(spark: SparkSession) -> Connection:
-    """The database that the session names in `DATABASE_URL`, or else a new embedded one."""
+def configured_connection(spark: SparkSession) -> Connection:
+    """The database that the session names in `DATABASE_URL`."""
     url = spark.conf.get(DATABASE_URL, None)
-    return Connection(url) if url else embedded_database(job_folder(spark))
+    if not url:
+        raise ValueError(f"Set {DATABASE_URL} to the database's JDBC URL")
+    return Connection(url)
+
+
+def default_connection(spark: SparkSession) -> Connection:
+    """The configured database, or else a new embedded one in scratch space."""
+    if spark.conf.get(DATABASE_URL, None):
+        return configured_connection(spark)
+    return embedded_database(job_folder(spark))
 
 
 def embedded_database(folder: Folder) -> Connection:
@@ -142,8 +152,8 @@ class PredictionDatabase:
         earliest = max(earliest, since or earliest)
         step = (max(latest, earliest) - earliest) / self.connection.max_connections
         starts = sorted({earliest + n * step for n in range(self.connection.max_connections)})
-        lower = [f"prediction_time >= '{start}'" for start in starts]
-        upper = [f" AND prediction_time < '{start}'" for start in starts[1:]]
+        lower = [f"prediction_time >= {_time_literal(start)}" for start in starts]
+        upper = [f" AND prediction_time < {_time_literal(start)}" for start in starts[1:]]
         return [low + high for low, high in zip(lower, [*upper, ""], strict=True)]
 
     def _query(self, sql: str, slices: list[str] | None = None) -> DataFrame:
@@ -165,3 +175,8 @@ class PredictionDatabase:
             closing(link.createStatement()) as statement,
         ):
             yield statement
+
+
+def _time_literal(time: datetime) -> str:
+    """The time as Spark writes it, without trailing zeros, so that it also compares as text."""
+    return f"'{str(time).rstrip('0') if time.microsecond else time}'"

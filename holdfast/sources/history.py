@@ -23,14 +23,24 @@ HISTORY_SCHEMA = struct_of(RECORD_SCHEMA, row_id=LongType())
 _NO_HISTORY_SIGNS = ("PATH_NOT_FOUND", "CANNOT_READ_FILE_FOOTER", "is not a Parquet file")
 
 
+class History(BatchTable):
+    """The history that a job keeps. ``replace`` seeds it and ``append`` grows it."""
+
+    def __init__(self, spark: SparkSession, path: Location, initial: Location | None = None) -> None:
+        super().__init__(spark, path, HISTORY_SCHEMA, initial)
+
+    def _read_initial(self, path: str) -> DataFrame:
+        return history_if_readable(self.spark, path)
+
+
 def read_history(spark: SparkSession, path: Location) -> DataFrame:
     """The records in a job's history folder, or in plain Parquet files.
 
     Plain files have no ``row_id``, so a row's file and its place there stand in for one.
     """
     folder = Folder(spark, path)
-    if folder.numbers("generation"):
-        return BatchTable(spark, folder, HISTORY_SCHEMA).read()
+    if History.is_at(folder):
+        return History(spark, folder).read()
     file_name = F.substring_index("_metadata.file_path", folder.url_path(), -1)
     records = spark.read.schema(RECORD_SCHEMA).parquet(folder.path)
     row_id = F.xxhash64(file_name, "_metadata.row_index")
@@ -51,17 +61,6 @@ def history_if_readable(spark: SparkSession, path: Location) -> DataFrame:
     return records
 
 
-def open_history(
-    spark: SparkSession, path: Location, initial: Location | None = None
-) -> BatchTable:
-    """The history that a job keeps at ``path``, starting from the Parquet files at ``initial``.
-
-    ``replace`` seeds it and ``append`` grows it.
-    """
-    records = None if initial is None else history_if_readable(spark, initial)
-    return BatchTable(spark, path, HISTORY_SCHEMA, records)
-
-
 def describe_history(records: DataFrame) -> DataFrame:
     """One row of label counts, and the ``start_mode`` that this history allows."""
     return records.agg(

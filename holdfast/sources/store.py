@@ -14,9 +14,7 @@ from holdfast.sources.batch_table import BatchTable
 class PredictionStore(BatchTable):
     """A batch table of predictions, with the two writes that keep ``customer_id`` unique."""
 
-    def __init__(
-        self, spark: SparkSession, path: Location, initial: DataFrame | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: Location, initial: Location | None = None) -> None:
         super().__init__(spark, path, PREDICTION_SCHEMA, initial)
 
     def insert(
@@ -34,9 +32,12 @@ class PredictionStore(BatchTable):
         """Let each customer's highest ``save_no`` replace or insert their row."""
         self.replace(apply_saves(self.read(), saves))
 
+    def _read_initial(self, path: str) -> DataFrame:
+        return read_predictions(self.spark, path)
+
 
 def read_predictions(spark: SparkSession, path: Location) -> DataFrame:
     """The predictions in a store's folder, or in plain Parquet files."""
-    if Folder(spark, path).numbers("generation"):
+    if PredictionStore.is_at(Folder(spark, path)):
         return PredictionStore(spark, path).read()
     return spark.read.schema(PREDICTION_SCHEMA).parquet(str(path))

@@ -7,7 +7,7 @@ from holdfast.functions.rules import BusinessRules
 from holdfast.model.registry import ModelRegistry
 from holdfast.operators.kpis import headline, tally, tally_sums
 from holdfast.runtime.folders import Folder, Location
-from holdfast.sources.history import open_history
+from holdfast.sources.history import History
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.topics import FolderTopic
 from holdfast.streaming.batches import RecordSource
@@ -33,7 +33,7 @@ def process_backlog(
 
     store = PredictionStore(spark, folder / "store")
     retrainer = Retrainer(
-        open_history(spark, folder / "history", initial=history),
+        History(spark, folder / "history", initial=history),
         ModelRegistry(spark, folder / "models"),
         schedule=None,
     )

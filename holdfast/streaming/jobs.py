@@ -74,10 +74,15 @@ class StreamJob:
     def keep_aggregate(self, aggregate: DataFrame, present: Step = _unchanged) -> LiveView:
         """After each trigger, publish what ``present`` makes of a small streaming aggregate."""
         output = self.table("output", present(no_rows(self.folder.spark, aggregate.schema)).schema)
-        query = self.for_each_trigger(
-            aggregate, lambda rows, trigger_no: output.append(present(rows), trigger_no), "complete"
-        )
-        return LiveView(query, output.read_latest)
+
+        def publish(rows: DataFrame, trigger_no: int) -> None:
+            if output.has_batch(trigger_no):
+                # A replay has nothing to publish, but the state advances only if the rows are read.
+                rows.write.format("noop").mode("append").save()
+            else:
+                output.append(present(rows), trigger_no)
+
+        return LiveView(self.for_each_trigger(aggregate, publish, "complete"), output.read_latest)
 
     def keep_parts(
         self, rows: DataFrame, reduce: Step, schema: StructType | str, merge: Step = _unchanged

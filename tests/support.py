@@ -1,6 +1,7 @@
-"""Comparing Spark's results with expected rows and with DuckDB's."""
+"""Comparing Spark's results with expected rows and with DuckDB's, and inspecting its plans."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -43,6 +44,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Apply session settings for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
