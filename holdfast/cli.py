@@ -10,6 +10,8 @@ from urllib.parse import parse_qs, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.parameters import timeframe_start
+from holdfast.functions.times import moment, read_clock
 from holdfast.model.registry import ModelRegistry
 from holdfast.model.training import train_classifier
 from holdfast.operators.filters import Segment
@@ -31,7 +33,7 @@ from holdfast.streaming.batches import RecordSource
 from holdfast.streaming.feed import prediction_feed, send_snapshot
 from holdfast.streaming.jobs import StreamJob
 from holdfast.streaming.relay import POLL_INTERVAL, relay_folder
-from holdfast.streaming.retraining import Retrainer
+from holdfast.streaming.retraining import NoInputError, Retrainer
 from holdfast.streaming.scoring import TRIGGER_INTERVAL, ScoringJob, ScoringSettings
 
 Arguments = argparse.Namespace
@@ -134,8 +136,10 @@ def feed(spark: SparkSession, args: Arguments) -> None:
 
 def show_overview(spark: SparkSession, args: Arguments) -> None:
     """Print the headline figures and the chart series of a selection."""
-    predictions = read_predictions(spark, args.store)
-    _print_rows(overview(predictions, args.clock, args.timeframe, _segment(args)))
+    clock = read_clock(args.clock)
+    since = timeframe_start(moment(clock), F.lit(args.timeframe).cast("string"))
+    predictions = read_predictions(spark, args.store, since)
+    _print_rows(overview(predictions, clock, args.timeframe, _segment(args)))
 
 
 def show_page(spark: SparkSession, args: Arguments) -> None:
@@ -212,7 +216,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    try:
+        args.run(spark or build_session(), args)
+    except (ValueError, NoInputError) as error:
+        raise SystemExit(f"holdfast: {error}") from error
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

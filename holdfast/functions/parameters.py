@@ -52,7 +52,11 @@ def age_band(age: Column) -> Column:
     return F.coalesce(*[F.when(in_age_band(age, band), band) for band in AGE_BANDS])
 
 
+def searchable_texts() -> dict[str, Column]:
+    """The columns of a prediction that `matches_search` looks at."""
+    return {"folded_id": F.lower("customer_id"), "plan": F.lower("subscription_type")}
+
+
 def matches_search(folded_search: Column) -> Column:
     """Whether the id or the subscription type holds the text. There are no wildcards."""
-    in_id = F.lower("customer_id").contains(folded_search)
-    return in_id | F.lower("subscription_type").contains(folded_search)
+    return F.col("folded_id").contains(folded_search) | F.col("plan").contains(folded_search)

@@ -29,6 +29,8 @@ class RiskRule:
 class LoyaltyRule:
     """Marks a long-standing, valuable, active customer who pays on time as staying."""
 
+    FIELDS = ("tenure", "total_spend", "last_interaction", "payment_delay")
+
     tenure_above: int = 24
     spend_above: float = 500
     last_interaction_below: int = 7
@@ -54,6 +56,11 @@ class BusinessRules:
     )
     loyalty: LoyaltyRule = LoyaltyRule()
 
+    @property
+    def fields(self) -> list[str]:
+        """The numbers that the rules look at."""
+        return sorted({*LoyaltyRule.FIELDS, *(rule.field for rule in self.risks)})
+
     def matches(self) -> dict[str, Column]:
         """A condition per rule name. Risks may overlap; the last two take what is left."""
         safe = ~self._at_risk()

@@ -28,6 +28,11 @@ def days_before(time: Column, days: Column) -> Column:
     return time - F.make_dt_interval(within_reach.cast("int"))
 
 
+def month_start(time: Column) -> Column:
+    """The first day of the month, as a date."""
+    return F.trunc(time.cast("date"), "month")
+
+
 def day_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 

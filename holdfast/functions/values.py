@@ -1,4 +1,4 @@
-"""Missing numbers and labels."""
+"""Numbers, missing numbers and labels."""
 
 import math
 
@@ -20,6 +20,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def log_bin(number: Column, bins_per_unit: int) -> Column:
+    """The number's bin on a logarithmic scale that keeps the order and needs no known range."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * bins_per_unit)
+
+
 def has_outcome() -> Column:
     """Whether ``churn`` says that the customer left (1) or stayed (0).
 

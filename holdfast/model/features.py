@@ -132,7 +132,7 @@ def describe_vectors(prepared: DataFrame, space: FeatureSpace, *keep: str) -> Da
         slot = F.when(position > 0, start + position - 1)
         columns.append(slot.cast("int").alias(f"{field}_slot"))
         start += width
-    return prepared.select(*keep, vector_to_array("features").alias("values")).select(*keep, *columns)
+    return prepared.withColumn("values", vector_to_array("features")).select(*keep, *columns)
 
 
 def count_categories(records: DataFrame) -> DataFrame:

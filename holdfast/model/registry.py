@@ -40,14 +40,14 @@ class ModelRegistry:
         self, training: Training, history: DataFrame, trigger_batch_no: int | None = None
     ) -> ModelVersion:
         """Save the next version, with its AUC on the holdout of the history it came from."""
-        model = training.model
+        model, sizes = training
         number = max(self.folder.numbers("version"), default=-1) + 1
         with self._folder_of(number).drafted() as draft:
             auc, _ = run_together(
                 self.spark, lambda: holdout_auc(model, history), lambda: model.save(draft)
             )
             slots = len(model.features.slots)
-            version = ModelVersion(number, trigger_batch_no, training.sizes.history_rows, slots, auc)
+            version = ModelVersion(number, trigger_batch_no, sizes.history_rows, slots, auc)
             (draft / "version.json").write_json(version._asdict())
         self._at_hand = {number: model}
         return version

@@ -11,6 +11,7 @@ from holdfast.model.features import fit_features
 from holdfast.model.scoring import ChurnModel
 from holdfast.model.training import (
     ForestSettings,
+    fit_and_split,
     grow_forest,
     holdout_auc,
     split_sizes,
@@ -55,9 +56,11 @@ def feature_versions(
     """The slots of version 0, and of the refit after each retraining batch of ``records``."""
     spark = history.sparkSession
     due = retraining_batches(records, schedule)
+    labeled = labeled_only(records).where(F.col("batch_no").isin(due))
+    labeled = materialize(labeled.select("batch_no", *FEATURE_FIELDS))
 
     def slots_of(version: int) -> list[tuple]:
-        added = labeled_only(records).where(F.col("batch_no").isin(due[:version]))
+        added = labeled.where(F.col("batch_no").isin(due[:version]))
         space = fit_features(history.select(*FEATURE_FIELDS).union(added.select(*FEATURE_FIELDS)))
         return [(version, number, *slot) for number, slot in enumerate(space.slots)]
 
@@ -77,7 +80,7 @@ def tune_forest(
     Among equally good forests, the one with fewer trees and then less depth is the best.
     """
     spark = history.sparkSession
-    features, sizes = run_together(spark, lambda: fit_features(history), lambda: split_sizes(history))
+    features, sizes = fit_and_split(history)
     with training_vectors(training_side(history), features, sizes.train_rows) as vectors:
 
         def trial(settings: ForestSettings) -> tuple[ChurnModel, float | None]:
@@ -102,6 +105,8 @@ def cap_curve(records: DataFrame, caps: Sequence[int]) -> DataFrame:
     sizes = split_sizes(records)
 
     def trial(cap: int) -> tuple[int, int, int, int, float | None]:
+        if sizes.train_rows == 0:
+            return cap, sizes.labeled, 0, sizes.test_rows, None
         rows = training_side(records)
         if cap != NO_CAP and cap < sizes.train_rows:
             rows = materialize(sample_to_cap(rows, cap).hint("rebalance"))

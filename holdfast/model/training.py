@@ -1,7 +1,6 @@
 """Training the forest, and testing it on rows that it has not seen.
 
-Training rows need a ``row_id``, as the history has. It fixes the split and the order in which
-the forest sees the rows, so the same rows give the same model however their files are laid out.
+Training rows need a ``row_id``, as the history has, which fixes their side of the split.
 """
 
 import math
@@ -22,12 +21,12 @@ from holdfast.model.scoring import ChurnModel
 from holdfast.operators.sampling import in_test_set
 from holdfast.runtime.scratch import cached
 from holdfast.runtime.session import run_together
-from holdfast.schema import FEATURE_FIELDS
 
-# The number of tasks follows from the number of rows alone, since it affects the bagging.
-_FEW_TASKS = 8
+# A training set up to this size may lie in too few files to keep the cores busy, so it is spread.
+# The number of tasks affects the bagging, and therefore follows from the number of rows alone.
+_SPREAD_UP_TO_ROWS = 1_000_000
+_SPREAD_TASKS = 8
 _FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
 
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -64,9 +63,7 @@ class Training(NamedTuple):
 
 def train_classifier(history: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Training:
     """Fit the preprocessing on all rows, and the forest on the training side of the split."""
-    features, sizes = run_together(
-        history.sparkSession, lambda: fit_features(history), lambda: split_sizes(history)
-    )
+    features, sizes = fit_and_split(history)
     with training_vectors(training_side(history), features, sizes.train_rows) as vectors:
         return Training(ChurnModel(features, grow_forest(vectors, settings)), sizes)
 
@@ -92,6 +89,14 @@ def holdout_auc(model: ChurnModel, history: DataFrame) -> float | None:
     return auc if has_both_classes else None
 
 
+def fit_and_split(history: DataFrame) -> tuple[FeatureSpace, SplitSizes]:
+    """What must be known before a forest is grown."""
+    features, sizes = run_together(
+        history.sparkSession, lambda: fit_features(history), lambda: split_sizes(history)
+    )
+    return features, sizes
+
+
 def training_side(history: DataFrame) -> DataFrame:
     return history.where(has_outcome() & ~in_test_set())
 
@@ -106,19 +111,25 @@ def split_sizes(history: DataFrame) -> SplitSizes:
 def training_vectors(
     rows: DataFrame, features: FeatureSpace, row_count: int
 ) -> Iterator[DataFrame | None]:
-    """Yield the labeled vectors, evenly spread and cached for MLlib's passes; None for no rows."""
+    """Yield the labeled vectors for MLlib's passes, or None if there are no rows.
+
+    A small set is spread, ordered and cached, so it gives the same model however its files are
+    laid out. A large one is read where it lies: MLlib keeps its own, more compact copy.
+    """
+
+    def vectors_of(inputs: DataFrame) -> DataFrame:
+        label = F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES)
+        return prepare_features(inputs, features).select("features", label)
+
     if row_count == 0:
         yield None
-        return
-    tasks = max(
-        min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), _FEW_TASKS),
-        math.ceil(row_count / _MOST_ROWS_PER_TASK),
-    )
-    inputs = rows.select("row_id", "churn", *FEATURE_FIELDS)
-    ordered = inputs.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    label = F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES)
-    with cached(prepare_features(ordered, features).select("features", label)) as vectors:
-        yield vectors
+    elif row_count > _SPREAD_UP_TO_ROWS:
+        yield vectors_of(rows)
+    else:
+        tasks = min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), _SPREAD_TASKS)
+        ordered = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+        with cached(vectors_of(ordered)) as vectors:
+            yield vectors
 
 
 def grow_forest(

@@ -1,13 +1,13 @@
-"""Which rows the store takes. The first write of a customer wins, and a refusal affects no other."""
+"""Which rows the store takes. A customer's first write wins, and a refusal affects no other."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import attach, broadcast_if, fits_broadcast, narrow_to
+from holdfast.operators.joins import SALT, broadcast_if, fits_broadcast, narrow_to, with_salt
 from holdfast.operators.ranking import first_per_key
 from holdfast.schema import DELIVERY_ORDER, RECORD_FIELDS, TEXT_FIELDS, TEXT_LIMITS
 
@@ -34,23 +34,29 @@ def first_write_wins(
 ) -> DataFrame:
     """Add an ``outcome``: the row's flaw, ``already_stored``, ``repeated`` or ``accepted``.
 
-    ``order`` must have no ties. Each customer's first sound row is found by an aggregate and not
-    by a window, so an account with a great many rows never meets in one task. For a small batch
-    neither the rows nor the store are shuffled, and only the store's key column is read.
+    ``order`` must have no ties. Each customer's first sound row is found from their claims, which
+    are aggregated, so an account with a great many rows never meets in one task. A large batch
+    is salted for that. For a small one, neither the rows nor the store are shuffled. Either way,
+    only the store's key column is read.
     """
     flaw = F.lit(None).cast("string") if flaw is None else flaw
     position = F.struct(*order)
     small = fits_broadcast(rows.select("customer_id"))
+    spread = rows if small else with_salt(rows, spread_by=order[-1])
+    keys = ["customer_id"] if small else ["customer_id", SALT]
 
-    claims = rows.where(flaw.isNull()).groupBy("customer_id").agg(F.min(position).alias("_first"))
+    claims = spread.where(flaw.isNull()).groupBy(*keys).agg(F.min(position).alias("_claim"))
+    first = F.min("_claim").over(Window.partitionBy("customer_id")).alias("_first")
     taken = narrow_to(stored.select("customer_id"), rows, "customer_id", small=small)
-    verdicts = claims.join(taken.withColumn("_taken", F.lit(True)), "customer_id", "left")
+    verdicts = claims.select(*keys, first).join(
+        taken.withColumn("_taken", F.lit(True)), "customer_id", "left"
+    )
     verdict = (
         F.when(F.col("_taken"), "already_stored")
         .when(position == F.col("_first"), ACCEPTED)
         .otherwise("repeated")
     )
-    judged = attach(rows, verdicts, ["customer_id"], spread_by=order[-1], small=small)
+    judged = spread.join(broadcast_if(small, verdicts), keys, "left")
     return judged.select(*rows.columns, F.coalesce(flaw, verdict).alias("outcome"))
 
 

@@ -54,7 +54,7 @@ def subscription_distribution(predictions: DataFrame) -> DataFrame:
 
 
 def share_of_total(counts: DataFrame) -> DataFrame:
-    """Add each count's whole percentage of its chart. Halves round up, so they may not total 100."""
+    """Add each count's whole percentage of its chart. Halves go up, so they may not total 100."""
     total = F.sum("customers").over(Window.partitionBy("chart"))
     share = F.round(mean_or_zero(100.0 * F.col("customers"), total))
     return counts.withColumn("share_percent", share.cast("int"))

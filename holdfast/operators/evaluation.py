@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import month_start
 from holdfast.functions.values import has_outcome, is_missing
 from holdfast.operators.frames import constant_rows, field_values
 from holdfast.operators.joins import fits_broadcast, narrow_to
@@ -57,11 +58,24 @@ def field_signal(records: DataFrame, fields: Sequence[str] = NUMERIC_FEATURES) -
     return every_field.join(measured, "field", "left").fillna({"positives": 0, "negatives": 0})
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``churn_probability``, what the model expected and how many really left."""
+    band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1))
+    return (
+        scored.where(has_outcome())
+        .groupBy((band / bands).alias("probability_from"))
+        .agg(
+            F.count("*").alias("labeled"),
+            F.avg("churn_probability").alias("mean_probability"),
+            F.avg("churn").alias("churned_share"),
+        )
+    )
+
+
 def monthly_confusion(predictions: DataFrame) -> DataFrame:
     """Per month of prediction, the confusion matrix of the rows of `with_outcomes`."""
     predicted, left = F.col("churn_prediction") == 1, F.col("churn") == 1
-    month = F.trunc(F.col("prediction_time").cast("date"), "month")
-    return predictions.groupBy(month.alias("month_start")).agg(
+    return predictions.groupBy(month_start(F.col("prediction_time")).alias("month_start")).agg(
         F.count("*").alias("customers"),
         F.count_if(F.col("churn").isNull()).alias("no_outcome"),
         F.count_if(predicted & left).alias("true_positives"),

@@ -15,6 +15,7 @@ from holdfast.functions.parameters import (
     integer_parameter,
     known_age_band,
     matches_search,
+    searchable_texts,
     timeframe_start,
 )
 from holdfast.functions.times import moment
@@ -71,7 +72,8 @@ def filter_segment(predictions: DataFrame, segment: Segment) -> DataFrame:
 def search(predictions: DataFrame, text: str | None) -> DataFrame:
     """Predictions whose id or subscription type holds ``text``, whatever the case."""
     wanted = folded_text(_raw(text))
-    return predictions.where(wanted.isNull() | matches_search(wanted))
+    searchable = predictions.withColumns(searchable_texts())
+    return searchable.where(wanted.isNull() | matches_search(wanted)).select(*predictions.columns)
 
 
 def with_segment_keys(predictions: DataFrame) -> DataFrame:

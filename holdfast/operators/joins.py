@@ -12,16 +12,25 @@ from holdfast.runtime.session import shuffle_width
 BROADCAST_LIMIT = "spark.holdfast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
+# Salts are hashed to tasks at random, so it takes several per task to load them evenly.
+SALT = "_salt"
+_SALTS_PER_TASK = 8
+
 # What a row and each of its columns take up in a broadcast hash table, besides their text.
 _ROW_BYTES = 48
 _COLUMN_BYTES = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, and say whether every executor can be sent a copy."""
+    """Measure ``rows``, and say whether every executor can be sent a copy.
+
+    A large table is ruled out by its first few files, without a scan of the rest.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    if limit < 0 or not rows.select().offset(limit // _ROW_BYTES).isEmpty():
+        return False
     width = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    size = rows.agg(F.sum(width + _ROW_BYTES)).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    return (rows.agg(F.sum(width + _ROW_BYTES)).first()[0] or 0) <= limit
 
 
 def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
@@ -37,6 +46,12 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str, *, small: bool) ->
     return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if small else table
 
 
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a `SALT` that, as part of a shuffle key, spreads a hot key's rows over all tasks."""
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, *, small: bool
 ) -> DataFrame:
@@ -49,10 +64,9 @@ def attach(
     keys = list(on)
     if small:
         return rows.join(F.broadcast(lookup), keys, "left")
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    salted = with_salt(rows, spread_by)
+    copies = salted.select(*keys, SALT).distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, SALT], "left").drop(SALT)
 
 
 def attach_batch_facts(records: DataFrame, facts: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def assign_offsets(records: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame, exclude: str = EXCLUDED_NAME) -> DataFrame:
     """Per file, its ``status`` and the numbers of data, blank, short and long lines."""
     text = F.col("line_text")
-    fields = F.when(F.col("line_no") > 1, F.when(is_blank(text), 0).otherwise(csv_field_count(text)))
+    fields_on_line = F.when(is_blank(text), 0).otherwise(csv_field_count(text))
+    fields = F.when(F.col("line_no") > 1, fields_on_line)
     count = F.col("fields")
     return (
         lines.select("file_path", fields.alias("fields"))

@@ -1,12 +1,19 @@
 """The paged listing of predictions: filtered, searched, sorted and counted."""
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parameters import folded_text, integer_parameter, matches_search
-from holdfast.functions.times import time_text
+from holdfast.functions.parameters import (
+    folded_text,
+    integer_parameter,
+    matches_search,
+    searchable_texts,
+)
+from holdfast.functions.times import moment, time_text
 from holdfast.operators.charts import newest_first
 from holdfast.operators.filters import (
     EVERYONE,
@@ -21,11 +28,12 @@ from holdfast.operators.frames import constant_rows, named_struct
 from holdfast.operators.joins import fits_broadcast
 from holdfast.operators.ranking import depth_bounds, number_rows, running_totals, within_bound
 from holdfast.runtime.scratch import materialize
-from holdfast.schema import LISTING_COLUMNS, LISTING_REQUEST_SCHEMA
+from holdfast.schema import LISTING_COLUMNS, LISTING_REQUEST_SCHEMA, NUMERIC_FEATURES
 
 MAX_PAGE_LENGTH = 50
 PAGING_DEFAULTS = {"page_start": 0, "page_length": 10, "order_column": 0}
 
+_EPOCH = datetime(1970, 1, 1)
 _HEX_DIGITS = "0123456789ABCDEF"
 
 
@@ -113,7 +121,8 @@ def _parse(requests: DataFrame) -> DataFrame:
 
 def _selections(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each parsed request paired with every prediction that it selects."""
-    rows = with_segment_keys(predictions)
+    elapsed = F.col("prediction_time") - moment(_EPOCH)
+    rows = with_segment_keys(predictions).withColumns({**searchable_texts(), "elapsed": elapsed})
     matches = match_requests(rows, requests, small=fits_broadcast(requests))
     return matches.where(F.col("search_text").isNull() | matches_search(F.col("search_text")))
 
@@ -133,8 +142,9 @@ def _pages(predictions: DataFrame, requests: DataFrame, records_total: int) -> D
         .where(within_bound(key))
         .select("request_id", start, end, "group_size", key, *LISTING_COLUMNS)
     )
+    # Ranking reads its input twice. Behind a shuffle, that does not scan the store again.
     return (
-        running_totals(heads, [key], {"row_no": F.lit(1)}, by=["request_id"])
+        running_totals(heads.hint("rebalance"), [key], {"row_no": F.lit(1)}, by=["request_id"])
         .where(F.col("row_no").between(start + 1, end))
         .select(
             "request_id",
@@ -150,25 +160,27 @@ def _pages(predictions: DataFrame, requests: DataFrame, records_total: int) -> D
 def _sort_key() -> Column:
     """A struct whose ascending order is the order that the row's request asks for.
 
-    A request sorts by either a number or a text, and the other part is null. A time sorts as its
-    text. For a descending sort both are turned around; the id that breaks ties never is.
+    A request sorts by a number, a time or a text, and the other two parts are null. For a
+    descending sort that part is turned around; the id that breaks ties never is.
     """
-    texts = ("customer_id", "subscription_type", "prediction_time")
-    number = _sort_column([name for name in LISTING_COLUMNS if name not in texts], "double")
-    text = _sort_column(texts, "string")
+    number = _sort_column([*NUMERIC_FEATURES, "churn_prediction"])
+    time = F.when(_is_sorted_by("prediction_time"), F.col("elapsed"))
+    text = _sort_column(["customer_id", "subscription_type"])
     descending = F.col("descending")
     return named_struct(
         number=F.when(descending, 0.0 - number).otherwise(number),
+        time=F.when(descending, -time).otherwise(time),
         text=F.when(descending, _reverse_order(text)).otherwise(text),
         customer_id=F.col("customer_id"),
     )
 
 
-def _sort_column(names: list[str] | tuple[str, ...], kind: str) -> Column:
-    chosen = F.col("order_column")
-    return F.coalesce(
-        *[F.when(chosen == LISTING_COLUMNS.index(name), F.col(name).cast(kind)) for name in names]
-    )
+def _sort_column(names: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(_is_sorted_by(name), F.col(name)) for name in names])
+
+
+def _is_sorted_by(name: str) -> Column:
+    return F.col("order_column") == LISTING_COLUMNS.index(name)
 
 
 def _reverse_order(text: Column) -> Column:

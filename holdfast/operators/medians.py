@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import is_missing, nan_as_null
+from holdfast.functions.values import is_missing, log_bin, nan_as_null
 from holdfast.operators.frames import field_values, named_struct, union_all
 from holdfast.schema import NUMERIC_FEATURES
 
@@ -39,9 +39,8 @@ def lower_medians(rows: DataFrame, fields: Sequence[str] = NUMERIC_FEATURES) ->
     rank, until that bin holds a single value. Tasks shuffle only their histograms, and a pass
     reads only the fields still open. Small integers take one pass and amounts in cents two.
     """
-    value = F.col("value")
-    log_bin = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    histograms = _histograms(_present_values(rows, fields), log_bin)
+    first_bin = log_bin(F.col("value"), _BINS_PER_LOG_UNIT)
+    histograms = _histograms(_present_values(rows, fields), first_bin)
     if empty := [field for field in fields if field not in histograms]:
         raise ValueError(f"No values to take a median from in: {', '.join(empty)}")
 

@@ -50,12 +50,17 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     is_unreadable = parsed.isNull() | parsed[_DAMAGED].isNotNull()
     states = [
         F.when(is_unreadable, "unreadable")
-        .otherwise(_field_state(parsed[field.name], field.dataType))
+        .otherwise(_field_state(parsed[field.name], F.col(field.name), field.dataType))
         .alias(field.name)
         for field in RECORD_SCHEMA
     ]
     # Nearly all messages share one pattern of states, so patterns are counted before unpivoting.
-    patterns = messages.select(_parse_payload(untyped).alias("parsed")).groupBy(*states).count()
+    patterns = (
+        messages.select(_parse_payload(untyped).alias("parsed"))
+        .withColumns({name: F.schema_of_variant(parsed[name]) for name in RECORD_FIELDS})
+        .groupBy(*states)
+        .count()
+    )
     counts = field_values(patterns, RECORD_FIELDS, keep=["count"], name="state")
     zeros = [(0, field, None) for field in RECORD_FIELDS]
     totals = [
@@ -71,8 +76,8 @@ def _parse_payload(schema: StructType) -> Column:
     return F.from_json(text, struct_of(schema, **{_DAMAGED: StringType()}), _STRICT_JSON)
 
 
-def _field_state(value: Column, wanted: DataType) -> Column:
-    kind = F.schema_of_variant(value)
+def _field_state(value: Column, kind: Column, wanted: DataType) -> Column:
+    """The state of a JSON ``value`` whose own type is named by ``kind``."""
     is_nan = (kind == "DOUBLE") & F.isnan(value.try_cast("double"))
     is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
     if wanted == IntegerType():

@@ -16,7 +16,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
 
     The rows are shuffled once, into sorted ranges. Each range numbers its own rows and adds the
     count of the ranges before it. Spark picks the ranges by sampling, so they are written down:
-    the counts and the rows must come from the same split.
+    the counts and the rows must come from the same split. The window and the broadcast below hold
+    one row per range.
     """
     ranged = materialize(
         rows.repartitionByRange(*order)
@@ -42,26 +43,27 @@ def running_totals(
     earlier ones. Only the first group of a range can have a carry, so the broadcast holds at
     most one row per shuffle partition.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_piece", F.struct("_range", *by))
+    # As a struct, a group with null values still joins. The constant keeps it from being empty.
+    marks = {"_group": F.struct(*by, F.lit(0).alias("_all")), "_range": F.spark_partition_id()}
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumns(marks))
+    piece = list(marks)
 
-    group = Window.partitionBy(*[F.col("_piece")[name] for name in by]).orderBy("_piece._range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = Window.partitionBy("_group").orderBy("_range")
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
     carries = (
-        ranged.groupBy("_piece")
+        ranged.groupBy(*piece)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select("_piece", carry.alias("_carry"), F.row_number().over(group).alias("_piece_no"))
+        .select(*piece, carry.alias("_carry"), F.row_number().over(pieces).alias("_piece_no"))
         .where(F.col("_piece_no") > 1)
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
         (F.sum(amount).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
         for name, amount in amounts.items()
     ]
-    return ranged.join(F.broadcast(carries), "_piece", "left").select(*rows.columns, *totals)
+    return ranged.join(F.broadcast(carries), piece, "left").select(*rows.columns, *totals)
 
 
 def top_k(

@@ -69,6 +69,7 @@ def threshold_sweep(records: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
     amounts = {"records_so_far": F.col("records"), "churned_so_far": F.col("churned")}
     swept = running_totals(counts, [riskiest_first], amounts, by=["field"])
 
+    # One row per rule, so it is safe to broadcast.
     all_churned = swept.groupBy("field").agg(F.sum("churned").alias("all_churned"))
     flagged = F.col("records_so_far") - F.col("records")
     flagged_churned = F.col("churned_so_far") - F.col("churned")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parameters import folded_text, matches_search
+from holdfast.functions.parameters import folded_text, matches_search, searchable_texts
 from holdfast.operators.joins import broadcast_if, fits_broadcast
 
 MAX_INLINE_SEARCHES = 64
@@ -20,10 +20,11 @@ def search_all(
     """
     searches = requests.select("search_text").where(F.col("search_text") != "").distinct()
     texts = [row.search_text for row in searches.take(max_inline + 1)]
+    searchable = predictions.withColumns(searchable_texts())
     if len(texts) <= max_inline:
-        found = _test_each(predictions, texts)
+        found = _test_each(searchable, texts)
     else:
-        found = _look_up_substrings(predictions, searches)
+        found = _look_up_substrings(searchable, searches)
     return found.select("search_text", *predictions.columns)
 
 
@@ -35,13 +36,9 @@ def _test_each(predictions: DataFrame, texts: list[str]) -> DataFrame:
 
 def _look_up_substrings(predictions: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = searches.withColumn("_part", folded_text(F.col("search_text")))
-    parts = F.array_union(_substrings(F.col("_id")), _substrings(F.col("_plan")))
-    return (
-        predictions.withColumn("_id", F.lower("customer_id"))
-        .withColumn("_plan", F.lower("subscription_type"))
-        .withColumn("_part", F.explode(parts))
-        .join(broadcast_if(fits_broadcast(wanted), wanted), "_part")
-    )
+    parts = F.array_union(*[_substrings(F.col(name)) for name in searchable_texts()])
+    lookup = broadcast_if(fits_broadcast(wanted), wanted)
+    return predictions.withColumn("_part", F.explode(parts)).join(lookup, "_part")
 
 
 def _substrings(text: Column) -> Column:

@@ -17,7 +17,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Plan]:
     """Every ready-made job, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{name}") for _, name, _ in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

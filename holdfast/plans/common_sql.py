@@ -21,7 +21,8 @@ CHURN_RATE = """coalesce((20000 * count(*) FILTER (churn_prediction = 1) + count
 HEADLINE = f"""count(customer_id) AS total_customers, {CHURN_RATE} AS churn_rate,
     coalesce(round(avg(total_spend), 2), 0) AS avg_spend"""
 
-AT_RISK = "(payment_delay > 15 OR support_calls > 5 OR usage_frequency < 2 OR last_interaction > 30)"
+AT_RISK = """(payment_delay > 15 OR support_calls > 5 OR usage_frequency < 2
+    OR last_interaction > 30)"""
 LOYAL = "(tenure > 24 AND total_spend > 500 AND last_interaction < 7 AND payment_delay = 0)"
 RULE_CLASS = f"CASE WHEN {AT_RISK} THEN 1 WHEN {LOYAL} THEN 0 END"
 
@@ -46,7 +47,8 @@ def integer(raw: str) -> str:
 
 
 IN_SEGMENT = f"""
-    (coalesce(r.subscription_type, '') = '' OR lower(p.subscription_type) = lower(r.subscription_type))
+    (coalesce(r.subscription_type, '') = ''
+        OR lower(p.subscription_type) = lower(r.subscription_type))
     AND CASE r.age_range WHEN '18-30' THEN age BETWEEN 18 AND 30
         WHEN '31-50' THEN age BETWEEN 31 AND 50 WHEN '51+' THEN age >= 51 ELSE true END
     AND coalesce(p.churn_prediction = {integer("r.churn_prediction")}, true)"""

@@ -7,6 +7,7 @@ from holdfast.functions.values import is_missing
 from holdfast.model import features
 from holdfast.model.features import FeatureSpace
 from holdfast.model.studies import feature_versions
+from holdfast.operators import drift
 from holdfast.operators.evaluation import field_signal
 from holdfast.operators.medians import estimate_medians, impute_median, lower_medians
 from holdfast.runtime.scratch import job_folder
@@ -36,6 +37,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.unseen_categories(tables.records(), tables.history())
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch has moved from the history in each field, to see when a refit is due."""
+    tables = Tables(spark, data_dir)
+    return drift.feature_drift(tables.records(), tables.history())
+
+
 def median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's numbers with the gaps filled by the history's medians, and how many were."""
     tables = Tables(spark, data_dir)

@@ -10,7 +10,7 @@ CATEGORY_INDEX = f"""
     FROM {categories_of("training_history")} GROUP BY field, category
 """
 
-_KNOWN = {"gender": "genders", "subscription_type": "plans", "contract_length": "contracts"}
+_KNOWN = {"gender": "genders", "subscription_type": "plans", "contract_length": "terms"}
 _LISTS = ", ".join(
     f"coalesce(list(category ORDER BY category_index) FILTER (field = '{field}'), []) AS {known}"
     for field, known in _KNOWN.items()
@@ -36,6 +36,29 @@ UNSEEN_CATEGORIES = f"""
     GROUP BY field, category
 """
 
+_BINS = ", ".join(
+    [
+        *[
+            f"""{{field: '{name}', bin: CASE WHEN NOT isnan({name})
+                THEN floor(sign({name}) * ln(1 + abs({name}::DOUBLE)) * 5)::VARCHAR END}}"""
+            for name in NUMBERS.split(", ")
+        ],
+        *[f"{{field: '{name}', bin: {name}}}" for name in _KNOWN],
+    ]
+)
+FEATURE_DRIFT = f"""
+    WITH sizes AS (SELECT batch_no, count(*) AS records FROM customer_records GROUP BY ALL),
+    weights AS (
+        SELECT batch_no, unnest([{_BINS}]) AS cell, 1 / records AS weight
+        FROM customer_records JOIN sizes USING (batch_no)
+        UNION ALL
+        SELECT batch_no, unnest([{_BINS}]), -1 / (SELECT count(*) FROM training_history)
+        FROM training_history, sizes)
+    SELECT batch_no, cell.field, records, sum(greatest(surplus, 0)) AS distance
+    FROM (SELECT batch_no, cell, sum(weight) AS surplus FROM weights GROUP BY ALL)
+    JOIN sizes USING (batch_no) GROUP BY ALL
+"""
+
 _GAPS = " + ".join(f"coalesce(isnan(raw.{name}), true)::INTEGER" for name in NUMBERS.split(", "))
 MEDIAN_FILL = f"""
     SELECT whole.*, {_GAPS} AS filled_count
@@ -45,11 +68,11 @@ MEDIAN_FILL = f"""
 
 _DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in NUMBERS.split(", "))
 FEATURE_VECTORS = f"""
-    SELECT msg_offset, (7 + len(genders) + len(plans) + len(contracts))::INTEGER AS vector_size,
+    SELECT msg_offset, (7 + len(genders) + len(plans) + len(terms))::INTEGER AS vector_size,
         {_DOUBLES},
         (6 + list_position(genders, gender))::INTEGER AS gender_slot,
         (6 + len(genders) + list_position(plans, subscription_type))::INTEGER AS subscription_slot,
-        (6 + len(genders) + len(plans) + list_position(contracts, contract_length))::INTEGER
+        (6 + len(genders) + len(plans) + list_position(terms, contract_length))::INTEGER
             AS contract_slot
     FROM {filled("customer_records")}, {_VOCABULARY}
 """
@@ -60,7 +83,8 @@ MODEL_VERSIONS = f"""(
     SELECT row_number() OVER (ORDER BY batch_no)::INTEGER, batch_no FROM {RETRAINING_BATCHES})"""
 
 HISTORY_BY_VERSION = f"""(
-    FROM {MODEL_VERSIONS}, ({HISTORY_APPEND}) WHERE batch_no IS NULL OR batch_no <= trigger_batch_no)"""
+    FROM {MODEL_VERSIONS}, ({HISTORY_APPEND})
+    WHERE batch_no IS NULL OR batch_no <= trigger_batch_no)"""
 
 FEATURE_REFITS = f"""
     WITH slots AS (
@@ -84,7 +108,8 @@ FIELD_AUC = f"""
         SELECT field, churn, rank() OVER (PARTITION BY field ORDER BY value)
             + (count(*) OVER (PARTITION BY field, value) - 1) / 2 AS mean_rank
         FROM {numbers_of("training_history")} WHERE churn IN (0, 1))
-    SELECT field, count(*) FILTER (churn = 1) AS positives, count(*) FILTER (churn = 0) AS negatives,
+    SELECT field, count(*) FILTER (churn = 1) AS positives,
+        count(*) FILTER (churn = 0) AS negatives,
         (sum(mean_rank * churn) - positives * (positives + 1) / 2)
             / nullif(positives * negatives, 0) AS auc
     FROM unnest({NUMBERS.split(", ")}) fields(field) LEFT JOIN ranked USING (field) GROUP BY field

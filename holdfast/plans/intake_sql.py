@@ -62,7 +62,8 @@ LANDING_FILE_AUDIT = f"""
         count(*) FILTER (line_no > 1 AND is_blank) AS blank_lines,
         count(*) FILTER (line_no > 1 AND NOT is_blank AND cells < 13) AS short_lines,
         count(*) FILTER (line_no > 1 AND cells > 13) AS long_lines
-    FROM (SELECT *, trim(line_text, ' ') = '' AS is_blank, len({_CELLS}) AS cells FROM landing_lines)
+    FROM (SELECT *, trim(line_text, ' ') = '' AS is_blank, len({_CELLS}) AS cells
+          FROM landing_lines)
     GROUP BY file_path
 """
 
@@ -86,7 +87,8 @@ MESSAGE_FIELD_AUDIT = f"""
         FROM cells)
     SELECT field, count(*) FILTER (state = 'unreadable') AS unreadable,
         count(*) FILTER (state = 'absent') AS absent, count(*) FILTER (state = 'blank') AS blank,
-        count(*) FILTER (state = 'usable') AS usable, count(*) FILTER (state = 'mistyped') AS mistyped
+        count(*) FILTER (state = 'usable') AS usable,
+        count(*) FILTER (state = 'mistyped') AS mistyped
     FROM states GROUP BY field
 """
 
@@ -118,7 +120,8 @@ BATCH_LABEL_PROFILE = """
 INTAKE_PER_HOUR = """
     WITH batches AS (SELECT batch_no, max(msg_time) AS latest FROM topic_messages GROUP BY ALL),
     marked AS (
-        SELECT *, msg_time < (SELECT max(latest) FROM batches b WHERE b.batch_no < m.batch_no) AS late
+        SELECT *,
+            msg_time < (SELECT max(latest) FROM batches b WHERE b.batch_no < m.batch_no) AS late
         FROM topic_messages m)
     SELECT date_trunc('hour', msg_time) AS hour_start, count(*) AS messages,
         coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,

@@ -47,7 +47,8 @@ LIVE_SCATTER_POINTS = f"""
 """
 
 LIVE_LATEST = f"""
-    SELECT row_number() OVER (ORDER BY prediction_time DESC, customer_id, event_no)::INTEGER AS place,
+    SELECT
+        row_number() OVER (ORDER BY prediction_time DESC, customer_id, event_no)::INTEGER AS place,
         *
     FROM {_ANNOUNCED}
     WHERE customer_id IS NOT NULL AND prediction_time

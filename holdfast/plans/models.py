@@ -4,17 +4,20 @@ from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from holdfast.functions.values import has_outcome
 from holdfast.model import studies
+from holdfast.model.features import count_categories
 from holdfast.model.registry import ModelRegistry
 from holdfast.model.scoring import score, to_prediction_rows
 from holdfast.model.training import train_classifier
 from holdfast.operators import rules
+from holdfast.operators.evaluation import calibration
 from holdfast.operators.frames import constant_rows
 from holdfast.operators.sampling import BOUNDED_TRAINING, with_row_id
 from holdfast.plans.common import SCORING_CLOCK
 from holdfast.runtime.scratch import job_folder
+from holdfast.schema import NUMERIC_FEATURES
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.tables import Tables
 
@@ -22,17 +25,20 @@ SCORE_COLUMNS = ("rule_class", "churn_probability", "churn_prediction")
 
 
 def forest_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train on the history, save the model, and report the split and the holdout AUC."""
+    """Train on the history, save the model, and report the split and the holdout AUC.
+
+    A history without a single known outcome gives no model.
+    """
     history = Tables(spark, data_dir).history()
-    model, sizes = training = train_classifier(history)
-    auc = None
-    if model.forest is not None:
-        models = ModelRegistry(spark, job_folder(spark, output))
-        version = models.register(training, history)
-        models.promote(version)
-        auc = version.auc
-    report = (sizes.labeled, sizes.train_rows, sizes.test_rows, len(model.features.slots), auc)
     schema = "labeled bigint, train_rows bigint, test_rows bigint, feature_count int, auc double"
+    if history.where(has_outcome()).isEmpty():
+        feature_count = len(NUMERIC_FEATURES) + count_categories(history).count()
+        return constant_rows(spark, [(0, 0, 0, feature_count, None)], schema)
+
+    training, models = train_classifier(history), ModelRegistry(spark, job_folder(spark, output))
+    version, sizes = models.register(training, history), training.sizes
+    models.promote(version)
+    report = (sizes.labeled, sizes.train_rows, sizes.test_rows, version.feature_count, version.auc)
     return constant_rows(spark, [report], schema)
 
 
@@ -61,6 +67,12 @@ def rules_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rules_effect(score(tables.records(), train_classifier(tables.history()).model))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities can be taken at face value, band by band."""
+    tables = Tables(spark, data_dir)
+    return calibration(train_classifier(tables.history()).model.predict(tables.records()))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the trained forest relies on each of its ten input fields."""
     model = train_classifier(Tables(spark, data_dir).history()).model

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.rules import DEFAULT_RULES
 from holdfast.operators import rules
 from holdfast.operators.medians import impute_median, lower_medians
 from holdfast.runtime.scratch import job_folder
@@ -35,4 +36,4 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled_records(tables: Tables) -> DataFrame:
-    return impute_median(tables.records(), lower_medians(tables.history()))
+    return impute_median(tables.records(), lower_medians(tables.history(), DEFAULT_RULES.fields))

@@ -25,7 +25,8 @@ RULE_COVERAGE = f"""
             CASE WHEN last_interaction > 30 THEN 'long_silence' END,
             CASE WHEN NOT {AT_RISK} THEN if({LOYAL}, 'loyal', 'model') END]) AS names
         FROM {filled("customer_records")})
-    SELECT rule_name, count(msg_offset) AS records, count(*) FILTER (len(names) = 1) AS sole_records,
+    SELECT rule_name, count(msg_offset) AS records,
+        count(*) FILTER (len(names) = 1) AS sole_records,
         count(*) FILTER (churn IN (0, 1)) AS labeled, count(*) FILTER (churn = 1) AS churned,
         churned / nullif(labeled, 0) AS churned_share
     FROM unnest(['late_payment', 'many_calls', 'low_usage', 'long_silence', 'loyal', 'model'])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import sampling
-from holdfast.operators.labels import labeled_only, retraining_batches
+from holdfast.operators.labels import retraining_batches
 from holdfast.operators.sampling import BOUNDED_TRAINING
 from holdfast.plans.common import stream_job
 from holdfast.schema import RECORD_FIELDS

@@ -8,7 +8,8 @@ def admitted(records: str, stored: str = "stored_predictions") -> str:
     return f"""(
         SELECT *, CASE WHEN flaw IS NOT NULL THEN flaw
             WHEN customer_id IN (SELECT customer_id FROM {stored}) THEN 'already_stored'
-            WHEN row_number() OVER (PARTITION BY customer_id, flaw ORDER BY batch_no, msg_offset) > 1
+            WHEN row_number() OVER (
+                PARTITION BY customer_id, flaw ORDER BY batch_no, msg_offset) > 1
                 THEN 'repeated'
             ELSE 'accepted' END AS outcome
         FROM (SELECT *, {FLAW} AS flaw FROM {records}))"""

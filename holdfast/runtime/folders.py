@@ -12,6 +12,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A glob pattern for an integer.
+ANY_NUMBER = "{-,}[0-9]*"
+
 
 class Folder:
     """A path, with the few operations that jobs need besides reading and writing tables.
@@ -49,11 +52,14 @@ class Folder:
         """The absolute path, escaped as Spark's ``_metadata.file_path`` shows it."""
         return self._qualified().toUri().getRawPath()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the children that match a glob pattern."""
+        children = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [child.getPath().getName() for child in children]
+
     def numbers(self, key: str) -> list[int]:
         """The numbers of the children named ``key=<number>``, ascending."""
-        pattern = self / f"{key}={{-,}}[0-9]*"
-        children = self._file_system.globStatus(pattern._hadoop_path) or []
-        return sorted(int(child.getPath().getName().partition("=")[2]) for child in children)
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{key}={ANY_NUMBER}"))
 
     def read_json(self) -> Any:
         """The content of the small JSON document at this path."""

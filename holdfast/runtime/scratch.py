@@ -1,11 +1,14 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Whatever is written there outlives a lost executor and is removed when the application ends.
+Whatever is written there outlives a lost executor. It is removed when the application ends, or
+earlier, at the end of a `scratch_scope`.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from holdfast.runtime.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a local session gets one made up for it."""
@@ -32,9 +37,20 @@ def job_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, path) if path else shared_folder(spark).session_child("holdfast")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a stream piles up nothing."""
+    with shared_folder(spark).temporary_child("holdfast") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, so that every reader sees the same rows."""
-    table = job_folder(rows.sparkSession) / "rows"
+    table = (_scope.get() or job_folder(rows.sparkSession)) / uuid4().hex
     rows.write.parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 

@@ -5,15 +5,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from holdfast.operators.frames import no_rows, union_all
-from holdfast.runtime.folders import Folder, Location
+from holdfast.runtime.folders import ANY_NUMBER, Folder, Location
 from holdfast.schema import struct_of
 
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _INITIAL_NOTE = "_initial.json"
+_ALL_FILES = {"recursiveFileLookup": "true"}
 
 
 class BatchTable:
@@ -41,6 +42,8 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = key
+        if self.folder.is_file() or self.folder.names("*.parquet"):
+            raise ValueError(f"{path} holds plain Parquet; start a new folder from it instead")
         if initial is not None:
             self._start_from(Folder(spark, initial).uri())
 
@@ -56,13 +59,12 @@ class BatchTable:
         if self.has_batch(batch_no):
             return
         with self._batch_folder(self._generation(), batch_no).drafted() as draft:
-            rows.select(*self.schema.names).write.parquet(draft.path)
+            self._write(rows.select(*self.schema.names), draft)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         with self._generation_folder(self._generation() + 1).drafted() as draft:
-            unbatched = draft / f"{self._key}={_NULL_PARTITION}"
-            rows.select(*self.schema.names).write.parquet(unbatched.path)
+            self._write(rows.select(*self.schema.names), draft / f"{self._key}={_NULL_PARTITION}")
 
     def compact(self) -> None:
         """Merge the small files of many batches. Run it after the writing job stopped cleanly."""
@@ -73,17 +75,9 @@ class BatchTable:
 
     def read_with_batches(self, without: Collection[int] = ()) -> DataFrame:
         """The rows and their ``batch_no``, which is null for initial and replacing rows."""
-        generation = self._generation()
-        folder = self._generation_folder(generation)
-        schema = struct_of(self.schema, **{self._key: LongType()})
-        if folder.exists():
-            rows = self.spark.read.schema(schema).parquet(folder.path)
-        else:
-            rows = no_rows(self.spark, schema)
+        rows = self._read_all().select(*self.schema.names, self._key)
         if without:
             rows = rows.where(F.col(self._key).isNull() | ~F.col(self._key).isin(*without))
-        if generation == 0 and self._initial_rows is not None:
-            rows = union_all([rows, self._initial_rows])
         return rows
 
     def read_latest(self, before: int | None = None) -> DataFrame:
@@ -92,13 +86,13 @@ class BatchTable:
         if not numbers:
             return no_rows(self.spark, self.schema)
         folder = self._batch_folder(self._generation(), numbers[-1])
-        return self.spark.read.schema(self.schema).parquet(folder.path)
+        return self.spark.read.schema(self.schema).options(**_ALL_FILES).parquet(folder.path)
 
     def watch(self) -> DataFrame:
         """A stream of the appended rows and their ``batch_no``. A trigger holds whole batches."""
-        batches = self.folder / "generation=*" / f"{self._key}={{-,}}[0-9]*"
-        number = F.regexp_extract("_metadata.file_path", r"=(-?[0-9]+)/[^/]+$", 1)
-        rows = self.spark.readStream.schema(self.schema).parquet(batches.path)
+        batches = self.folder / "generation=*" / f"{self._key}={ANY_NUMBER}"
+        number = F.regexp_extract("_metadata.file_path", f".*/{self._key}=(-?[0-9]+)/", 1)
+        rows = self.spark.readStream.schema(self.schema).options(**_ALL_FILES).parquet(batches.path)
         return rows.withColumn(self._key, number.cast("long"))
 
     def has_batch(self, batch_no: int) -> bool:
@@ -115,6 +109,22 @@ class BatchTable:
         generations = self.folder.numbers("generation")
         return not any(self._generation_folder(n).numbers(self._key) for n in generations)
 
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.parquet(folder.path)
+
+    def _read_all(self, **partitions: DataType) -> DataFrame:
+        """The rows, with their batch and any further ``partitions`` that `_write` made."""
+        generation = self._generation()
+        folder = self._generation_folder(generation)
+        schema = struct_of(self.schema, **{self._key: LongType()}, **partitions)
+        if folder.exists():
+            rows = self.spark.read.schema(schema).parquet(folder.path)
+        else:
+            rows = no_rows(self.spark, schema)
+        if generation == 0 and self._initial_rows is not None:
+            return union_all([rows, self._initial_rows])
+        return rows
+
     def _read_initial(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 

@@ -138,7 +138,7 @@ class PredictionDatabase:
         source = f"SELECT {', '.join(STORED_COLUMNS)}, {as_text} FROM {self.connection.table}"
         rows = self._query(source, self._time_slices(since))
         rows = rows.withColumn("prediction_time", F.col("time_text").cast("timestamp_ntz"))
-        return rows.select(*[F.col(c).cast(PREDICTION_SCHEMA[c].dataType).alias(c) for c in columns])
+        return rows.select(*columns)
 
     def _time_slices(self, since: datetime | None) -> list[str]:
         ends = (

@@ -26,7 +26,9 @@ _NO_HISTORY_SIGNS = ("PATH_NOT_FOUND", "CANNOT_READ_FILE_FOOTER", "is not a Parq
 class History(BatchTable):
     """The history that a job keeps. ``replace`` seeds it and ``append`` grows it."""
 
-    def __init__(self, spark: SparkSession, path: Location, initial: Location | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: Location, initial: Location | None = None
+    ) -> None:
         super().__init__(spark, path, HISTORY_SCHEMA, initial)
 
     def _read_initial(self, path: str) -> DataFrame:

@@ -14,6 +14,9 @@ RECORDS_PER_FILE = 1_000
 # An upload may keep an old modification time, and Spark would by default ignore it after a week.
 _ANY_FILE_AGE = "36500d"
 
+# A large backlog is worked off in steps, each of which is safe once it is done.
+_FILES_PER_TRIGGER = 100_000
+
 
 def write_landing_csv(
     records: DataFrame, folder: Location, records_per_file: int = RECORDS_PER_FILE
@@ -44,7 +47,7 @@ def watch_landing_csv(spark: SparkSession, folder: Location, multiline: bool = T
     rows = (
         spark.readStream.schema(struct_of(RECORD_TEXT_SCHEMA, odd_text=StringType()))
         .options(**CSV_DIALECT, header=True, multiLine=multiline, maxFileAge=_ANY_FILE_AGE)
-        .option("columnNameOfCorruptRecord", "odd_text")
+        .options(columnNameOfCorruptRecord="odd_text", maxFilesPerTrigger=_FILES_PER_TRIGGER)
         .csv((root / "*.csv").path)
     )
     modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from holdfast.functions.times import month_start
 from holdfast.operators.admission import accepted, apply_saves, first_write_wins, rejected
 from holdfast.runtime.folders import Folder, Location
 from holdfast.runtime.scratch import cached
@@ -12,9 +15,15 @@ from holdfast.sources.batch_table import BatchTable
 
 
 class PredictionStore(BatchTable):
-    """A batch table of predictions, with the two writes that keep ``customer_id`` unique."""
+    """A batch table of predictions, with the two writes that keep ``customer_id`` unique.
 
-    def __init__(self, spark: SparkSession, path: Location, initial: Location | None = None) -> None:
+    Its files are partitioned by month. Spark cannot skip Parquet row groups by a time without a
+    zone, so a report on the last few days would otherwise read the whole store.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: Location, initial: Location | None = None
+    ) -> None:
         super().__init__(spark, path, PREDICTION_SCHEMA, initial)
 
     def insert(
@@ -32,12 +41,33 @@ class PredictionStore(BatchTable):
         """Let each customer's highest ``save_no`` replace or insert their row."""
         self.replace(apply_saves(self.read(), saves))
 
+    def compact(self) -> None:
+        """Gather each month's rows as well. Spark splits a large month over many tasks."""
+        dated = self.read().withColumn("month", month_start(F.col("prediction_time")))
+        self.replace(dated.hint("rebalance", "month"))
+
+    def read_since(self, start: Column) -> DataFrame:
+        """The predictions from a constant time on. The files of earlier months are not opened."""
+        month = F.col("month")
+        return (
+            self._read_all(month=DateType())
+            .where(month.isNull() | (month >= month_start(start)))
+            .where(F.col("prediction_time") >= start)
+            .select(*self.schema.names)
+        )
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        dated = rows.withColumn("month", month_start(F.col("prediction_time")))
+        dated.write.partitionBy("month").parquet(folder.path)
+
     def _read_initial(self, path: str) -> DataFrame:
         return read_predictions(self.spark, path)
 
 
-def read_predictions(spark: SparkSession, path: Location) -> DataFrame:
-    """The predictions in a store's folder, or in plain Parquet files."""
+def read_predictions(spark: SparkSession, path: Location, since: Column | None = None) -> DataFrame:
+    """The predictions in a store's folder or in plain Parquet files: all, or those ``since``."""
     if PredictionStore.is_at(Folder(spark, path)):
-        return PredictionStore(spark, path).read()
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(str(path))
+        store = PredictionStore(spark, path)
+        return store.read() if since is None else store.read_since(since)
+    rows = spark.read.schema(PREDICTION_SCHEMA).parquet(str(path))
+    return rows if since is None else rows.where(F.col("prediction_time") >= since)

@@ -31,7 +31,8 @@ def send_snapshot(predictions: DataFrame, topic: Topic, k: int = FEED_ROWS) -> N
     )
     message = named_struct(type=SNAPSHOT, data=F.col("list.data"))
     payload = json_payload(message).alias("payload")
-    topic.publish(entries.select(F.lit(0).cast("long").alias("msg_offset"), payload), _SNAPSHOT_BATCH)
+    offset = F.lit(0).cast("long").alias("msg_offset")
+    topic.publish(entries.select(offset, payload), _SNAPSHOT_BATCH)
 
 
 def feed_saves(saves: DataFrame, topic: Topic, job: StreamJob) -> StreamingQuery:

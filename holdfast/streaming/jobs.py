@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.frames import no_rows
 from holdfast.runtime.folders import Folder
+from holdfast.runtime.scratch import scratch_scope
 from holdfast.sources.batch_table import BatchTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -52,8 +53,13 @@ class StreamJob:
     def for_each_trigger(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with each trigger's rows and number. After a failure it is called again."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Call ``handle`` with each trigger's rows and number, and again after a failure."""
+
+        def handle_and_tidy_up(trigger_rows: DataFrame, trigger_no: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                handle(trigger_rows, trigger_no)
+
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy_up))
 
     def table(self, name: str, schema: StructType | str) -> BatchTable:
         """A table of this job that takes one write per trigger."""

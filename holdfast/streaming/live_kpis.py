@@ -18,7 +18,13 @@ from holdfast.operators.kpis import TALLY_COLUMNS, headline, tally, tally_sums
 from holdfast.runtime.scratch import cached
 from holdfast.streaming.jobs import LiveView, StreamJob
 
-_COLUMNS = ("customer_id", "subscription_type", "churn_prediction", "total_spend", "prediction_time")
+_COLUMNS = (
+    "customer_id",
+    "subscription_type",
+    "churn_prediction",
+    "total_spend",
+    "prediction_time",
+)
 
 
 def running_kpis(

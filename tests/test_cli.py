@@ -53,7 +53,7 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, holdfast, sample_dir,
     assert any(line.startswith("summary_kpis ") for line in holdfast("plans"))
     holdfast("run", plan="summary_kpis", data=sample_dir, result=folder / "result")
     assert spark.read.parquet((folder / "result").path).count() == 4
-    with pytest.raises(ValueError, match="no job named"):
+    with pytest.raises(SystemExit, match="no job named"):
         holdfast("run", plan="recent_predictions", data=sample_dir)
 
 

@@ -133,7 +133,8 @@ def test_only_finite_numbers_are_kept(spark):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     first, second = uniform(F.col("id"), "first"), uniform(F.col("id"), "second")
-    summary = spark.range(100_000).agg(F.min(first), F.max(first), F.avg(first), F.corr(first, second))
+    figures = F.min(first), F.max(first), F.avg(first), F.corr(first, second)
+    summary = spark.range(100_000).agg(*figures)
     lowest, highest, mean, correlation = summary.first()
     assert 0 <= lowest < highest < 1
     assert mean == pytest.approx(0.5, abs=0.005)

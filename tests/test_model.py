@@ -1,6 +1,9 @@
 """Preprocessing, training, scoring and the studies of the model."""
 
 import math
+import re
+from collections import defaultdict
+from statistics import mean
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +13,13 @@ from holdfast.model import features
 from holdfast.model.registry import ModelRegistry
 from holdfast.model.scoring import ChurnModel, score, to_prediction_rows
 from holdfast.model.studies import field_importance
-from holdfast.model.training import holdout_auc, train_classifier
+from holdfast.model.training import (
+    grow_forest,
+    holdout_auc,
+    train_classifier,
+    training_side,
+    training_vectors,
+)
 from holdfast.operators.evaluation import area_under_roc
 from holdfast.operators.sampling import in_test_set, with_row_id
 from holdfast.plans import models, rules_sql
@@ -18,6 +27,7 @@ from holdfast.plans.common import SCORING_CLOCK
 from holdfast.schema import STORED_COLUMNS
 from holdfast.sources.store import read_predictions
 from holdfast.sources.tables import Tables
+from tests import awkward
 from tests.builders import CLOCK, learnable, records
 from tests.support import assert_same_rows, duckdb_over, plan_of, rows_of, values_of
 
@@ -42,7 +52,8 @@ def test_unknown_and_null_categories_encode_as_zeros(spark):
     seen = records(spark, *[{"gender": gender} for gender in ["b", "b", "c", "", None]])
     incoming = records(spark, *[{"gender": gender} for gender in ["b", "", "c", "B", None]])
     encoded = features.one_hot(incoming, features.fit_categories(seen))
-    assert [row[1:] for row in rows_of(encoded, "msg_offset", "gender_index", "gender_encoded")] == [
+    in_order = rows_of(encoded, "msg_offset", "gender_index", "gender_encoded")
+    assert [row[1:] for row in in_order] == [
         (0, [1, 0, 0]),
         (1, [0, 1, 0]),
         (2, [0, 0, 1]),
@@ -87,6 +98,20 @@ def test_neither_the_layout_nor_the_held_out_labels_affect_the_model(tables, tra
     assert probabilities(other, tables.records()) == probabilities(training.model, tables.records())
 
 
+def test_a_large_training_set_is_neither_shuffled_nor_cached(tables, training):
+    rows, space = training_side(tables.history()), training.model.features
+    with training_vectors(rows, space, row_count=10**9) as vectors:
+        assert not re.search("Exchange|InMemoryTableScan", plan_of(vectors))
+        assert holdout_auc(ChurnModel(space, grow_forest(vectors)), tables.history()) >= 0.8
+
+
+def test_without_outcomes_nothing_is_trained_or_saved(spark, tmp_path):
+    data_dir = awkward.write_tables(tmp_path, {"training_history": [], "customer_records": []})
+    assert rows_of(models.forest_train(spark, data_dir, f"{data_dir}/out")) == [(0, 0, 0, 7, None)]
+    assert not (tmp_path / "out").exists()
+    assert values_of(models.training_cap_curve(spark, data_dir), "auc") == [None] * 4
+
+
 def test_the_holdout_auc_is_exact_and_good(tables, training):
     held_out = training.model.predict(tables.history().where(in_test_set()))
     auc = holdout_auc(training.model, tables.history())
@@ -140,7 +165,8 @@ def test_training_reports_its_split_and_saves_a_model_that_scores_alike(
     assert abs(report.test_rows / report.labeled - 0.2) <= 2 / math.sqrt(report.labeled)
     assert report.auc >= 0.7
     loaded = ModelRegistry(spark, folder).load(0)
-    assert probabilities(loaded, tables.records()) == probabilities(training.model, tables.records())
+    incoming = tables.records()
+    assert probabilities(loaded, incoming) == probabilities(training.model, incoming)
 
 
 def test_every_record_is_scored_and_the_rules_have_the_last_word(spark, sample_dir):
@@ -181,6 +207,18 @@ def test_the_effect_of_the_rules_adds_up(spark, sample_dir):
     assert sum(row[3] for row in effect) > sum(row[2] for row in effect if row[1] == 0)
 
 
+def test_calibration_equals_a_count_by_hand(spark, tables, training):
+    bands = defaultdict(list)
+    scored = training.model.predict(tables.records())
+    for probability, churn in rows_of(scored, "churn_probability", "churn"):
+        if churn in (0, 1):
+            bands[min(int(probability * 10), 9) / 10].append((probability, churn))
+    assert rows_of(models.score_calibration(spark, tables.data_dir)) == [
+        pytest.approx((start, len(rows), *map(mean, zip(*rows, strict=True))))
+        for start, rows in sorted(bands.items())
+    ]
+
+
 def test_importances_cover_the_ten_fields(spark, sample_dir, training):
     ranked = models.feature_importance(spark, sample_dir).orderBy("place").collect()
     fields = [row.field for row in ranked]

@@ -80,4 +80,4 @@ def test_a_large_batch_is_admitted_with_salt_and_without_broadcasts(
     plan = plan_of(admit_predictions(tables.records(), tables.predictions()))
     assert re.search(r"hashpartitioning\(customer_id#\d+, _salt", plan)
     assert "Broadcast" not in plan
-    assert "Window" not in plan
+    assert re.findall(r"Window \[(\w+\(\w+)", plan) == ["min(_claim"]

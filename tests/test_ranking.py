@@ -68,7 +68,8 @@ def test_top_k_is_cut_before_the_shuffle(spark, skewed):
 
 @pytest.mark.parametrize("depth", [1, 20, 5_000])
 def test_a_depth_bound_keeps_the_head_and_little_else(spark, skewed, depth):
-    bounds = ranking.depth_bounds(frame(spark, skewed, SCHEMA), F.col("key"), F.lit(depth), ["team"])
+    rows = frame(spark, skewed, SCHEMA)
+    bounds = ranking.depth_bounds(rows, F.col("key"), F.lit(depth), ["team"])
     teams = by_team(skewed)
     for team, size, bound in rows_of(bounds):
         kept = sum(bound is None or row["key"] <= bound for row in teams[team])
@@ -91,7 +92,8 @@ def test_the_broadcast_check_measures_text_and_not_just_rows(spark):
     with settings(spark, {joins.BROADCAST_LIMIT: "1000"}):
         assert joins.fits_broadcast(column(spark, ["short", None], "string"))
         assert not joins.fits_broadcast(column(spark, ["x" * 1_000], "string"))
-        assert not joins.fits_broadcast(column(spark, ["x" * 1_000], "string").select(F.struct("*")))
+        nested = column(spark, ["x" * 1_000], "string").select(F.struct("*").alias("nested"))
+        assert not joins.fits_broadcast(nested)
         assert not joins.fits_broadcast(spark.range(100))
 
 
@@ -136,7 +138,8 @@ def test_auc_equals_a_count_of_all_pairs(spark):
     wins = sum((high > low) + (high == low) / 2 for high in leavers for low in stayers)
 
     rows.append({"team": "one class", "score": 1, "churn": 1})
-    result = area_under_roc(frame(spark, rows, "team string, score int, churn int"), "score", ["team"])
+    scored = frame(spark, rows, "team string, score int, churn int")
+    result = area_under_roc(scored, "score", ["team"])
     assert rows_of(result) == [
         ("mixed", len(leavers), len(stayers), pytest.approx(wins / len(leavers) / len(stayers))),
         ("one class", 1, 0, None),

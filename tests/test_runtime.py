@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.runtime import scratch
+from holdfast.runtime.folders import Folder
 from holdfast.runtime.session import run_together
 from tests.support import rows_of
 
@@ -17,6 +18,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(scratch.shared_folder(spark).url_path() in file for file in kept.inputFiles())
 
 
+def test_a_scope_removes_what_it_and_its_threads_materialized(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: scratch.materialize(spark.range(1)))
+        assert inside.count() == 1
+    assert not any(Folder(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_scratch_folder(master):
     cluster = MagicMock()
@@ -51,6 +61,7 @@ def test_concurrent_actions_stay_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "mine")
     try:
-        assert run_together(spark, lambda: context.getLocalProperty("spark.jobGroup.id")) == ["mine"]
+        groups = run_together(spark, lambda: context.getLocalProperty("spark.jobGroup.id"))
+        assert groups == ["mine"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)

@@ -23,11 +23,12 @@ def batches(spark, *sizes: int):
     """Batches numbered from 0, of the given sizes."""
     ends = F.lit([sum(sizes[: number + 1]) for number in range(len(sizes))])
     batch_no = F.size(F.filter(ends, lambda end: F.col("id") >= end)).cast("long")
-    return spark.range(sum(sizes)).select(F.col("id").alias("msg_offset"), batch_no.alias("batch_no"))
+    return spark.range(sum(sizes)).select("id", batch_no).toDF("msg_offset", "batch_no")
 
 
 @pytest.mark.parametrize(
-    ("batch_no", "labeled", "due"), [(5, 100, False), (5, 101, True), (6, 101, False), (0, 101, True)]
+    ("batch_no", "labeled", "due"),
+    [(5, 100, False), (5, 101, True), (6, 101, False), (0, 101, True)],
 )
 def test_retraining_needs_a_fifth_batch_and_over_100_labels(batch_no, labeled, due):
     assert DEFAULT_SCHEDULE.is_due(batch_no, labeled) is due
@@ -62,7 +63,8 @@ def test_the_output_cap_keeps_the_earliest_records(spark, both_ways):
 
 def test_history_samples_are_near_their_caps_and_invent_no_row(spark, large_dir, db):
     db.register("drawn", plans.history_sample(spark, large_dir).toArrow())
-    ((hot_share,),) = db.sql("SELECT avg((customer_id = '1')::INT) FROM training_history").fetchall()
+    hot_rows = db.sql("SELECT avg((customer_id = '1')::INT) FROM training_history")
+    ((hot_share,),) = hot_rows.fetchall()
     summary = db.sql("SELECT cap, count(*), avg((customer_id = '1')::INT) FROM drawn GROUP BY cap")
     assert sorted(summary.fetchall()) == [
         (cap, pytest.approx(cap, rel=0.1), pytest.approx(hot_share, abs=0.02))
@@ -95,7 +97,8 @@ def test_the_split_holds_out_a_fifth_of_every_label_and_batch(spark, request, ta
 def test_each_retraining_set_samples_the_history_and_its_own_batch(spark, large_dir, db):
     db.register("drawn", plans.retraining_set(spark, large_dir).toArrow())
     due = sorted(batch_no for (batch_no,) in db.sql(RETRAINING_BATCHES).fetchall())
-    assert db.sql("SELECT batch_no, origin, count(*) FROM drawn GROUP BY ALL ORDER BY ALL").fetchall() == [
+    sizes = db.sql("SELECT batch_no, origin, count(*) FROM drawn GROUP BY ALL ORDER BY ALL")
+    assert sizes.fetchall() == [
         (batch_no, origin, pytest.approx(cap, rel=0.1))
         for batch_no in due
         for origin, cap in [("fresh", 3_000), ("history", 20_000)]
@@ -103,7 +106,8 @@ def test_each_retraining_set_samples_the_history_and_its_own_batch(spark, large_
     surplus = f"""
         SELECT batch_no, origin, {RECORD} FROM drawn
         EXCEPT ALL SELECT batch_no, 'fresh', {RECORD} FROM customer_records WHERE churn IS NOT NULL
-        EXCEPT ALL SELECT batch_no, 'history', {RECORD} FROM training_history, {RETRAINING_BATCHES}"""
+        EXCEPT ALL
+        SELECT batch_no, 'history', {RECORD} FROM training_history, {RETRAINING_BATCHES}"""
     assert db.sql(surplus).fetchall() == []
 
 

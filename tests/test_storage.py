@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import moment
 from holdfast.operators.admission import admit_predictions
 from holdfast.plans import rules, storage
 from holdfast.plans.common_sql import RULE_CLASS
@@ -65,6 +66,24 @@ def test_a_store_remembers_where_it_started_from(spark, folder):
         PredictionStore(spark, store.folder, initial=folder / "elsewhere")
 
 
+def test_recent_predictions_are_read_without_opening_earlier_months(spark, tmp_path):
+    times = [CLOCK - timedelta(days=days) for days in (90, 11, 10, 0)]
+    store = PredictionStore(spark, tmp_path)
+    store.append(predictions(spark, *[{"prediction_time": time} for time in times]), 0)
+    store.append(predictions(spark), 1)
+    store.compact()
+    (old_file,) = tmp_path.glob("generation=1/*/month=2025-12-01/*.parquet")
+    old_file.write_text("made-up damage, which a read would trip over")
+    recent = read_predictions(spark, tmp_path, since=moment(times[2]))
+    assert values_of(recent, "customer_id") == ["2", "3"]
+
+
+def test_plain_files_are_not_mistaken_for_an_empty_history(spark, folder):
+    records(spark, {}).write.parquet((folder / "plain").path)
+    with pytest.raises(ValueError, match="plain Parquet"):
+        History(spark, folder / "plain")
+
+
 def test_admission_gives_the_first_outcome_that_applies(spark, both_ways):
     cases = [
         ({"customer_id": "a", "gender": None, "contract_length": "x" * 51}, "null_field"),
@@ -100,7 +119,8 @@ def test_refused_inserts_are_set_aside(spark, folder):
 def test_reapplied_rules_change_only_the_class(spark, awkward_dir, folder):
     rules.rules_reapply(spark, awkward_dir, folder.path)
     corrected = f"coalesce({RULE_CLASS}, churn_prediction) AS churn_prediction"
-    expected = duckdb_over(awkward_dir).sql(f"SELECT * REPLACE ({corrected}) FROM stored_predictions")
+    statement = f"SELECT * REPLACE ({corrected}) FROM stored_predictions"
+    expected = duckdb_over(awkward_dir).sql(statement)
     assert_same_rows(read_predictions(spark, folder), expected)
 
 
