@@ -1,7 +1,6 @@
 """The saved versions of the model, and which of them is serving."""
 
 from collections.abc import Collection
-from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +53,7 @@ class ModelRegistry:
 
     def promote(self, version: ModelVersion) -> None:
         """Mark a saved version as serving, whatever its AUC. Doing so twice does no harm."""
-        with suppress(FileExistsError):
-            (self._promotions / f"version={version.model_version}").write_json(version._asdict())
+        (self._promotions / f"version={version.model_version}").first_json(version._asdict())
 
     def newest(self) -> ModelVersion | None:
         """The last version saved, promoted or not."""

@@ -78,6 +78,12 @@ class Folder:
             finally:
                 stream.close()
 
+    def first_json(self, content: Any) -> Any:
+        """Write ``content`` here unless a document is here already, and return the one that is."""
+        if not self.exists():
+            self.write_json(content)
+        return self.read_json()
+
     @contextmanager
     def drafted(self) -> Iterator[Folder]:
         """Yield a hidden sibling to write to. It takes this path's name if the block succeeds."""

@@ -22,6 +22,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CANCELLATION_SIGNS = (
+    "SPARK_JOB_CANCELLED",
+    "InterruptedException",
+    "SparkContext was shut down",
+    "SparkContext has been shutdown",
+    "stopped SparkContext",
+)
+
 
 def build_session(name: str = "holdfast") -> SparkSession:
     """A session with the `SESSION_SETTINGS`. Master and sizes are left to ``spark-submit``."""
@@ -34,6 +42,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def is_cancellation(error: Exception) -> bool:
+    """Whether an action ended because its query or the application was stopped."""
+    return any(sign in str(error) for sign in _CANCELLATION_SIGNS)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle, and so the most that a hot key can spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

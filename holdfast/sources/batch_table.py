@@ -14,6 +14,7 @@ from holdfast.schema import struct_of
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _INITIAL_NOTE = "_initial.json"
+_WRITER_NOTE = "_writer.json"
 _ALL_FILES = {"recursiveFileLookup": "true"}
 
 
@@ -54,6 +55,16 @@ class BatchTable:
             bool(folder.numbers("generation")) or (folder / _INITIAL_NOTE).exists()
         )
 
+    def reserve_for(self, writer: str) -> None:
+        """Make one stream the table's only writer.
+
+        A second would count from 0 again, and its batches would be passed over as replays.
+        """
+        note = self.folder / _WRITER_NOTE
+        has_unknown_writer = not note.exists() and max(self.batch_numbers(), default=-1) >= 0
+        if has_unknown_writer or note.first_json(writer) != writer:
+            raise ValueError(f"{self.folder} belongs to another checkpoint; write to a new folder")
+
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the table's columns of ``rows``, unless this batch has been added before."""
         if self.has_batch(batch_no):
@@ -104,11 +115,6 @@ class BatchTable:
         """The batches added since the rows were last replaced."""
         return self._generation_folder(self._generation()).numbers(self._key)
 
-    def is_untouched(self) -> bool:
-        """Whether no batch was ever added."""
-        generations = self.folder.numbers("generation")
-        return not any(self._generation_folder(n).numbers(self._key) for n in generations)
-
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows.write.parquet(folder.path)
 

@@ -15,6 +15,9 @@ from holdfast.sources.batch_table import BatchTable
 class Topic(Protocol):
     """Messages come out with ``msg_offset``, ``msg_time`` and ``payload``."""
 
+    def reserve_for(self, publisher: str) -> None:
+        """Say who is going to publish. Fails if the topic cannot take this publisher's batches."""
+
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         """Send each ``payload``. ``msg_offset`` gives their order within the batch."""
 
@@ -26,12 +29,15 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. It keeps the publisher's batches and offsets, exactly once."""
+    """A topic kept as Parquet files. It keeps one publisher's batches and offsets, exactly once."""
 
     def __init__(self, spark: SparkSession, path: Location) -> None:
         schema = "msg_offset bigint, msg_time timestamp_ntz, payload binary"
         self._messages = BatchTable(spark, path, schema)
 
+    def reserve_for(self, publisher: str) -> None:
+        self._messages.reserve_for(publisher)
+
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         self._messages.append(messages.withColumn("msg_time", moment()), batch_no)
 
@@ -58,6 +64,9 @@ class KafkaTopic:
     min_read_tasks: int = 12
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def reserve_for(self, publisher: str) -> None:
+        """Kafka takes any number of publishers."""
+
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         values = messages.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self.write_options()).save()

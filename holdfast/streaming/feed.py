@@ -37,12 +37,14 @@ def send_snapshot(predictions: DataFrame, topic: Topic, k: int = FEED_ROWS) -> N
 
 def feed_saves(saves: DataFrame, topic: Topic, job: StreamJob) -> StreamingQuery:
     """Publish an event for each save that created a row, at the offset ``save_no``."""
+    topic.reserve_for(job.identity())
     events = saves.where("created").select(F.col("save_no").alias("msg_offset"), _event())
     return job.for_each_trigger(events, topic.publish)
 
 
 def prediction_feed(store: PredictionStore, topic: Topic, job: StreamJob) -> StreamingQuery:
     """Publish an event for each row inserted into the store. Updates and compaction send none."""
+    topic.reserve_for(job.identity())
 
     def publish(events: DataFrame, trigger_no: int) -> None:
         topic.publish(events.withColumn("msg_offset", F.monotonically_increasing_id()), trigger_no)

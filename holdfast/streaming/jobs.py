@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,8 +48,9 @@ class StreamJob:
     folder: Folder
     every: str | None = None
 
-    def is_new(self) -> bool:
-        return not self._checkpoint.exists()
+    def identity(self) -> str:
+        """A name that lasts exactly as long as the checkpoint, and so as its trigger numbers."""
+        return (self._checkpoint / "identity.json").first_json(uuid4().hex)
 
     def for_each_trigger(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

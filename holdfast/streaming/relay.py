@@ -36,6 +36,7 @@ def relay(rows: DataFrame, topic: Topic, job: StreamJob, exclude: str = EXCLUDED
 
     The job's checkpoint remembers the files, so a restart relays none of them again.
     """
+    topic.reserve_for(job.identity())
     quarantine = job.table("quarantine", surplus_rows(rows).schema)
 
     def publish(new_rows: DataFrame, trigger_no: int) -> None:

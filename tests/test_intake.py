@@ -19,6 +19,7 @@ from holdfast.sources import synthetic
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic, KafkaTopic
+from holdfast.streaming.jobs import StreamJob
 from holdfast.streaming.relay import relay_folder
 from tests import awkward
 from tests.builders import frame, records
@@ -65,6 +66,13 @@ def test_the_relay_takes_each_new_csv_file_once_oldest_first(landing, topic, job
     assert published_ids(topic) == ["b1", "b2", "a1", "late"]
 
 
+def test_a_second_relay_is_refused_and_not_taken_for_a_replay(landing, topic, job, folder):
+    land(landing / "a.csv", line("a1"))
+    relay_folder(landing, topic, job).finish()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        relay_folder(landing, topic, StreamJob(folder / "second"))
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_real_files_are_relayed_like_their_lines(awkward_dir, landing, topic, job, multiline):
     files = {}
