@@ -11,7 +11,7 @@ from holdfast.operators.joins import SALT, broadcast_if, fits_broadcast, narrow_
 from holdfast.operators.ranking import first_per_key
 from holdfast.schema import DELIVERY_ORDER, RECORD_FIELDS, TEXT_FIELDS, TEXT_LIMITS
 
-ACCEPTED = "accepted"
+ACCEPTED, ALREADY_STORED, REPEATED = "accepted", "already_stored", "repeated"
 
 
 def admit_predictions(
@@ -52,9 +52,9 @@ def first_write_wins(
         taken.withColumn("_taken", F.lit(True)), "customer_id", "left"
     )
     verdict = (
-        F.when(F.col("_taken"), "already_stored")
+        F.when(F.col("_taken"), ALREADY_STORED)
         .when(position == F.col("_first"), ACCEPTED)
-        .otherwise("repeated")
+        .otherwise(REPEATED)
     )
     judged = spread.join(broadcast_if(small, verdicts), keys, "left")
     return judged.select(*rows.columns, F.coalesce(flaw, verdict).alias("outcome"))
