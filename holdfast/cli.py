@@ -10,11 +10,10 @@ from urllib.parse import parse_qs, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.parameters import timeframe_start
-from holdfast.functions.times import moment, read_clock
+from holdfast.functions.times import read_clock
 from holdfast.model.registry import ModelRegistry
 from holdfast.model.training import train_classifier
-from holdfast.operators.filters import Segment
+from holdfast.operators.filters import Segment, timeframe_cutoff
 from holdfast.operators.listing import PageRequest, page
 from holdfast.operators.overview import overview
 from holdfast.operators.sampling import BOUNDED_TRAINING, DEFAULT_SHEDDING, UNCAPPED
@@ -137,8 +136,7 @@ def feed(spark: SparkSession, args: Arguments) -> None:
 def show_overview(spark: SparkSession, args: Arguments) -> None:
     """Print the headline figures and the chart series of a selection."""
     clock = read_clock(args.clock)
-    since = timeframe_start(moment(clock), F.lit(args.timeframe).cast("string"))
-    predictions = read_predictions(spark, args.store, since)
+    predictions = read_predictions(spark, args.store, timeframe_cutoff(clock, args.timeframe))
     _print_rows(overview(predictions, clock, args.timeframe, _segment(args)))
 
 

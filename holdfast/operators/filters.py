@@ -37,11 +37,16 @@ class Segment:
 EVERYONE = Segment()
 
 
+def timeframe_cutoff(clock: datetime | None, days: int | str | None = DEFAULT_TIMEFRAME) -> Column:
+    """The earliest time of a timeframe, as a constant."""
+    return timeframe_start(moment(clock), _raw(days))
+
+
 def filter_timeframe(
     predictions: DataFrame, clock: datetime | None, days: int | str | None = DEFAULT_TIMEFRAME
 ) -> DataFrame:
     """Predictions from ``days`` before the clock onwards. There is no upper bound."""
-    return predictions.where(F.col("prediction_time") >= timeframe_start(moment(clock), _raw(days)))
+    return predictions.where(F.col("prediction_time") >= timeframe_cutoff(clock, days))
 
 
 def filter_subscription(predictions: DataFrame, subscription_type: str | None) -> DataFrame:

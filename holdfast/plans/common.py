@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.parameters import DEFAULT_TIMEFRAME
-from holdfast.operators.filters import filter_timeframe
+from holdfast.operators.filters import timeframe_cutoff
 from holdfast.runtime.scratch import job_folder
 from holdfast.sources.tables import Tables
 from holdfast.streaming.jobs import StreamJob
@@ -23,4 +23,4 @@ def stream_job(spark: SparkSession, output: str | None) -> StreamJob:
 def recent_predictions(
     spark: SparkSession, data_dir: str, clock: datetime, days: int | str = DEFAULT_TIMEFRAME
 ) -> DataFrame:
-    return filter_timeframe(Tables(spark, data_dir).predictions(), clock, days)
+    return Tables(spark, data_dir).predictions(since=timeframe_cutoff(clock, days))

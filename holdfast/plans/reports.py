@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.parameters import TIMEFRAMES
 from holdfast.operators import charts, kpis
 from holdfast.operators.filters import Segment, filter_segment
 from holdfast.operators.overview import overviews
@@ -32,14 +33,15 @@ def segment_filter(
 
 def summary_kpis(spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK) -> DataFrame:
     """Customers scored, churn rate and average spend, for each preset timeframe."""
-    return kpis.kpis_by_timeframe(Tables(spark, data_dir).predictions(), clock)
+    year = recent_predictions(spark, data_dir, clock, max(TIMEFRAMES))
+    return kpis.kpis_by_timeframe(year, clock)
 
 
 def kpi_filter_grid(
     spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK
 ) -> DataFrame:
     """The headline figures for every combination of the four filter menus, from one scan."""
-    return kpis.kpi_grid(Tables(spark, data_dir).predictions(), clock)
+    return kpis.kpi_grid(recent_predictions(spark, data_dir, clock, max(TIMEFRAMES)), clock)
 
 
 def kpi_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+The predictions and the history may also be the folders that a scoring job keeps.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast import schema
 from holdfast.runtime.folders import Folder
 from holdfast.sources.history import read_history
+from holdfast.sources.store import read_predictions
 
 SCHEMAS = {
     "customer_records": schema.DELIVERED_RECORD_SCHEMA,
@@ -45,8 +49,8 @@ class Tables:
     def records(self) -> DataFrame:
         return self.read("customer_records")
 
-    def predictions(self) -> DataFrame:
-        return self.read("stored_predictions")
+    def predictions(self, since: Column | None = None) -> DataFrame:
+        return read_predictions(self.spark, self.path("stored_predictions"), since)
 
     def history(self) -> DataFrame:
         return read_history(self.spark, self.path("training_history"))

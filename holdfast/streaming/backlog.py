@@ -7,6 +7,7 @@ from holdfast.functions.rules import BusinessRules
 from holdfast.model.registry import ModelRegistry
 from holdfast.operators.kpis import headline, tally, tally_sums
 from holdfast.runtime.folders import Folder, Location
+from holdfast.runtime.session import run_together
 from holdfast.sources.history import History
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.topics import FolderTopic
@@ -29,14 +30,15 @@ def process_backlog(
     """
     spark = folder.spark
     topic = FolderTopic(spark, folder / "topic")
-    relay(landing_rows, topic, StreamJob(folder / "relay")).finish()
-
     store = PredictionStore(spark, folder / "store")
     retrainer = Retrainer(
         History(spark, folder / "history", initial=history),
         ModelRegistry(spark, folder / "models"),
         schedule=None,
     )
+    relaying = relay(landing_rows, topic, StreamJob(folder / "relay"))
+    run_together(spark, relaying.finish, retrainer.warm_start)
+
     scoring = ScoringJob(StreamJob(folder / "scoring"), store, retrainer, settings)
     scoring.start(RecordSource.from_topic(topic)).awaitTermination()
     return backlog_report(store.read(), settings.rules)
