@@ -24,6 +24,8 @@ from holdfast.schema import CATEGORIES, NUMERIC_FEATURES
 # Every category is a slot of every vector. Beyond this many, a field holds free text by mistake.
 MAX_CATEGORIES = 10_000
 
+DERIVED_COLUMNS = [f"{field}_{kind}" for kind in ("index", "encoded") for field in CATEGORIES]
+
 # For each field, the row count of each of its categories, in the order of their indexes.
 Categories = Mapping[str, Mapping[str, int]]
 
@@ -88,7 +90,7 @@ def prepare_features(records: DataFrame, space: FeatureSpace) -> DataFrame:
 
 def drop_derived(records: DataFrame) -> DataFrame:
     """Remove the index and one-hot columns that an earlier fit left."""
-    return records.drop(*[f"{c}_{suffix}" for c in CATEGORIES for suffix in ("index", "encoded")])
+    return records.drop(*DERIVED_COLUMNS)
 
 
 def index_categories(records: DataFrame, categories: Categories) -> DataFrame:
@@ -113,6 +115,16 @@ def one_hot(records: DataFrame, categories: Categories) -> DataFrame:
     return index_categories(records, categories).withColumns(blocks)
 
 
+def one_hot_text(records: DataFrame, categories: Categories) -> DataFrame:
+    """As `one_hot`, but each block is a text such as ``0100``."""
+    blocks = {}
+    for field, known in categories.items():
+        zeros = "0" * len(known)
+        start = len(known) + 1 - F.col(f"{field}_index")
+        blocks[f"{field}_encoded"] = F.substring(F.lit(f"{zeros}1{zeros}"), start, len(known))
+    return index_categories(records, categories).withColumns(blocks)
+
+
 def assemble_features(encoded: DataFrame) -> DataFrame:
     """Join the numbers and the one-hot blocks into the ``features`` vector."""
     parts = [F.array(*NUMERIC_FEATURES), *[F.col(f"{field}_encoded") for field in CATEGORIES]]

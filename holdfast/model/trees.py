@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from holdfast.model.features import FeatureSpace
 from holdfast.schema import CATEGORIES, NUMERIC_FEATURES
 
-# Beyond this, the generated code gets too large to compile well, and MLlib is the faster way.
-MAX_INLINED_NODES = 400
+# The default forest has at most 248 nodes. Not far beyond, the generated method grows too large
+# for the JVM to compile, and MLlib is the faster way.
+MAX_INLINED_NODES = 250
 
 
 def forest_probability(forest: RandomForestClassificationModel, space: FeatureSpace) -> Column:

@@ -24,13 +24,20 @@ from holdfast.operators.filters import (
     wanted_segment,
     with_segment_keys,
 )
-from holdfast.operators.frames import constant_rows, named_struct
+from holdfast.operators.frames import aliased, constant_rows, named_struct
 from holdfast.operators.joins import fits_broadcast
-from holdfast.operators.ranking import depth_bounds, number_rows, running_totals, within_bound
+from holdfast.operators.ranking import (
+    depth_bounds,
+    number_rows,
+    numbered_head,
+    running_totals,
+    within_bound,
+)
 from holdfast.runtime.scratch import materialize
 from holdfast.schema import LISTING_COLUMNS, LISTING_REQUEST_SCHEMA, NUMERIC_FEATURES
 
 MAX_PAGE_LENGTH = 50
+MAX_TOP_K = 1_000
 PAGING_DEFAULTS = {"page_start": 0, "page_length": 10, "order_column": 0}
 
 _EPOCH = datetime(1970, 1, 1)
@@ -48,17 +55,35 @@ class PageRequest:
     search_text: str | None = None
 
 
-def page(predictions: DataFrame, request: PageRequest, segment: Segment = EVERYONE) -> DataFrame:
-    """The page for one request, whose filters go down to the scan. See `pages`.
+def page(
+    predictions: DataFrame,
+    request: PageRequest,
+    segment: Segment = EVERYONE,
+    max_top_k: int = MAX_TOP_K,
+) -> DataFrame:
+    """The page for one request, whose filters go down to the scan. The columns are as in `pages`.
 
+    A page that ends within ``max_top_k`` rows is a plain top-k, with no shuffle.
     Raises ``ValueError`` for paging values that are negative or not integers.
     """
     parameters = (0, *astuple(request), *astuple(segment))
     requests = constant_rows(predictions.sparkSession, [parameters], LISTING_REQUEST_SCHEMA)
-    if invalid := request_errors(requests).first():
-        raise ValueError(invalid.error)
+    wanted = _parse(requests).first()
+    if wanted.error:
+        raise ValueError(wanted.error)
+
     selected = search(filter_segment(predictions, segment), request.search_text)
-    return _pages(selected, requests, predictions.count()).drop("request_id").orderBy("row_no")
+    if wanted.page_end > max_top_k:
+        rows = _page_rows(selected, requests)
+    else:
+        column = F.col(LISTING_COLUMNS[wanted.order_column])
+        order = [column.desc() if wanted.descending else column, F.col("customer_id")]
+        rows = (
+            numbered_head(selected, wanted.page_end, order)
+            .where(F.col("place") > wanted.page_start)
+            .withColumns({"row_no": F.col("place"), "group_size": F.lit(selected.count())})
+        )
+    return rows.select(*_page_columns(predictions.count())).orderBy("row_no")
 
 
 def pages(predictions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -70,7 +95,8 @@ def pages(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     finds a bound on the sort keys up to the end of its page. A second keeps the rows within the
     bound, and only those are ranked. Their number follows the page's depth, not the store's size.
     """
-    return _pages(predictions, requests, predictions.count())
+    columns = _page_columns(predictions.count())
+    return _page_rows(predictions, requests).select("request_id", *columns)
 
 
 def request_errors(requests: DataFrame) -> DataFrame:
@@ -127,7 +153,8 @@ def _selections(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     return matches.where(F.col("search_text").isNull() | matches_search(F.col("search_text")))
 
 
-def _pages(predictions: DataFrame, requests: DataFrame, records_total: int) -> DataFrame:
+def _page_rows(predictions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each page's rows, with their ``row_no`` and the ``group_size`` of their selection."""
     start, end, key = F.col("page_start"), F.col("page_end"), F.col("sort_key")
     wanted = _parse(requests).where(F.col("error").isNull() & (end > start))
     sort_key = _sort_key()
@@ -143,18 +170,19 @@ def _pages(predictions: DataFrame, requests: DataFrame, records_total: int) -> D
         .select("request_id", start, end, "group_size", key, *LISTING_COLUMNS)
     )
     # Ranking reads its input twice. Behind a shuffle, that does not scan the store again.
-    return (
-        running_totals(heads.hint("rebalance"), [key], {"row_no": F.lit(1)}, by=["request_id"])
-        .where(F.col("row_no").between(start + 1, end))
-        .select(
-            "request_id",
-            "row_no",
-            F.lit(records_total).cast("long").alias("records_total"),
-            F.col("group_size").alias("records_filtered"),
-            *LISTING_COLUMNS,
-        )
-        .withColumn("prediction_time", time_text(F.col("prediction_time")))
-    )
+    ranked = running_totals(heads.hint("rebalance"), [key], {"row_no": F.lit(1)}, by=["request_id"])
+    return ranked.where(F.col("row_no").between(start + 1, end))
+
+
+def _page_columns(records_total: int) -> list[Column]:
+    counts = {
+        "row_no": F.col("row_no"),
+        "records_total": F.lit(records_total),
+        "records_filtered": F.col("group_size"),
+    }
+    shown = {name: F.col(name) for name in LISTING_COLUMNS}
+    shown["prediction_time"] = time_text(shown["prediction_time"])
+    return aliased({name: count.cast("long") for name, count in counts.items()} | shown)
 
 
 def _sort_key() -> Column:

@@ -11,7 +11,7 @@ from holdfast.operators import drift
 from holdfast.operators.evaluation import field_signal
 from holdfast.operators.medians import estimate_medians, impute_median, lower_medians
 from holdfast.runtime.scratch import job_folder
-from holdfast.schema import CATEGORIES, NUMERIC_FEATURES
+from holdfast.schema import NUMERIC_FEATURES
 from holdfast.sources.tables import Tables
 
 
@@ -23,12 +23,8 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's three categories as indexes, and as one-hot digits."""
     tables = Tables(spark, data_dir)
-    encoded = features.one_hot(tables.records(), features.fit_categories(tables.history()))
-    return encoded.select(
-        "msg_offset",
-        *[f"{field}_index" for field in CATEGORIES],
-        *[F.array_join(f"{field}_encoded", "").alias(f"{field}_encoded") for field in CATEGORIES],
-    )
+    encoded = features.one_hot_text(tables.records(), features.fit_categories(tables.history()))
+    return encoded.select("msg_offset", *features.DERIVED_COLUMNS)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

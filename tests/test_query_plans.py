@@ -5,6 +5,7 @@ import re
 import pytest
 
 from holdfast.operators.admission import admit_predictions
+from holdfast.operators.listing import PageRequest, page
 from holdfast.plans import features, listing, reports, risk, rules, sampling
 from holdfast.sources.tables import Tables
 from tests.support import plan_of, settings
@@ -65,6 +66,12 @@ def test_row_by_row_jobs_and_top_k_shuffle_nothing(spark, sample_dir, plan):
     assert "Exchange" not in plan_of(plan(spark, sample_dir))
 
 
+def test_a_shallow_page_shuffles_nothing(spark, sample_dir):
+    plan = plan_of(page(Tables(spark, sample_dir).predictions(), PageRequest(20, 10, 2, "desc")))
+    assert "TakeOrderedAndProject" in plan
+    assert "Exchange" not in plan
+
+
 def test_a_small_batch_is_admitted_by_filtering_the_stores_keys(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     judged = admit_predictions(tables.records(), tables.predictions())

@@ -122,20 +122,31 @@ def test_an_empty_overview_has_only_zeros(spark):
     assert rows_of(report, "section", "figure") == [("class", 0)] * 2 + [("summary", 0)] * 3
 
 
-def test_a_page_sorts_ids_as_text_and_holds_at_most_50(spark):
+shallow_and_deep = pytest.mark.parametrize("max_top_k", [1_000, 0], ids=["top-k", "bounded"])
+
+
+@shallow_and_deep
+def test_a_page_sorts_ids_as_text_and_holds_at_most_50(spark, max_top_k):
     stored = predictions(spark, *[{}] * 120, {"age": 20})
-    shown = listing.page(stored, PageRequest(1, 500), Segment(age_range="31-50")).collect()
+    middle_aged = Segment(age_range="31-50")
+    shown = listing.page(stored, PageRequest(1, 500), middle_aged, max_top_k).collect()
     assert [row.customer_id for row in shown] == sorted(map(str, range(120)))[1:51]
     assert shown[0][:3] == (2, 121, 120)
+    assert shown[0].prediction_time == "2026-03-01 00:00:00"
 
 
-def test_descending_text_puts_a_prefix_after_its_extensions(spark):
+@shallow_and_deep
+def test_descending_text_puts_a_prefix_after_its_extensions(spark, max_top_k):
     names = ["ab", "", "é", "abc", "B", "😀", "～"]
     stored = predictions(spark, *[{"customer_id": name} for name in names])
-    shown = listing.page(stored, PageRequest(order_dir="desc")).collect()
+    shown = listing.page(stored, PageRequest(order_dir="desc"), max_top_k=max_top_k).collect()
     assert [row.customer_id for row in shown] == sorted(names, reverse=True)
 
 
+def test_a_page_of_no_rows_is_empty(spark):
+    assert listing.page(predictions(spark, {}), PageRequest(page_length=0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "parameter", [{"page_start": -1}, {"page_length": "ten"}, {"order_column": ""}]
 )
