@@ -136,7 +136,7 @@ class PredictionDatabase:
         """The rows from ``since`` on. Each connection reads its own stretch of time."""
         as_text = "CAST(prediction_time AS CHAR(29)) AS time_text"
         source = f"SELECT {', '.join(STORED_COLUMNS)}, {as_text} FROM {self.connection.table}"
-        rows = self._query(source, self._time_slices(since))
+        rows = self._query(source, self._time_slices(since)).toDF(*STORED_COLUMNS, "time_text")
         rows = rows.withColumn("prediction_time", F.col("time_text").cast("timestamp_ntz"))
         return rows.select(*columns)
 
