@@ -17,17 +17,14 @@ SCATTER_POINTS = 1_000
 FEED_ROWS = 10
 
 
-def count_cells(predictions: DataFrame) -> DataFrame:
-    """The ``customers`` of each class and subscription type, from which both charts are drawn."""
-    cells = predictions.groupBy("churn_prediction", "subscription_type")
-    return cells.agg(F.count("*").alias("customers"))
-
-
-def chart_counts(cells: DataFrame) -> DataFrame:
-    """The ``customers`` under each ``chart`` and ``label``, from the rows of `count_cells`.
+def chart_counts(predictions: DataFrame) -> DataFrame:
+    """The ``customers`` under each ``chart`` and ``label``, for both charts from one scan.
 
     Both class labels always appear. A null class or type adds nothing to its chart.
     """
+    cells = predictions.groupBy("churn_prediction", "subscription_type").agg(
+        F.count("*").alias("customers")
+    )
     predicted = F.col("churn_prediction")
     class_label = F.when(predicted == 1, CHURN).when(predicted != 1, NO_CHURN)
     bars = F.array(
@@ -36,21 +33,23 @@ def chart_counts(cells: DataFrame) -> DataFrame:
     )
     counts = cells.select(F.inline(bars), "customers").where(F.col("label").isNotNull())
     zeros = [(CLASS_CHART, CHURN, 0), (CLASS_CHART, NO_CHURN, 0)]
-    return (
-        counts.union(constant_rows(cells.sparkSession, zeros, counts.schema))
-        .groupBy("chart", "label")
-        .agg(F.sum("customers").alias("customers"))
-    )
+    return add_counts(counts, constant_rows(predictions.sparkSession, zeros, counts.schema))
+
+
+def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """The sum of two results of `chart_counts`."""
+    both = counts.unionByName(more)
+    return both.groupBy("chart", "label").agg(F.sum("customers").alias("customers"))
 
 
 def class_distribution(predictions: DataFrame) -> DataFrame:
     """Two rows: the customers predicted to leave, and all others."""
-    return chart_counts(count_cells(predictions)).where(F.col("chart") == CLASS_CHART)
+    return chart_counts(predictions).where(F.col("chart") == CLASS_CHART)
 
 
 def subscription_distribution(predictions: DataFrame) -> DataFrame:
     """The customers of each subscription type that occurs."""
-    return chart_counts(count_cells(predictions)).where(F.col("chart") == SUBSCRIPTION_CHART)
+    return chart_counts(predictions).where(F.col("chart") == SUBSCRIPTION_CHART)
 
 
 def share_of_total(counts: DataFrame) -> DataFrame:

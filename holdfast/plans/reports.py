@@ -51,8 +51,7 @@ def kpi_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_shares(spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK) -> DataFrame:
     """The last 30 days' predictions by class and by subscription type, with their shares."""
-    cells = charts.count_cells(recent_predictions(spark, data_dir, clock))
-    return charts.share_of_total(charts.chart_counts(cells))
+    return charts.share_of_total(charts.chart_counts(recent_predictions(spark, data_dir, clock)))
 
 
 def spend_trend(spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK) -> DataFrame:

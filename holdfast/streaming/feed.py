@@ -16,13 +16,10 @@ from holdfast.operators.ranking import numbered_head
 from holdfast.schema import FEED_PREDICTION_SCHEMA, STORED_COLUMNS
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.topics import Topic
-from holdfast.streaming.jobs import StreamJob
+from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, StreamJob
 
 SNAPSHOT, NEW_PREDICTION = "predictions", "new_prediction"
 
-# The snapshot goes out ahead of the first trigger, which is number 0.
-_SNAPSHOT_BATCH = -1
-
 
 def send_snapshot(predictions: DataFrame, topic: Topic, k: int = FEED_ROWS) -> None:
     """Publish one message that lists the ``k`` newest predictions, newest first."""
@@ -32,7 +29,7 @@ def send_snapshot(predictions: DataFrame, topic: Topic, k: int = FEED_ROWS) -> N
     message = named_struct(type=SNAPSHOT, data=F.col("list.data"))
     payload = json_payload(message).alias("payload")
     offset = F.lit(0).cast("long").alias("msg_offset")
-    topic.publish(entries.select(offset, payload), _SNAPSHOT_BATCH)
+    topic.publish(entries.select(offset, payload), BEFORE_FIRST_TRIGGER)
 
 
 def feed_saves(saves: DataFrame, topic: Topic, job: StreamJob) -> StreamingQuery:

@@ -16,6 +16,8 @@ from holdfast.sources.batch_table import BatchTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+BEFORE_FIRST_TRIGGER = -1
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -67,12 +69,6 @@ class StreamJob:
         """A table of this job that takes one write per trigger."""
         return BatchTable(self.folder.spark, self.folder / name, schema, key="trigger_no")
 
-    def starting_point(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were at the first start. By a restart they may hold the stream's own."""
-        table = self.table("starting_point", rows.schema)
-        table.append(rows, 0)
-        return table.read()
-
     def keep_rows(self, rows: DataFrame) -> LiveView:
         """Write every row of the stream exactly once."""
         output = self.folder / "output"
@@ -82,26 +78,59 @@ class StreamJob:
     def keep_aggregate(self, aggregate: DataFrame, present: Step = _unchanged) -> LiveView:
         """After each trigger, publish what ``present`` makes of a small streaming aggregate."""
         output = self.table("output", present(no_rows(self.folder.spark, aggregate.schema)).schema)
-
-        def publish(rows: DataFrame, trigger_no: int) -> None:
-            if output.has_batch(trigger_no):
-                # A replay has nothing to publish, but the state advances only if the rows are read.
-                rows.write.format("noop").mode("append").save()
-            else:
-                output.append(present(rows), trigger_no)
-
-        return LiveView(self.for_each_trigger(aggregate, publish, "complete"), output.read_latest)
+        query = self._fill(output, aggregate, lambda rows, _: present(rows), "complete")
+        return LiveView(query, output.read_latest)
 
     def keep_parts(
-        self, rows: DataFrame, reduce: Step, schema: StructType | str, merge: Step = _unchanged
+        self,
+        rows: DataFrame,
+        schema: StructType | str,
+        reduce: Step = _unchanged,
+        merge: Step = _unchanged,
+        mode: str = "append",
     ) -> LiveView:
         """Keep what ``reduce`` makes of each trigger. A reader gets all parts through ``merge``."""
         output = self.table("output", schema)
-        query = self.for_each_trigger(
-            rows, lambda part, trigger_no: output.append(reduce(part), trigger_no)
-        )
+        query = self._fill(output, rows, lambda part, _: reduce(part), mode)
         return LiveView(query, lambda: merge(output.read()))
 
+    def keep_summary(
+        self,
+        rows: DataFrame,
+        opening: DataFrame,
+        update: Callable[[DataFrame, DataFrame], DataFrame],
+        present: Step = _unchanged,
+        mode: str = "append",
+    ) -> LiveView:
+        """Publish a small summary, and after each trigger its ``update`` by the new rows.
+
+        ``opening`` counts at the first start only. By a restart it may hold the stream's own rows.
+        """
+        output = self.table("output", opening.schema)
+        output.append(opening, BEFORE_FIRST_TRIGGER)
+
+        def updated(new_rows: DataFrame, trigger_no: int) -> DataFrame:
+            return update(output.read_latest(before=trigger_no), new_rows)
+
+        query = self._fill(output, rows, updated, mode)
+        return LiveView(query, lambda: present(output.read_latest()))
+
+    def _fill(
+        self,
+        table: BatchTable,
+        rows: DataFrame,
+        result_of: Callable[[DataFrame, int], DataFrame],
+        mode: str,
+    ) -> StreamingQuery:
+        def write(trigger_rows: DataFrame, trigger_no: int) -> None:
+            if not table.has_batch(trigger_no):
+                table.append(result_of(trigger_rows, trigger_no), trigger_no)
+            elif mode != "append":
+                # A replay has nothing to write, but an aggregate's state advances only when read.
+                trigger_rows.write.format("noop").mode("append").save()
+
+        return self.for_each_trigger(rows, write, mode)
+
     @property
     def _checkpoint(self) -> Folder:
         return self.folder / "checkpoint"

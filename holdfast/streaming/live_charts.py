@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import empty_as_null
 from holdfast.functions.times import is_time_text
 from holdfast.operators import charts
+from holdfast.operators.frames import no_rows
+from holdfast.operators.kpis import tally_sums
 from holdfast.operators.ranking import numbered_head
 from holdfast.streaming.feed import NEW_PREDICTION
 from holdfast.streaming.jobs import LiveView, StreamJob, state_on_disk
@@ -16,25 +18,28 @@ def running_counts(predictions: DataFrame, events: DataFrame, job: StreamJob) ->
 
     An event with an empty subscription type opens no slice of its own.
     """
-    opening = job.starting_point(charts.count_cells(predictions))
     named_type = empty_as_null(F.col("subscription_type")).alias("subscription_type")
-    fresh = _once(_announced(events).select("event_no", "churn_prediction", named_type))
+    fresh = _first_deliveries(_announced(events).select("event_no", "churn_prediction", named_type))
+
+    def add(counts: DataFrame, new_events: DataFrame) -> DataFrame:
+        return charts.add_counts(counts, charts.chart_counts(new_events))
+
     with state_on_disk(events.sparkSession):
-        return job.keep_aggregate(
-            charts.count_cells(fresh), lambda cells: charts.chart_counts(cells.unionByName(opening))
-        )
+        return job.keep_summary(fresh, charts.chart_counts(predictions), add, mode="update")
 
 
 def running_spend_by_tenure(predictions: DataFrame, events: DataFrame, job: StreamJob) -> LiveView:
     """Mean spend by tenure over ``predictions`` and the events that carry both values."""
-    opening = job.starting_point(charts.tenure_tallies(predictions))
     values = _announced(events).select("event_no", "tenure", "total_spend", "churn_prediction")
-    fresh = _once(values.dropna(subset=["tenure", "total_spend"]))
+    fresh = _first_deliveries(values.dropna(subset=["tenure", "total_spend"]))
+
+    def add(tallies: DataFrame, new_events: DataFrame) -> DataFrame:
+        both = tallies.unionByName(charts.tenure_tallies(new_events))
+        return both.groupBy("bucket_no").agg(*tally_sums())
+
+    opening = charts.tenure_tallies(predictions)
     with state_on_disk(events.sparkSession):
-        return job.keep_aggregate(
-            charts.tenure_tallies(fresh),
-            lambda tallies: charts.tenure_chart(tallies.unionByName(opening)),
-        )
+        return job.keep_summary(fresh, opening, add, charts.tenure_chart, mode="update")
 
 
 def scatter_points(events: DataFrame, job: StreamJob) -> LiveView:
@@ -45,7 +50,7 @@ def scatter_points(events: DataFrame, job: StreamJob) -> LiveView:
         .select("event_no", "customer_id", charts.series_name(), "tenure", "total_spend")
     )
     with state_on_disk(events.sparkSession):
-        return job.keep_rows(_once(points))
+        return job.keep_parts(_first_deliveries(points), points.schema, mode="update")
 
 
 def newest_events(events: DataFrame, job: StreamJob, k: int = charts.FEED_ROWS) -> LiveView:
@@ -56,28 +61,37 @@ def newest_events(events: DataFrame, job: StreamJob, k: int = charts.FEED_ROWS)
     is_usable = F.col("customer_id").isNotNull() & is_time_text(F.col("prediction_time"))
     usable = _announced(events).where(is_usable)
     order = [*charts.newest_first(), F.asc("event_no")]
-    lists = job.table("output", usable.schema)
 
-    def update(rows: DataFrame, trigger_no: int) -> None:
+    def update(listed: DataFrame, new_events: DataFrame) -> DataFrame:
         # Copies share a dense rank, so each task passes on at most k different events.
         rank = F.dense_rank().over(Window.partitionBy("task").orderBy(*order))
         shortlist = (
-            rows.withColumn("task", F.spark_partition_id())
+            new_events.withColumn("task", F.spark_partition_id())
             .withColumn("rank", rank)
             .where(F.col("rank") <= k)
-            .select(*rows.columns)
+            .select(*listed.columns)
         )
-        merged = shortlist.unionByName(lists.read_latest(before=trigger_no)).distinct()
-        lists.append(merged.orderBy(*order).limit(k), trigger_no)
+        return shortlist.union(listed).distinct().orderBy(*order).limit(k)
 
-    query = job.for_each_trigger(usable, update)
-    return LiveView(query, lambda: numbered_head(lists.read_latest(), k, order))
+    nothing_yet = no_rows(events.sparkSession, usable.schema)
+    return job.keep_summary(usable, nothing_yet, update, lambda rows: numbered_head(rows, k, order))
 
 
 def _announced(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type") == NEW_PREDICTION).select("event_no", "prediction.*")
 
 
-def _once(events: DataFrame) -> DataFrame:
-    """Nothing bounds how late a copy may come, so the state keeps every event's number."""
-    return events.dropDuplicates(["event_no"])
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """In update mode, each event once, in the trigger that first delivers it.
+
+    A stream's ``dropDuplicates`` would send all copies of an event to one task. An aggregate merges
+    them before the shuffle. It tells new events by the trigger's time, which a replay repeats.
+    Nothing bounds how late a copy may come, so the state keeps every event.
+    """
+    return (
+        events.withColumn("trigger_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("trigger_time") == F.max("trigger_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

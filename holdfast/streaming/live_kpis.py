@@ -16,7 +16,7 @@ from holdfast.operators.frames import aliased, union_all
 from holdfast.operators.joins import broadcast_if, fits_broadcast
 from holdfast.operators.kpis import TALLY_COLUMNS, headline, tally, tally_sums
 from holdfast.runtime.scratch import cached
-from holdfast.streaming.jobs import LiveView, StreamJob
+from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, LiveView, StreamJob
 
 _COLUMNS = (
     "customer_id",
@@ -51,7 +51,7 @@ def running_kpis(
     applied = job.table("applied_saves", saves.schema)
     tallies = job.table("tallies", tallies_of(stored).schema)
     published = job.table("output", _figures(tallies_of(stored)).schema)
-    tallies.append(tallies_of(stored), -1)
+    tallies.append(tallies_of(stored), BEFORE_FIRST_TRIGGER)
 
     def update(new_saves: DataFrame, trigger_no: int) -> None:
         applied.append(latest_saves(new_saves), trigger_no)

@@ -40,7 +40,7 @@ def preview_batches(records: DataFrame, job: StreamJob, shown: int = PREVIEW_REC
     def earliest(rows: DataFrame) -> DataFrame:
         return top_k(rows, shown, [F.col("msg_offset")], by=["batch_no"], name="slot")
 
-    return job.keep_parts(records, earliest, records.schema, merge=earliest)
+    return job.keep_parts(records, records.schema, reduce=earliest, merge=earliest)
 
 
 def profile_batches(
@@ -55,13 +55,13 @@ def shed_batches(
 ) -> LiveView:
     """The records that load shedding passes. The source must publish each batch at once."""
     schema = struct_of(records.schema, batch_records=LongType())
-    return job.keep_parts(records, lambda rows: shed_load(rows, shedding), schema)
+    return job.keep_parts(records, schema, lambda rows: shed_load(rows, shedding))
 
 
 def cap_batches(records: DataFrame, job: StreamJob, cap: int = OUTPUT_CAP) -> LiveView:
     """The records that the output cap passes. The source must publish each batch at once."""
     schema = struct_of(records.schema, dropped=LongType())
-    return job.keep_parts(records, lambda rows: cap_output(rows, cap), schema)
+    return job.keep_parts(records, schema, lambda rows: cap_output(rows, cap))
 
 
 def estimate_customers(records: DataFrame, job: StreamJob) -> LiveView:
@@ -121,7 +121,7 @@ def track_accuracy(records: DataFrame, predictions: DataFrame, job: StreamJob) -
 
     return job.keep_parts(
         records.select("batch_no", "customer_id", "churn"),
-        lambda rows: label_agreement(rows, predictions),
         ", ".join(f"{name} bigint" for name in ("batch_no", *counts)),
+        lambda rows: label_agreement(rows, predictions),
         merge,
     )

@@ -67,6 +67,17 @@ def test_counts_start_from_the_store_as_it_was_at_the_first_start(spark, folder,
         events.deliver([])
 
 
+def test_copies_of_an_event_are_merged_before_they_are_shuffled(spark, folder, job, capsys):
+    events = Inbox(spark, folder / "events", FEED_EVENT_SCHEMA)
+    data = {"tenure": 1, "total_spend": 2.0}
+    events.deliver([{"event_no": 1, "event_type": "new_prediction", "prediction": data}] * 1_000)
+    points = live_charts.scatter_points(events.watch(), job)
+    assert rows_of(points.finish()) == [(1, None, "retained", 1, 2.0)]
+    points.query.explain()
+    before_the_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "partial_min" in before_the_shuffle
+
+
 def test_an_update_takes_the_old_row_out_without_a_trace(spark, folder, job):
     stored = predictions(spark, {"total_spend": 1e30}, {}, {"subscription_type": "Gold"})
     saves = Inbox(spark, folder / "saves", SAVE_SCHEMA)
