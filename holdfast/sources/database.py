@@ -18,6 +18,7 @@ from holdfast.schema import PREDICTION_SCHEMA, STORED_COLUMNS
 
 DATABASE_URL = "spark.holdfast.database.url"
 ROWS_PER_INSERT = 500
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -119,16 +120,15 @@ class PredictionDatabase:
     def insert(self, predictions: DataFrame) -> None:
         """Insert the customers that the table lacks. No row is updated.
 
-        Each task is one transaction, so a failed load can simply be run again.
+        Each task is one transaction. If its executor is lost just after the commit, Spark's retry
+        collides with the task's own rows; the load then starts over with what is still missing.
         """
-        new_rows = predictions.join(self.read(["customer_id"]), "customer_id", "left_anti")
-        (
-            new_rows.select(*STORED_COLUMNS)
-            .withColumn("prediction_time", F.col("prediction_time").cast("string"))
-            .repartition(self.connection.max_connections, "customer_id")
-            .write.option("batchsize", ROWS_PER_INSERT)
-            .jdbc(self.connection.url, self.connection.table, "append", self._properties())
-        )
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            try:
+                return self._insert_missing(predictions)
+            except Py4JJavaError as error:
+                if not attempts_left or "duplicate" not in str(error).lower():
+                    raise
 
     def read(
         self, columns: Sequence[str] = STORED_COLUMNS, since: datetime | None = None
@@ -140,6 +140,16 @@ class PredictionDatabase:
         rows = rows.withColumn("prediction_time", F.col("time_text").cast("timestamp_ntz"))
         return rows.select(*columns)
 
+    def _insert_missing(self, predictions: DataFrame) -> None:
+        new_rows = predictions.join(self.read(["customer_id"]), "customer_id", "left_anti")
+        (
+            new_rows.select(*STORED_COLUMNS)
+            .withColumn("prediction_time", F.col("prediction_time").cast("string"))
+            .repartition(self.connection.max_connections, "customer_id")
+            .write.option("batchsize", ROWS_PER_INSERT)
+            .jdbc(self.connection.url, self.connection.table, "append", self._properties())
+        )
+
     def _time_slices(self, since: datetime | None) -> list[str]:
         ends = (
             "SELECT CAST(MIN(prediction_time) AS CHAR(29)) AS earliest, "

@@ -1,6 +1,6 @@
 """Streams that watch the intake: what has arrived, how much, how late and how well predicted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -71,20 +71,24 @@ def estimate_customers(records: DataFrame, job: StreamJob) -> LiveView:
     """
     # Sketches pass over empty text, which is an id here, so they are given hashes.
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
-    sketches = records.groupBy("batch_no").agg(
-        F.count("*").alias("records"), F.theta_sketch_agg(customer, _SKETCH_BITS).alias("sketch")
-    )
 
-    def estimates(rows: DataFrame) -> DataFrame:
-        so_far = F.theta_union_agg("sketch", _SKETCH_BITS).over(Window.orderBy("batch_no"))
-        return rows.select(
+    def sketch(rows: DataFrame) -> DataFrame:
+        ids = F.theta_sketch_agg("customer", _SKETCH_BITS)
+        return rows.groupBy("batch_no").agg(F.count("*").alias("records"), ids.alias("ids"))
+
+    def estimates(parts: DataFrame) -> DataFrame:
+        union = F.theta_union_agg("ids", _SKETCH_BITS)
+        merged = (F.sum("records").alias("records"), union.alias("ids"))
+        batches = parts.groupBy("batch_no").agg(*merged)
+        return batches.select(
             "batch_no",
             "records",
-            F.theta_sketch_estimate("sketch").alias("customers"),
-            F.theta_sketch_estimate(so_far).alias("customers_so_far"),
+            F.theta_sketch_estimate("ids").alias("customers"),
+            F.theta_sketch_estimate(union.over(_batches_so_far())).alias("customers_so_far"),
         )
 
-    return job.keep_aggregate(sketches, estimates)
+    hashes = records.select("batch_no", customer.alias("customer"))
+    return job.keep_parts(hashes, "batch_no bigint, records bigint, ids binary", sketch, estimates)
 
 
 def track_intake(messages: DataFrame, job: StreamJob) -> LiveView:
@@ -115,7 +119,7 @@ def track_accuracy(records: DataFrame, predictions: DataFrame, job: StreamJob) -
 
     def merge(parts: DataFrame) -> DataFrame:
         batches = parts.groupBy("batch_no").agg(*[F.sum(name).alias(name) for name in counts])
-        so_far = Window.orderBy("batch_no")
+        so_far = _batches_so_far()
         accuracy = F.try_divide(F.sum("agreed").over(so_far), F.sum("matched").over(so_far))
         return batches.withColumn("running_accuracy", accuracy)
 
@@ -125,3 +129,8 @@ def track_accuracy(records: DataFrame, predictions: DataFrame, job: StreamJob) -
         lambda rows: label_agreement(rows, predictions),
         merge,
     )
+
+
+def _batches_so_far() -> WindowSpec:
+    """A running window over summaries that hold one row per batch, however large the batches."""
+    return Window.orderBy("batch_no")

@@ -11,6 +11,7 @@ from holdfast.operators.labels import DEFAULT_SCHEDULE
 from holdfast.plans import features, intake, intake_sql
 from holdfast.plans import sampling as plans
 from holdfast.plans.common_sql import RECORD, RETRAINING_BATCHES, numbers_of
+from holdfast.sources.tables import Tables
 from tests.support import duckdb_over, rows_of
 
 
@@ -136,6 +137,14 @@ def test_customer_estimates_are_within_five_percent(spark, request, tables):
     ]
 
 
+def test_repeats_and_file_layout_change_no_customer_estimate(spark, large_dir, tmp_path):
+    records = Tables(spark, large_dir).records()
+    doubled = records.union(records).repartition(5)
+    doubled.write.parquet(str(tmp_path / "customer_records.parquet"))
+    once, twice = (intake.customers_estimate(spark, str(path)) for path in (large_dir, tmp_path))
+    assert rows_of(once.drop("records")) == rows_of(twice.drop("records"))
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 def test_estimated_medians_are_real_values_near_the_middle(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,6 +1,7 @@
 """Batch tables, the store, the history, exports and the database."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -189,6 +190,17 @@ def test_a_second_load_inserts_only_new_customers(spark, served):
     assert served.read(since=datetime(2030, 1, 1)).isEmpty()
 
 
+def test_a_load_that_meets_its_own_rows_finishes_with_the_rest(spark, served, monkeypatch):
+    served.insert(predictions(spark, {}))
+    # The first look at the table misses the row, as a retried task misses its own commit.
+    looks = iter([predictions(spark), served.read()])
+    with monkeypatch.context() as patch:
+        patch.setattr(served, "connection", replace(served.connection, max_connections=1))
+        patch.setattr(served, "read", lambda columns: next(looks))
+        served.insert(predictions(spark, {}, {}))
+    assert values_of(served.read(), "customer_id") == ["0", "1"]
+
+
 def test_the_table_is_keyed_and_has_no_nullable_column():
     definition = database.table_definition(database.Connection("jdbc:mysql://host/retention"))
     assert definition.count("NOT NULL") == 14
