@@ -16,6 +16,7 @@ from holdfast.model.training import train_classifier
 from holdfast.operators.filters import Segment, timeframe_cutoff
 from holdfast.operators.listing import PageRequest, page
 from holdfast.operators.overview import overview
+from holdfast.operators.risk import with_risk
 from holdfast.operators.sampling import BOUNDED_TRAINING, DEFAULT_SHEDDING, UNCAPPED
 from holdfast.plans import catalog
 from holdfast.runtime.folders import Folder
@@ -141,9 +142,9 @@ def show_overview(spark: SparkSession, args: Arguments) -> None:
 
 
 def show_page(spark: SparkSession, args: Arguments) -> None:
-    """Print one page of the listing."""
+    """Print one page of the listing, with each customer's risk."""
     request = PageRequest(args.start, args.length, args.order_column, args.order_dir, args.search)
-    _print_rows(page(read_predictions(spark, args.store), request, _segment(args)))
+    _print_rows(with_risk(page(read_predictions(spark, args.store), request, _segment(args))))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -203,6 +204,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else in a new one."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer retention analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():

@@ -39,10 +39,12 @@ def folded_text(raw: Column) -> Column:
 
 
 def known_age_band(raw: Column) -> Column:
+    """The band, if it is spelt exactly as in the menu."""
     return F.when(raw.isin(*AGE_BANDS), raw)
 
 
 def in_age_band(age: Column, band: str) -> Column:
+    """A range test on ``age``, which a scan can use."""
     youngest, oldest = AGE_BANDS[band]
     return age >= youngest if oldest is None else age.between(youngest, oldest)
 

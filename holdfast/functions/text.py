@@ -21,6 +21,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def empty_as_null(text: Column) -> Column:
+    """Null for empty text. Text of only spaces stays."""
     return F.when(text != "", text)
 
 

@@ -34,10 +34,12 @@ def month_start(time: Column) -> Column:
 
 
 def day_start(time: Column) -> Column:
+    """Midnight of the same day. ``date_trunc`` would go through the session's zone."""
     return time.cast("date").cast("timestamp_ntz")
 
 
 def hour_start(time: Column) -> Column:
+    """The first instant of the same hour."""
     return day_start(time) + F.make_dt_interval(F.lit(0), F.hour(time))
 
 

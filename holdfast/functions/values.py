@@ -12,6 +12,7 @@ def is_missing(number: Column) -> Column:
 
 
 def nan_as_null(number: Column) -> Column:
+    """Null for NaN, which aggregates would otherwise take for a value."""
     return F.when(~F.isnan(number), number)
 
 

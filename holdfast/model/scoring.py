@@ -32,13 +32,14 @@ class ChurnModel:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Fill the numbers in place and add ``churn_probability``, for a batch or a stream."""
+        records = drop_derived(records).drop("churn_probability")
         if self._inlined is not None:
             filled = impute_median(records, self.features.medians)
             rows, probability = index_categories(filled, self.features.categories), self._inlined
         else:
             rows = self.forest.transform(prepare_features(records, self.features))
             probability = vector_to_array("probability")[1]
-        return rows.select(*drop_derived(records).columns, probability.alias("churn_probability"))
+        return rows.select(*records.columns, probability.alias("churn_probability"))
 
     def save(self, folder: Folder) -> None:
         self.features.save(folder / "features.json")

@@ -104,24 +104,33 @@ def cap_curve(records: DataFrame, caps: Sequence[int]) -> DataFrame:
     records = records.select("row_id", "churn", *FEATURE_FIELDS)
     sizes = split_sizes(records)
 
-    def trial(cap: int) -> tuple[int, int, int, int, float | None]:
+    def trial(cap: int) -> tuple[int, float | None]:
         if sizes.train_rows == 0:
-            return cap, sizes.labeled, 0, sizes.test_rows, None
+            return 0, None
         rows = training_side(records)
-        if cap != NO_CAP and cap < sizes.train_rows:
+        if cap != NO_CAP:
             rows = materialize(sample_to_cap(rows, cap).hint("rebalance"))
         features, train_rows = run_together(spark, lambda: fit_features(rows), rows.count)
         with training_vectors(rows, features, train_rows) as vectors:
             model = ChurnModel(features, grow_forest(vectors))
-        return cap, sizes.labeled, train_rows, sizes.test_rows, holdout_auc(model, records)
-
+        return train_rows, holdout_auc(model, records)
+
+    # A cap that all rows fit within is no cap, and shares that trial.
+    tried = [NO_CAP if cap >= sizes.train_rows else cap for cap in caps]
+    distinct = sorted(set(tried))
+    results = dict(zip(distinct, map_together(spark, trial, distinct), strict=True))
+    curve = [
+        (cap, sizes.labeled, train_rows, sizes.test_rows, auc)
+        for cap, (train_rows, auc) in zip(caps, map(results.get, tried), strict=True)
+    ]
     schema = "cap int, labeled bigint, train_rows bigint, test_rows bigint, auc double"
-    return constant_rows(spark, map_together(spark, trial, caps), schema)
+    return constant_rows(spark, curve, schema)
 
 
 def backtest(records: DataFrame, served: DataFrame, load: Callable[[int], ChurnModel]) -> DataFrame:
     """Per batch, the AUC of the version that ``served`` it and that of version 0."""
     known = records.where(has_outcome()).select("batch_no", "churn", *FEATURE_FIELDS)
+    # Each version serves one stretch of batches, so this is one row per version.
     spans = served.groupBy("model_version").agg(F.min("batch_no"), F.max("batch_no")).collect()
     tested = {version: known.where(F.col("batch_no").between(*ends)) for version, *ends in spans}
     tested[0] = known

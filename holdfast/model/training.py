@@ -34,6 +34,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """A small forest by default, so that a refit does not hold up the stream for long."""
+
     trees: int = 8
     max_depth: int = 4
     max_bins: int = 32
@@ -57,6 +59,8 @@ class SplitSizes(NamedTuple):
 
 
 class Training(NamedTuple):
+    """A freshly fitted model, and how many rows it came from."""
+
     model: ChurnModel
     sizes: SplitSizes
 
@@ -84,7 +88,7 @@ def holdout_auc(model: ChurnModel, history: DataFrame) -> float | None:
     auc, has_both_classes = run_together(
         history.sparkSession,
         lambda: exact.evaluate(model.predict(held_out)),
-        lambda: held_out.agg(F.min("churn") < F.max("churn")).first()[0],
+        lambda: not any(held_out.where(F.col("churn") == label).isEmpty() for label in (0, 1)),
     )
     return auc if has_both_classes else None
 
@@ -98,10 +102,12 @@ def fit_and_split(history: DataFrame) -> tuple[FeatureSpace, SplitSizes]:
 
 
 def training_side(history: DataFrame) -> DataFrame:
+    """The rows that a forest may learn from."""
     return history.where(has_outcome() & ~in_test_set())
 
 
 def split_sizes(history: DataFrame) -> SplitSizes:
+    """Count both sides of the split in one scan."""
     known, held_out = has_outcome(), in_test_set()
     counts = history.agg(F.count("*"), F.count_if(known & ~held_out), F.count_if(known & held_out))
     return SplitSizes(*counts.first())

@@ -61,6 +61,7 @@ def first_write_wins(
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The rows that the store takes."""
     return judged.where(F.col("outcome") == ACCEPTED).drop("outcome")
 
 

@@ -66,6 +66,7 @@ def tenure_bucket() -> Column:
 
 
 def tenure_tallies(predictions: DataFrame, *by: str) -> DataFrame:
+    """A tally per group and ``bucket_no``."""
     return tally(predictions, *by, tenure_bucket())
 
 
@@ -112,6 +113,7 @@ def newest_first() -> list[Column]:
 
 
 def latest_predictions(predictions: DataFrame, k: int = FEED_ROWS) -> DataFrame:
+    """The ``k`` newest predictions. Each task keeps only ``k``, so nothing is sorted whole."""
     return predictions.orderBy(*newest_first()).limit(k)
 
 
@@ -122,6 +124,7 @@ def recent_points(predictions: DataFrame, k: int = SCATTER_POINTS) -> DataFrame:
 
 
 def series_name() -> Column:
+    """The scatter ``series`` of a prediction: ``churned`` for class 1, and else ``retained``."""
     return F.when(F.col("churn_prediction") == 1, "churned").otherwise("retained").alias("series")
 
 

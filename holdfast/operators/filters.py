@@ -67,6 +67,7 @@ def filter_class(predictions: DataFrame, churn_prediction: int | str | None) ->
 
 
 def filter_segment(predictions: DataFrame, segment: Segment) -> DataFrame:
+    """Predictions that pass all three menus."""
     return (
         predictions.transform(filter_subscription, segment.subscription_type)
         .transform(filter_age_band, segment.age_range)

@@ -36,6 +36,7 @@ def named_struct(**fields: Any) -> Column:
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
     return [column.alias(name) for name, column in columns.items()]
 
 

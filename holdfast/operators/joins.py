@@ -34,6 +34,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
+    """Broadcast ``rows`` if `fits_broadcast` found them, or what bounds them, ``small``."""
     return F.broadcast(rows) if small else rows
 
 

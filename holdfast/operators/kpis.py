@@ -43,6 +43,7 @@ def tally_sums() -> list[Column]:
 
 
 def mean_or_zero(total: Column, count: Column) -> Column:
+    """The dashboard shows 0, and not a gap, where there is nothing to average."""
     return F.coalesce(F.try_divide(total, count), F.lit(0.0))
 
 

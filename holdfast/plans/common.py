@@ -23,4 +23,5 @@ def stream_job(spark: SparkSession, output: str | None) -> StreamJob:
 def recent_predictions(
     spark: SparkSession, data_dir: str, clock: datetime, days: int | str = DEFAULT_TIMEFRAME
 ) -> DataFrame:
+    """The stored predictions of a timeframe."""
     return Tables(spark, data_dir).predictions(since=timeframe_cutoff(clock, days))

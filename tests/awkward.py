@@ -187,7 +187,7 @@ def _events(random: Random) -> list[dict]:
     newest = {"customer_id": "1", "prediction_time": "2026-12-01 00:00:00"}
     often = {"event_no": -1, "event_type": "new_prediction", "prediction": newest}
     bare = {"event_no": -2, "event_type": "new_prediction", "prediction": None}
-    return [*events, *events[::5], *[often] * 100, bare]
+    return [*events, *random.sample(events, 60), *[often] * 100, bare]
 
 
 def _menus(random: Random) -> dict:

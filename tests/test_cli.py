@@ -6,6 +6,7 @@ import pytest
 
 from holdfast import cli
 from holdfast.sources.database import DATABASE_URL, PredictionDatabase, embedded_database
+from holdfast.sources.store import read_predictions
 from holdfast.sources.topics import KafkaTopic
 from tests.support import settings
 
@@ -27,12 +28,14 @@ def test_customers_travel_from_the_landing_folder_to_every_report(spark, holdfas
     holdfast("generate", landing=landing, count=30, start_id=51)
     holdfast("relay", landing=landing, topic=topic, checkpoint=folder / "relay")
     holdfast("score", topic=topic, store=store, checkpoint=folder / "scoring", **state)
+    assert len(read_predictions(spark, store).inputFiles()) == 1
     holdfast("compact", store=store)
 
     figures = [json.loads(line) for line in holdfast("overview", store=store, timeframe=1)]
     assert {"section": "summary", "label": "total_customers", "figure": 80} in figures
     shown = holdfast("page", store=store, search=7, order_dir="desc", length=2)
     assert [json.loads(line)["customer_id"] for line in shown] == ["79", "78"]
+    assert all(json.loads(line)["risk_tier"].endswith("Risk") for line in shown)
     (export,) = holdfast("export", store=store, output=folder, clock="2026-03-01")
     assert spark.read.csv(export, header=True).count() == 80
 
