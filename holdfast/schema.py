@@ -67,7 +67,13 @@ TEXT_LIMITS = {"customer_id": 50, "gender": 10, "subscription_type": 50, "contra
 # The listing's columns. A request names its sort column by position in this list.
 LISTING_COLUMNS = (
     "customer_id",
-    *NUMERIC_FEATURES,
+    "tenure",
+    "total_spend",
+    "age",
+    "usage_frequency",
+    "support_calls",
+    "payment_delay",
+    "last_interaction",
     "churn_prediction",
     "subscription_type",
     "prediction_time",
