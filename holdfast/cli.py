@@ -96,7 +96,10 @@ def relay(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train a model on the history and make it the serving version."""
     history, models = read_history(spark, args.history), ModelRegistry(spark, args.models)
-    version = models.register(train_classifier(history), history)
+    training = train_classifier(history)
+    if training.model.forest is None:
+        raise ValueError("The history holds no outcome to learn from; the serving model stays")
+    version = models.register(training, history)
     models.promote(version)
     print(version)
 

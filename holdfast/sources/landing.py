@@ -14,6 +14,10 @@ RECORDS_PER_FILE = 1_000
 # An upload may keep an old modification time, and Spark would by default ignore it after a week.
 _ANY_FILE_AGE = "36500d"
 
+# The folder is listed in one go, where a pattern in the path would have each poll look up every
+# file. The recursion keeps subfolders from being taken for partitions; the relay skips their files.
+_LIST_THE_FOLDER = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+
 # A large backlog is worked off in steps, each of which is safe once it is done.
 _FILES_PER_TRIGGER = 100_000
 
@@ -48,7 +52,8 @@ def watch_landing_csv(spark: SparkSession, folder: Location, multiline: bool = T
         spark.readStream.schema(struct_of(RECORD_TEXT_SCHEMA, odd_text=StringType()))
         .options(**CSV_DIALECT, header=True, multiLine=multiline, maxFileAge=_ANY_FILE_AGE)
         .options(columnNameOfCorruptRecord="odd_text", maxFilesPerTrigger=_FILES_PER_TRIGGER)
-        .csv((root / "*.csv").path)
+        .options(**_LIST_THE_FOLDER)
+        .csv(root.path)
     )
     modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     return rows.select(

@@ -8,6 +8,7 @@ from holdfast import cli
 from holdfast.sources.database import DATABASE_URL, PredictionDatabase, embedded_database
 from holdfast.sources.store import read_predictions
 from holdfast.sources.topics import KafkaTopic
+from tests.builders import records
 from tests.support import settings
 
 
@@ -60,6 +61,13 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, holdfast, sample_dir,
         holdfast("run", plan="recent_predictions", data=sample_dir)
 
 
+def test_training_without_labels_promotes_nothing(spark, holdfast, folder):
+    records(spark, {"churn": None}).write.parquet((folder / "history").path)
+    with pytest.raises(SystemExit, match="no outcome"):
+        holdfast("train", history=folder / "history", models=folder / "models")
+    assert not (folder / "models").exists()
+
+
 def test_a_kafka_address(spark):
     topic = cli.open_topic(spark, "kafka://a:9092,b:9092/records?partitions=6")
     assert topic == KafkaTopic(spark, "a:9092,b:9092", "records", partitions=6)

@@ -55,7 +55,7 @@ def published_ids(topic) -> list[str]:
 def test_the_relay_takes_each_new_csv_file_once_oldest_first(landing, topic, job):
     land(landing / "b.csv", line("b1"), line("b2"))
     land(landing / "a.csv", line("a1"), modified=2_000_000)
-    for name in ["c.txt", "d.CSV", "old_customer_data.csv", "sub/e.csv", "folder.csv/f.csv"]:
+    for name in ["c.txt", "d.CSV", "old_customer_data.csv", "day=1/e.csv", "folder.csv/f.csv"]:
         land(landing / name, line("never"))
     relay_folder(landing, topic, job).finish()
     assert published_ids(topic) == ["b1", "b2", "a1"]
