@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.rules import DEFAULT_RULES, BusinessRules
 from holdfast.functions.times import moment, read_clock
-from holdfast.model.features import FeatureSpace, drop_derived, index_categories, prepare_features
-from holdfast.model.trees import MAX_INLINED_NODES, forest_probability
+from holdfast.model.features import FeatureSpace, drop_derived, prepare_features
+from holdfast.model.trees import MAX_INLINED_NODES, forest_probability, node_table
 from holdfast.operators.medians import impute_median
 from holdfast.operators.rules import override_with_rules
 from holdfast.runtime.folders import Folder
@@ -23,22 +22,23 @@ from holdfast.schema import STORED_COLUMNS
 CHURN_ABOVE = 0.5
 
 
-@dataclass(frozen=True)
+@dataclass
 class ChurnModel:
     """Preprocessing and forest together. Without a forest, it expects everyone to stay."""
 
     features: FeatureSpace
     forest: RandomForestClassificationModel | None = None
+    _inlined: Column | None = field(default=None, init=False, repr=False, compare=False)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Fill the numbers in place and add ``churn_probability``, for a batch or a stream."""
         records = drop_derived(records).drop("churn_probability")
-        if self._inlined is not None:
-            filled = impute_median(records, self.features.medians)
-            rows, probability = index_categories(filled, self.features.categories), self._inlined
-        else:
+        if self.forest is not None and self.forest.totalNumNodes > MAX_INLINED_NODES:
             rows = self.forest.transform(prepare_features(records, self.features))
             probability = vector_to_array("probability")[1]
+        else:
+            rows = impute_median(records, self.features.medians)
+            probability = self._probability(records.sparkSession)
         return rows.select(*records.columns, probability.alias("churn_probability"))
 
     def save(self, folder: Folder) -> None:
@@ -52,14 +52,12 @@ class ChurnModel:
         forest = RandomForestClassificationModel.load(saved.path) if saved.exists() else None
         return cls(FeatureSpace.load(folder / "features.json"), forest)
 
-    @cached_property
-    def _inlined(self) -> Column | None:
-        """The probability as an expression, unless the forest is too large for that."""
+    def _probability(self, spark: SparkSession) -> Column:
         if self.forest is None:
             return F.lit(0.0)
-        if self.forest.totalNumNodes > MAX_INLINED_NODES:
-            return None
-        return forest_probability(self.forest, self.features)
+        if self._inlined is None:
+            self._inlined = forest_probability(node_table(spark, self.forest), self.features)
+        return self._inlined
 
 
 def score(records: DataFrame, model: ChurnModel, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:

@@ -1,43 +1,81 @@
-"""A small fitted forest as one column expression.
+"""The nodes of fitted trees, and a small forest as one column expression.
 
 MLlib scores a row by building a vector and passing it through user-defined functions. Written as
 nested conditions on the columns themselves, the same trees run inside Spark's generated code,
 many times faster, and only the fields that they test are read.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.model.features import FeatureSpace
-from holdfast.schema import CATEGORIES, NUMERIC_FEATURES
+from holdfast.model.features import FeatureSpace, Slot
+from holdfast.runtime.folders import Folder
+from holdfast.runtime.scratch import shared_folder
 
 # The default forest has at most 248 nodes. Not far beyond, the generated method grows too large
 # for the JVM to compile, and MLlib is the faster way.
 MAX_INLINED_NODES = 250
 
+_NODE_TABLE = """treeID int, nodeData struct<
+    id int, prediction double, impurityStats array<double>, leftChild int, rightChild int,
+    split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
 
-def forest_probability(forest: RandomForestClassificationModel, space: FeatureSpace) -> Column:
-    """The forest's probability of class 1, from filled numbers and ``<field>_index`` columns."""
-    slots = [
-        *NUMERIC_FEATURES,
-        *[
-            f"int({field}_index = {index})"
-            for field in CATEGORIES
-            for index in range(len(space.categories[field]))
-        ],
-    ]
-    votes = [_vote(tree.rootNode(), slots) for tree in forest._java_obj.trees()]
-    return F.expr(" + ".join(votes)) / len(votes)
-
-
-def _vote(node: JavaObject, slots: Sequence[str]) -> str:
-    """SQL for the share of class 1 in the leaf that a row reaches from ``node``."""
-    if node.numDescendants() == 0:
-        return f"double('{node.impurityStats().prob(1.0)!r}')"
-    split = node.split()
-    goes_left = f"{slots[split.featureIndex()]} <= double('{split.threshold()!r}')"
-    return f"if({goes_left}, {_vote(node.leftChild(), slots)}, {_vote(node.rightChild(), slots)})"
+
+class Node(NamedTuple):
+    """A row goes ``left`` if its ``feature`` is at most the ``threshold``.
+
+    In a classifier's tree, the ``statistics`` are the weight of each class.
+    """
+
+    prediction: float
+    statistics: list[float]
+    left: int
+    right: int
+    feature: int
+    threshold: float | None
+
+    @property
+    def is_leaf(self) -> bool:
+        return self.left < 0
+
+
+# The nodes by their number. The root is 0.
+Tree = dict[int, Node]
+
+
+def saved_node_table(saved_model: Folder) -> list[Tree]:
+    """The trees of a saved ensemble over continuous features."""
+    table = saved_model.spark.read.schema(_NODE_TABLE).parquet((saved_model / "data").path)
+    trees: dict[int, Tree] = defaultdict(dict)
+    for tree_no, (node_no, *fields, (feature, thresholds)) in table.collect():
+        trees[tree_no][node_no] = Node(*fields, feature, thresholds[0] if thresholds else None)
+    return [trees[tree_no] for tree_no in sorted(trees)]
+
+
+def node_table(spark: SparkSession, model: MLWritable) -> list[Tree]:
+    """The trees of a fitted ensemble. MLlib shows them only in the table that it saves."""
+    with shared_folder(spark).temporary_child("holdfast") as folder:
+        model.write().save(folder.path)
+        return saved_node_table(folder)
+
+
+def forest_probability(trees: Sequence[Tree], space: FeatureSpace) -> Column:
+    """The forest's probability of class 1, from the filled numbers and the categories' texts."""
+    slots = space.slots
+    return F.expr(" + ".join(_vote(tree, 0, slots) for tree in trees)) / len(trees)
+
+
+def _vote(tree: Tree, node_no: int, slots: Sequence[Slot]) -> str:
+    """SQL for the share of class 1 in the leaf that a row reaches from a node."""
+    node = tree[node_no]
+    if node.is_leaf:
+        return f"double('{node.statistics[1] / (sum(node.statistics) or 1)!r}')"
+    field, category, *_ = slots[node.feature]
+    value = field if category is None else f"int({field} <=> string(X'{category.encode().hex()}'))"
+    left, right = _vote(tree, node.left, slots), _vote(tree, node.right, slots)
+    return f"if({value} <= double('{node.threshold!r}'), {left}, {right})"
