@@ -185,10 +185,11 @@ class _Page:
     def article(self) -> str:
         body = self.paragraph() + self.several(self.draws.choice([1, 4, 8, 20]), self.passage)
         if self.chance(0.12):
-            body = self.main_text(self.draws.choice(["", "p"]), self.prose(2 * self.paragraph_words))
+            body = self.main_text(self.draws.choice(["", "p"]), self.prose(self.paragraph_words))
         if self.chance(0.25):
             body = self.region("article", body)
-        title = self.some(0.85, lambda: self.main_text(self.draws.choice(["h1"] * 4 + ["h2"]), self.words(10)))
+        heading = self.draws.choice(["h1"] * 4 + ["h2"])
+        title = self.some(0.85, lambda: self.main_text(heading, self.words(10)))
         if self.chance(0.08):
             return title + body
         if title and self.chance(0.2):

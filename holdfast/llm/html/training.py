@@ -19,9 +19,9 @@ from holdfast.llm.tasks import per_value
 from holdfast.model.trees import node_table
 from holdfast.runtime.scratch import cached, materialize
 
-DECLARED_PAGES = 300
-MADE_UP_PAGES = 3_000
-TRAINING_NODES = 100_000
+DECLARED_PAGES = 200
+MADE_UP_PAGES = 2_000
+TRAINING_NODES = 60_000
 SEED = 42
 
 _NODES_PER_PAGE = 30
@@ -43,7 +43,7 @@ def made_up_examples(spark: SparkSession, count: int = MADE_UP_PAGES, first: int
 
 
 def train_extractor(
-    examples: DataFrame, max_nodes: int = TRAINING_NODES, n_trees: int = 24, depth: int = 6
+    examples: DataFrame, max_nodes: int = TRAINING_NODES, n_trees: int = 16, depth: int = 6
 ) -> BoostedTrees:
     """Fit trees that say whether a node holds main text, on at most ``max_nodes`` nodes.
 

@@ -159,8 +159,8 @@ def _fit(sample: DataFrame, model: LanguageModel, sizes: dict[str, int]) -> np.n
     n_shares = math.ceil(sum(sizes.values()) / _DOCUMENTS_PER_TASK)
     share_no = F.pmod(F.hash("doc_id", "text"), F.lit(n_shares)).alias("share_no")
     shares = sample.select(share_no, "text", "lang").groupBy("share_no")
-    fitted = sorted(row.weights for row in shares.applyInArrow(fit_share, "weights binary").collect())
-    total = sum(np.frombuffer(weights, np.float32) for weights in fitted)
+    fitted = sorted(shares.applyInArrow(fit_share, "weights binary").collect())
+    total = sum(np.frombuffer(share.weights, np.float32) for share in fitted)
     return total.reshape(model.weights.shape) / len(fitted)
 
 

@@ -40,7 +40,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     has none. Repeated rows get the same spans, and an empty table gives no rows. The time that a
     text takes is in proportion to its length.
     """
-    return docs.withColumn("spans", per_value(F.make_valid_utf8(whole_text()), _spans, _SPANS))
+    return docs.withColumn("spans", per_value(F.make_valid_utf8(whole_text()), spans_in, _SPANS))
 
 
 def redact_pii(docs: DataFrame, mark: str = "[PII]") -> DataFrame:
@@ -48,7 +48,8 @@ def redact_pii(docs: DataFrame, mark: str = "[PII]") -> DataFrame:
     return find_pii(docs).withColumn("text", redacted(F.col("text"), F.col("spans"), mark))
 
 
-def _spans(text: str) -> list[tuple[str, int, int, bool]]:
+def spans_in(text: str) -> list[tuple[str, int, int, bool]]:
+    """The spans of one text, as `find_pii` gives them."""
     is_base = dict.fromkeys(_detect(text), True)
     plain = deobfuscate(text)
     if plain.text != text.lower():

@@ -109,7 +109,8 @@ def find_secrets(
 def redact_secrets(docs: DataFrame, findings: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """All rows, with the spans that `find_secrets` judged `LIVE` replaced in ``text``."""
     live = F.filter("spans", lambda span: span["verdict"] == LIVE).alias("spans")
-    rows = with_findings(docs, findings.select("doc_key", live).where(F.size("spans") > 0))
+    leaks = findings.select("doc_key", live).where(F.size("spans") > 0)
+    rows = with_findings(docs, leaks.distinct())
     return unpacked(rows, {"text": redacted(F.col("doc.text"), F.col("spans"), mark)})
 
 

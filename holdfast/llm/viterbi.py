@@ -7,11 +7,12 @@ from itertools import pairwise
 
 from holdfast.llm.piece_model import PieceModel
 
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED = 2**17
 
-# The best segmentation of a prefix: its score, its last piece and where that starts. The piece is
-# empty at the root, and for a character that the vocabulary lacks.
-Forward = tuple[float, str, int]
+# A node of the trie: the score and the last piece of the best segmentation of its prefix, and the
+# longest tail of the prefix that can begin a piece. The piece is empty at the root, and for a
+# character that the vocabulary lacks.
+Forward = tuple[float, str, str]
 
 
 class SharedPrefixViterbi:
@@ -24,13 +25,14 @@ class SharedPrefixViterbi:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._endings = {piece[at:] for piece in model.ids for at in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - 10
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
+        self._pieces_ending = lru_cache(_REMEMBERED)(self._final_pieces)
 
     def encode(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word."""
-        path: list[Forward] = [(0.0, "", 0)]
+        path: list[Forward] = [(0.0, "", "")]
         previous = ""
         for word in sorted_words:
             shared = 0
@@ -39,33 +41,36 @@ class SharedPrefixViterbi:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(self._forward(word, end, path))
+            for character in word[shared:]:
+                path.append(self._forward(path, character))
             yield self._trace_back(word, path)
             previous = word
 
-    def _forward(self, word: str, end: int, path: list[Forward]) -> Forward:
-        scores, merges = self._model.scores, self._model.merges
-        best = None
-        if word[end - 1] not in scores:
-            best = (path[end - 1][0] + self._unknown_score, "", end - 1)
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece in scores:
-                before, last, _ = path[start]
-                if merges:
-                    if self._may_follow(last, piece):
-                        return before + scores[piece], piece, start
-                elif best is None or before + scores[piece] >= best[0]:
-                    best = (before + scores[piece], piece, start)
-            elif piece not in self._endings:
-                break
+    def _forward(self, path: list[Forward], character: str) -> Forward:
+        """The child of the path's last node, from the forward scores of its ancestors."""
+        scores = self._model.scores
+        tail, pieces = self._pieces_ending(path[-1][2] + character)
+        best = None if character in scores else (path[-1][0] + self._unknown_score, "", tail)
+        for piece in pieces:
+            before, last, _ = path[-len(piece)]
+            if self._model.merges:
+                if self._may_follow(last, piece):
+                    return before + scores[piece], piece, tail
+            elif best is None or before + scores[piece] > best[0]:
+                best = (before + scores[piece], piece, tail)
         return best
 
+    def _final_pieces(self, tail: str) -> tuple[str, list[str]]:
+        """What of ``tail`` can begin a piece, and the pieces that it ends in, longest first."""
+        while tail not in self._beginnings:
+            tail = tail[1:]
+        return tail, [tail[at:] for at in range(len(tail)) if tail[at:] in self._model.ids]
+
     def _trace_back(self, word: str, path: list[Forward]) -> list[int]:
         model, ids, end = self._model, [], len(word)
         while end:
-            _, piece, end = path[end]
+            piece = path[end][1]
+            end -= len(piece) or 1
             if piece:
                 ids.append(model.ids[piece])
             elif model.byte_ids:
