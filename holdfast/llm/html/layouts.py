@@ -41,6 +41,8 @@ class _Page:
         ]
 
     def html(self) -> str:
+        if self.chance(0.1):
+            return self.note()
         middle = self.article() if self.style == "bare" or self.chance(0.95) else ""
         if self.chance(0.06):
             return middle
@@ -163,6 +165,9 @@ class _Page:
     def paragraph(self) -> str:
         return self.main_text(self.paragraph_tag, self.prose(self.paragraph_words))
 
+    def note(self) -> str:
+        return self.main_text(self.draws.choice(["", "p", "div"]), self.prose(self.paragraph_words))
+
     def passage(self) -> str:
         def row() -> str:
             return f"<tr>{self.several(4, lambda: self.main_text('td', self.words(3)))}</tr>"
@@ -183,9 +188,10 @@ class _Page:
         return self.paragraph() if self.chance(0.7) else self.draws.choice(others)()
 
     def article(self) -> str:
-        body = self.paragraph() + self.several(self.draws.choice([1, 4, 8, 20]), self.passage)
         if self.chance(0.12):
-            body = self.main_text(self.draws.choice(["", "p"]), self.prose(self.paragraph_words))
+            body = self.note()
+        else:
+            body = self.paragraph() + self.several(self.draws.choice([1, 4, 8, 20]), self.passage)
         if self.chance(0.25):
             body = self.region("article", body)
         heading = self.draws.choice(["h1"] * 4 + ["h2"])
