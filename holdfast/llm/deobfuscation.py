@@ -105,9 +105,11 @@ _HOMOGLYPHS = _homoglyphs()
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff][^\x00-\x7f]*")
 _SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
 _DIGIT_WORD = rf"({'|'.join(DIGIT_WORDS)})\b"
+_DOMAIN = r"[a-z0-9-]{1,63}\.[a-z0-9][\w.%+-]{0,255}+"
+_DIGIT_TWINS = str.maketrans("ol", "01")
 
-# In order: invisible characters, signs in brackets, spelled digits, and the bare "dot", "at" and
-# "plus". The last two are read as signs only before a domain or a digit.
+# In order: invisible characters, signs in brackets, spelled digits, letters for digits, and the
+# bare "dot", "at" and "plus". In "me at jo.doe at example.com" only the second "at" is a sign.
 TRANSDUCERS = [
     Transducer(re.compile(pattern), replacement)
     for pattern, replacement in [
@@ -117,8 +119,9 @@ TRANSDUCERS = [
             rf"\b{_DIGIT_WORD}(?:[ -](?={_DIGIT_WORD}))?",
             lambda match: str(DIGIT_WORDS.index(match[1])),
         ),
+        (r"[0-9][ .-]?[ol]++(?![a-z])", lambda match: match[0].translate(_DIGIT_TWINS)),
         (r"([ _-])(?:dot|\.(?= ))\1(?=[a-z0-9])", lambda match: "."),
-        (r"([ _-])(?:at|@)\1(?=[a-z0-9-]{1,63}\.[a-z0-9])", lambda match: "@"),
+        (rf"([ _-])(?:at|@)\1(?={_DOMAIN}(?!@| (?:at|@) {_DOMAIN}))", lambda match: "@"),
         (r"plus(?<!\wplus) ?(?=[0-9])", lambda match: "+"),
     ]
 ]

@@ -64,11 +64,12 @@ def test_open_spans_are_those_of_the_plain_definitions(text):
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "Four one one one 1111-1111 111 one"),
+        ("phone", "+1 2O2 555 O1l3"),
         ("phone", "plus one (two zero two) five five five 0143"),
     ],
 )
 def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, disguised):
-    before = "😀 İ, one (dot) two\u200b; so: "
+    before = "😀 İ, one (dot) two\u200b; reach me at "
     end = len(before) + len(disguised)
     assert spans_in(f"{before}{disguised}, then") == [(kind, len(before), end, False)]
 
