@@ -90,6 +90,9 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 
+# A character reference with more digits than Python is willing to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 
 class Nodes:
     """The blocks of some pages and the runs of text in them, in page order, as parallel arrays.
@@ -153,7 +156,7 @@ class Nodes:
         parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, "/", "", ""]
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
-                run.append(unescape(text))
+                run.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
                 linked += len(run[-1]) if link_depth else 0
             if tag is None:
                 continue

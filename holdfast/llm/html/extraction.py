@@ -29,7 +29,7 @@ class BoostedTrees:
     depth: int
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        """For each row, the evidence that its node holds main text; negative if it speaks against."""
+        """For each node, the evidence that it holds main text, or below 0 that it has none."""
         rows, total = np.arange(len(features)), np.zeros(len(features))
         for feature, threshold, left, right, value in zip(
             self.feature, self.threshold, self.left, self.right, self.value, strict=True

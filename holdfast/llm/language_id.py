@@ -139,6 +139,7 @@ def _fit(sample: DataFrame, model: LanguageModel, sizes: dict[str, int]) -> np.n
     """Train all bits at once by AdaGrad. Excerpts beside the whole texts prepare for short ones."""
     targets = dict(zip(model.languages, model.codewords.astype(np.float32), strict=True))
     emphasis = {lang: math.sqrt(max(sizes.values()) / size) for lang, size in sizes.items()}
+    bits = [f"bit_{no}" for no in range(model.codewords.shape[1])]
 
     def fit_share(share: pa.Table) -> pa.Table:
         rows = share.sort_by([("text", "ascending"), ("lang", "ascending")]).to_pylist()
@@ -154,14 +155,14 @@ def _fit(sample: DataFrame, model: LanguageModel, sizes: dict[str, int]) -> np.n
                 gradient = np.outer(values, errors * emphasis[lang])
                 squares[ngrams] = seen = squares.take(ngrams, axis=0) + gradient**2
                 weights[ngrams] = current - _LEARNING_RATE * gradient / np.sqrt(seen)
-        return pa.table({"weights": [weights.tobytes()]})
+        return pa.table([np.arange(len(weights)), *weights.T], ["ngram", *bits])
 
     n_shares = math.ceil(sum(sizes.values()) / _DOCUMENTS_PER_TASK)
     share_no = F.pmod(F.hash("doc_id", "text"), F.lit(n_shares)).alias("share_no")
     shares = sample.select(share_no, "text", "lang").groupBy("share_no")
-    fitted = sorted(shares.applyInArrow(fit_share, "weights binary").collect())
-    total = sum(np.frombuffer(share.weights, np.float32) for share in fitted)
-    return total.reshape(model.weights.shape) / len(fitted)
+    fitted = shares.applyInArrow(fit_share, f"ngram long, {' float, '.join(bits)} float")
+    means = fitted.groupBy("ngram").avg(*bits).toArrow().sort_by("ngram")
+    return np.column_stack(means.columns[1:]).astype(np.float32)
 
 
 def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:

@@ -51,7 +51,8 @@ def test_colliding_hashes_mark_no_clean_document(spark, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *values: real_hash(*values).bitwiseAND(1))
     docs = corpus(spark, [(1, prose(2, 50)), (2, "two words")])
-    assert rows_of(find_contamination(docs, benchmark(spark)), "doc_id", "n_hit") == [(1, 0), (2, 2)]
+    found = find_contamination(docs, benchmark(spark))
+    assert rows_of(found, "doc_id", "n_hit") == [(1, 0), (2, 2)]
 
 
 def test_empty_tables(spark):

@@ -67,6 +67,7 @@ def texts_of(spark, trees, pages: list) -> list[str]:
         ("&amp;lt; &#233;&eacute;&#x1F600; &nope; 1 < 2", ["&lt; éé😀 &nope; 1 < 2"]),
         ('<SCRIPT>x="</p>"</script ><!-- <p>c --><style>p{}</style><title>t</title>a', ["a"]),
         ('<p title="a>b" class=it\'s>c</span></div>d', ["c", "d"]),
+        pytest.param(f"&#{'9' * 5_000};", ["\ufffd"], id="endless reference"),
         ("<p>cut off</", ["cut off"]),
         ('<p>cut off<a href="x', ["cut off"]),
     ],

@@ -75,7 +75,8 @@ def test_the_sample_documents_against_the_definitions(spark, sample_dir):
         spans = by_definition(doc["text"])
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in DEFINITIONS]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listed))
     assert [row[:6] for row in rows_of(leaked_secrets(spark, sample_dir))] == sorted(expected)
 
 

@@ -66,7 +66,8 @@ def test_links_connect_what_all_pairs_would(spark, distance, crowded_above):
         values.append(draws.choice(values) ^ sum(1 << bit for bit in errors))
     fingerprints = {signed(value): value for value in values}
     distinct = column(spark, list(fingerprints), "bigint", "fingerprint")
-    found = dict(rows_of(connected_components(link_fingerprints(distinct, distance, crowded_above))))
+    links = link_fingerprints(distinct, distance, crowded_above)
+    found = dict(rows_of(connected_components(links)))
     roots = {fingerprint: found.get(fingerprint, fingerprint) for fingerprint in fingerprints}
     assert roots == roots_by_all_pairs(fingerprints, distance)
 
@@ -93,7 +94,8 @@ def test_one_row_of_each_group_stays(spark, both_ways):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     worded = {(doc_id, text) for doc_id, text in ODD_ROWS if text and text.strip()}
-    assert rows_of(kept, "doc_id", "text") == in_order({(1, article + " more"), (900, None), *worded})
+    expected = [(1, article + " more"), (900, None), *worded]
+    assert rows_of(kept, "doc_id", "text") == in_order(expected)
 
 
 def test_an_empty_table(spark):

@@ -76,7 +76,8 @@ def test_a_common_prefix_is_scored_once(monkeypatch):
 def test_the_sample_documents_get_the_ids_of_the_library(spark, sample_dir, library):
     encoded = token_ids(spark, sample_dir)
     assert "Exchange" not in plan_of(encoded)
-    ids = {doc["doc_id"]: library.encode(doc["text"]) for doc in sample_rows(sample_dir, "documents")}
+    docs = sample_rows(sample_dir, "documents")
+    ids = {doc["doc_id"]: library.encode(doc["text"]) for doc in docs}
     expected = [(doc_id, ids[doc_id], len(ids[doc_id]), True) for doc_id in sorted(ids)]
     assert rows_of(encoded) == expected
 
