@@ -1,7 +1,8 @@
 """From a customer record to a feature vector: seven filled numbers, then three one-hot blocks.
 
-The fitted values become constants of plain column expressions. MLlib's own stages would not do:
-its exact median gathers a whole column in one place, and its encoder rejects empty text.
+Medians and categories are fitted by aggregations: MLlib's exact median would gather a whole column
+in one place. Categories are looked up by hash and blocks are sparse, so a row costs the same
+however many there are.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ from holdfast.runtime.folders import Folder
 from holdfast.runtime.session import run_together
 from holdfast.schema import CATEGORIES, NUMERIC_FEATURES
 
-# Every category is a slot of every vector. Beyond this many, a field holds free text by mistake.
-MAX_CATEGORIES = 10_000
-
 DERIVED_COLUMNS = [f"{field}_{kind}" for kind in ("index", "encoded") for field in CATEGORIES]
 
 # For each field, the row count of each of its categories, in the order of their indexes.
@@ -71,11 +70,10 @@ def fit_features(records: DataFrame) -> FeatureSpace:
     return FeatureSpace(*run_together(records.sparkSession, *fits))
 
 
-def fit_categories(records: DataFrame, max_categories: int = MAX_CATEGORIES) -> Categories:
-    """Each field's categories, commonest first and then by code point. Too many are an error."""
-    counts = count_categories(records).orderBy(*_commonest_first()).take(max_categories + 1)
-    if len(counts) > max_categories:
-        raise ValueError(f"The records hold more than {max_categories} categories")
+def fit_categories(records: DataFrame) -> Categories:
+    """Each field's categories, commonest first and then by code point."""
+    counts = count_categories(records).collect()
+    counts.sort(key=lambda row: (-row.records, row.category))
     return {
         field: {row.category: row.records for row in counts if row.field == field}
         for field in CATEGORIES
@@ -95,24 +93,35 @@ def drop_derived(records: DataFrame) -> DataFrame:
 
 def index_categories(records: DataFrame, categories: Categories) -> DataFrame:
     """Add ``<field>_index``. With k known values, null and unknown ones get the index k."""
-    indexes = {}
+    records, indexes = drop_derived(records), {}
     for field, known in categories.items():
-        position = F.array_position(F.lit(list(known)).cast("array<string>"), F.col(field))
-        index = F.when(position > 0, position - 1).otherwise(len(known))
-        indexes[f"{field}_index"] = index.cast("int")
-    return records.withColumns(indexes)
+        name = f"{field}_index"
+        indexer = StringIndexerModel.from_labels(list(known), field, name, handleInvalid="keep")
+        records = indexer.transform(records)
+        # The indexer's own metadata names each value, and the encoder rejects an empty name.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+        indexes[name] = F.col(name).cast("int").alias(name, metadata=nominal)
+    return records.select(*[indexes.get(name, name) for name in records.columns])
 
 
 def one_hot(records: DataFrame, categories: Categories) -> DataFrame:
-    """Add the indexes and ``<field>_encoded``: k digits, all 0 for a null or unknown value."""
-    blocks = {}
-    for field, known in categories.items():
-        # Every block is a window onto one constant: a 1 with k zeros on either side.
-        zeros = F.array_repeat(F.lit(0), len(known))
-        strip = F.concat(zeros, F.lit([1]), zeros)
-        start = len(known) + 1 - F.col(f"{field}_index")
-        blocks[f"{field}_encoded"] = F.slice(strip, start, len(known))
-    return index_categories(records, categories).withColumns(blocks)
+    """Add the indexes and ``<field>_encoded``: k slots, all 0 for a null or unknown value."""
+    encoded = index_categories(records, categories)
+    if fields := [field for field, known in categories.items() if known]:
+        encoder = OneHotEncoder(
+            inputCols=[f"{field}_index" for field in fields],
+            outputCols=[f"{field}_encoded" for field in fields],
+        )
+        encoded = encoder.fit(encoded).transform(encoded)
+    no_slots = array_to_vector(F.array().cast("array<double>"))
+    blocks = [
+        (F.col(f"{field}_encoded") if known else no_slots).alias(
+            f"{field}_encoded", metadata={"ml_attr": {"num_attrs": len(known)}}
+        )
+        for field, known in categories.items()
+    ]
+    others = encoded.drop(*[f"{field}_encoded" for field in fields]).columns
+    return encoded.select(*others, *blocks)
 
 
 def one_hot_text(records: DataFrame, categories: Categories) -> DataFrame:
@@ -127,24 +136,30 @@ def one_hot_text(records: DataFrame, categories: Categories) -> DataFrame:
 
 def assemble_features(encoded: DataFrame) -> DataFrame:
     """Join the numbers and the one-hot blocks into the ``features`` vector."""
-    parts = [F.array(*NUMERIC_FEATURES), *[F.col(f"{field}_encoded") for field in CATEGORIES]]
-    values = F.concat(*[part.cast("array<double>") for part in parts])
-    return encoded.withColumn("features", array_to_vector(values))
+    parts = [*NUMERIC_FEATURES, *[f"{field}_encoded" for field in CATEGORIES]]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
 
 
 def describe_vectors(prepared: DataFrame, space: FeatureSpace, *keep: str) -> DataFrame:
     """Each vector as plain columns: its size, its numbers and the ``<field>_slot`` of each 1."""
-    values = F.col("values")
-    columns = [F.size(values).alias("vector_size")]
-    columns += [values[slot].alias(field) for slot, field in enumerate(NUMERIC_FEATURES)]
+    vector, entries = F.unwrap_udt("features"), F.col("entries")
+    values = vector["values"]
+    # A dense vector stores neither its size nor its slots.
+    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(values) - 1))
+    filled = F.map_filter(F.map_from_arrays(slots, values), lambda _, value: value != 0)
+
+    def slot_within(start: int, end: int) -> Column:
+        return F.get(F.filter(F.map_keys(entries), lambda slot: slot.between(start, end - 1)), 0)
+
+    columns = [F.coalesce(vector["size"], F.size(values)).alias("vector_size")]
+    for slot, field in enumerate(NUMERIC_FEATURES):
+        columns.append(F.coalesce(entries[slot], F.lit(0.0)).alias(field))
     start = len(NUMERIC_FEATURES)
     for field in CATEGORIES:
-        width = len(space.categories[field])
-        position = F.array_position(F.slice(values, start + 1, width), 1.0)
-        slot = F.when(position > 0, start + position - 1)
-        columns.append(slot.cast("int").alias(f"{field}_slot"))
-        start += width
-    return prepared.withColumn("values", vector_to_array("features")).select(*keep, *columns)
+        end = start + len(space.categories[field])
+        columns.append(slot_within(start, end).alias(f"{field}_slot"))
+        start = end
+    return prepared.withColumn("entries", filled).select(*keep, *columns)
 
 
 def count_categories(records: DataFrame) -> DataFrame:

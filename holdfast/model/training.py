@@ -21,12 +21,13 @@ from holdfast.model.scoring import ChurnModel
 from holdfast.operators.sampling import in_test_set
 from holdfast.runtime.scratch import cached
 from holdfast.runtime.session import run_together
+from holdfast.schema import FEATURE_FIELDS
 
-# A training set up to this size may lie in too few files to keep the cores busy, so it is spread.
-# The number of tasks affects the bagging, and therefore follows from the number of rows alone.
-_SPREAD_UP_TO_ROWS = 1_000_000
-_SPREAD_TASKS = 8
-_FEWEST_ROWS_PER_TASK = 10_000
+# The number of tasks affects the bagging, and therefore follows from the number of rows alone. A
+# small set is spread thinly over the first few, to keep the cores of one machine busy.
+ROWS_PER_TASK = 500_000
+_THIN_TASKS = 8
+_ROWS_PER_THIN_TASK = 10_000
 
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -119,23 +120,19 @@ def training_vectors(
 ) -> Iterator[DataFrame | None]:
     """Yield the labeled vectors for MLlib's passes, or None if there are no rows.
 
-    A small set is spread, ordered and cached, so it gives the same model however its files are
-    laid out. A large one is read where it lies: MLlib keeps its own, more compact copy.
+    The rows are dealt out and ordered by ``row_id``, so that they give the same model however their
+    files are laid out.
     """
-
-    def vectors_of(inputs: DataFrame) -> DataFrame:
-        label = F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES)
-        return prepare_features(inputs, features).select("features", label)
-
     if row_count == 0:
         yield None
-    elif row_count > _SPREAD_UP_TO_ROWS:
-        yield vectors_of(rows)
-    else:
-        tasks = min(math.ceil(row_count / _FEWEST_ROWS_PER_TASK), _SPREAD_TASKS)
-        ordered = rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-        with cached(vectors_of(ordered)) as vectors:
-            yield vectors
+        return
+    thin_tasks = min(math.ceil(row_count / _ROWS_PER_THIN_TASK), _THIN_TASKS)
+    tasks = max(thin_tasks, math.ceil(row_count / ROWS_PER_TASK))
+    inputs = rows.select("row_id", "churn", *FEATURE_FIELDS)
+    ordered = inputs.repartition(tasks, "row_id").sortWithinPartitions(*inputs.columns)
+    label = F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES)
+    with cached(prepare_features(ordered, features).select("features", label)) as vectors:
+        yield vectors
 
 
 def grow_forest(
