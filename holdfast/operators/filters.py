@@ -19,7 +19,7 @@ from holdfast.functions.parameters import (
     timeframe_start,
 )
 from holdfast.functions.times import moment
-from holdfast.operators.joins import broadcast_if
+from holdfast.operators.joins import pair_with
 
 # The three things that a request can ask a prediction to equal.
 SEGMENT_KEYS = ("plan", "age_band", "churn_prediction")
@@ -102,21 +102,22 @@ def match_requests(rows: DataFrame, requests: DataFrame, *, small: bool) -> Data
     """Pair rows that have `SEGMENT_KEYS` with the requests whose `wanted_segment` holds them.
 
     A request sets one of eight combinations of the three filters. Each row looks itself up under
-    all eight, so this is a hash join, and a row never meets a request that does not want it.
+    those in use, so this is a hash join, and a row never meets a request that does not want it.
     """
     wanted = [F.col(f"wanted_{key}") for key in SEGMENT_KEYS]
     flags = [F.when(value.isNull(), 0).otherwise(2**bit) for bit, value in enumerate(wanted)]
-    combinations = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT_KEYS) - 1)))
+    in_use = sorted(requests.agg(F.collect_set(sum(flags))).first()[0])
+    combinations = F.explode(F.lit(in_use).cast("array<int>"))
     same_values = [
         F.when(F.getbit("_filters", F.lit(bit)) == 1, F.col(key)).eqNullSafe(wanted[bit])
         for bit, key in enumerate(SEGMENT_KEYS)
     ]
     same_filters = F.col("_filters") == sum(flags)
-    return (
-        rows.withColumn("_filters", combinations)
-        .join(broadcast_if(small, requests), [same_filters, *same_values])
-        .drop("_filters")
-    )
+    lookups = rows.withColumn("_filters", combinations)
+    # Tallies have no id, but are few for each time.
+    spread_by = "customer_id" if "customer_id" in rows.columns else "prediction_time"
+    pairs = pair_with(lookups, requests, [same_filters, *same_values], spread_by, small=small)
+    return pairs.drop("_filters")
 
 
 def _raw(value: int | str | None) -> Column:

@@ -70,6 +70,28 @@ def attach(
     return salted.join(copies, [*keys, SALT], "left").drop(SALT)
 
 
+def pair_with(
+    rows: DataFrame,
+    others: DataFrame,
+    on: list[Column],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    small: bool,
+) -> DataFrame:
+    """Join on conditions under which one key may take most of ``rows``.
+
+    Small ``others`` are broadcast. Otherwise the rows are dealt over all tasks by a hash of
+    ``spread_by``, and each task streams its own copy of the others.
+    """
+    if small:
+        return rows.join(F.broadcast(others), on, how)
+    width = shuffle_width(rows.sparkSession)
+    copies = others.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    same_salt = F.pmod(F.xxhash64(spread_by), F.lit(width)) == F.col(SALT)
+    return rows.join(copies, [*on, same_salt], how).drop(SALT)
+
+
 def attach_batch_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
     """Join one row of facts per batch to its records, without gathering a batch in one task."""
     facts = materialize(facts)

@@ -42,6 +42,7 @@ PAGING_DEFAULTS = {"page_start": 0, "page_length": 10, "order_column": 0}
 
 _EPOCH = datetime(1970, 1, 1)
 _HEX_DIGITS = "0123456789ABCDEF"
+_ID_HEX_DIGITS = 13
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,9 @@ def _parse(requests: DataFrame) -> DataFrame:
 def _selections(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each parsed request paired with every prediction that it selects."""
     elapsed = F.col("prediction_time") - moment(_EPOCH)
-    rows = with_segment_keys(predictions).withColumns({**searchable_texts(), "elapsed": elapsed})
+    id_start = F.conv(F.rpad(F.hex("customer_id"), _ID_HEX_DIGITS, "0"), 16, 10).cast("long")
+    for_sorting = {"elapsed": elapsed, "id_fraction": id_start / 16**_ID_HEX_DIGITS}
+    rows = with_segment_keys(predictions).withColumns(searchable_texts() | for_sorting)
     matches = match_requests(rows, requests, small=fits_broadcast(requests))
     return matches.where(F.col("search_text").isNull() | matches_search(F.col("search_text")))
 
@@ -157,16 +160,16 @@ def _page_rows(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each page's rows, with their ``row_no`` and the ``group_size`` of their selection."""
     start, end, key = F.col("page_start"), F.col("page_end"), F.col("sort_key")
     wanted = _parse(requests).where(F.col("error").isNull() & (end > start))
-    sort_key = _sort_key()
+    major, number = _rough_key()
 
-    everything = _selections(predictions, wanted).withColumn("sort_key", sort_key)
-    bounds = depth_bounds(everything, key, end, by=["request_id"])
+    everything = _selections(predictions, wanted)
+    bounds = depth_bounds(everything, number, end, ["request_id"], F.col("customer_id"), major)
     bounded = materialize(wanted.join(bounds, "request_id").where(F.col("group_size") > start))
 
     heads = (
         _selections(predictions, bounded)
-        .withColumn("sort_key", sort_key)
-        .where(within_bound(key))
+        .where(within_bound(named_struct(major=major, lowest=number)))
+        .withColumn("sort_key", _sort_key())
         .select("request_id", start, end, "group_size", key, *LISTING_COLUMNS)
     )
     # Ranking reads its input twice. Behind a shuffle, that does not scan the store again.
@@ -203,6 +206,28 @@ def _sort_key() -> Column:
     )
 
 
+def _rough_key() -> tuple[Column, Column]:
+    """A text with few values and a double, whose order never contradicts that of `_sort_key`.
+
+    The start of the id, as a fraction, breaks most ties between equal whole numbers. A number that
+    is not whole leaves no room for it, and is rounded up.
+    """
+    descending, fraction = F.col("descending"), F.col("id_fraction")
+
+    def in_order(value: Column) -> Column:
+        value = F.when(descending, -value).otherwise(value)
+        return F.when(value % 1 == 0, value + fraction).otherwise(F.ceil(value).cast("double"))
+
+    plan = _sort_column(["subscription_type"])
+    number = (
+        F.when(_is_sorted_by("customer_id"), F.when(descending, -fraction).otherwise(fraction))
+        .when(_is_sorted_by("subscription_type"), fraction)
+        .when(_is_sorted_by("prediction_time"), in_order(F.col("elapsed").cast("decimal(20, 6)")))
+        .otherwise(in_order(_sort_column([*NUMERIC_FEATURES, "churn_prediction"])))
+    )
+    return F.when(descending, _reverse_order(plan)).otherwise(plan), number
+
+
 def _sort_column(names: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(_is_sorted_by(name), F.col(name)) for name in names])
 

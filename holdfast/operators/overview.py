@@ -20,7 +20,7 @@ from holdfast.operators.filters import (
     with_segment_keys,
 )
 from holdfast.operators.frames import constant_rows, named_struct, union_all
-from holdfast.operators.joins import broadcast_if, fits_broadcast
+from holdfast.operators.joins import fits_broadcast, pair_with
 from holdfast.operators.kpis import headline, tally, tally_sums
 from holdfast.operators.ranking import top_k
 from holdfast.schema import REPORT_REQUEST_SCHEMA
@@ -40,6 +40,12 @@ def overview(
     return overviews(selected, request).drop("request_id")
 
 
+def earliest_start(requests: DataFrame) -> Column:
+    """A constant time before which no request looks, for a scan to skip what is older."""
+    earliest = F.min(timeframe_start(F.col("requested_at"), F.col("timeframe")))
+    return F.lit(requests.agg(earliest.cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def overviews(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer any number of requests with one ``figure`` per request, ``section`` and ``label``.
 
@@ -92,7 +98,7 @@ def _coarsen_times(rows: DataFrame, requests: DataFrame, *, small: bool) -> Data
         F.col("end").isNull() | (time < F.col("end")),
     ]
     return (
-        rows.join(broadcast_if(small, spans), inside, "left")
+        pair_with(rows, spans, inside, "customer_id", "left", small=small)
         .withColumn("prediction_time", F.coalesce("start", day_start(time)))
         .select(*rows.columns)
     )

@@ -91,18 +91,34 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     return _first_rows(rows, 1, order, [key], "_place").drop("_place")
 
 
-def depth_bounds(rows: DataFrame, key: Column, depth: Column, by: Sequence[str]) -> DataFrame:
+def depth_bounds(
+    rows: DataFrame,
+    key: Column,
+    depth: Column,
+    by: Sequence[str],
+    identity: Column | None = None,
+    major: Column | None = None,
+) -> DataFrame:
     """Per group, its ``group_size`` and a ``bound`` that its ``depth`` lowest keys stay within.
 
     This finds the head of a group without sorting it. Its rows are hashed into ``depth`` lanes.
     The lowest keys of the lanes are ``depth`` different rows, so the highest of them is a safe
     bound, and only about ``depth * ln(depth)`` rows lie within it however large the group is.
-    A group too small to fill every lane has a null bound. Keys must be unique in their group.
+    A group too small to fill every lane has a null bound.
+
+    The key is a number, so that the rows go into a hash aggregate. If it has ties, ``identity``
+    tells the rows apart. With a ``major`` key, of any type and few values, the bound is on the
+    struct of both.
     """
-    lane = F.pmod(F.xxhash64(key), depth)
-    lanes = rows.groupBy(*by, depth.alias("depth"), lane.alias("lane")).agg(
+    lane = F.pmod(F.xxhash64(key if identity is None else identity), depth)
+    majors = [] if major is None else [major.alias("major")]
+    lanes = rows.groupBy(*by, depth.alias("depth"), lane.alias("lane"), *majors).agg(
         F.min(key).alias("lowest"), F.count("*").alias("size")
     )
+    if majors:
+        lanes = lanes.groupBy(*by, "depth", "lane").agg(
+            F.min(F.struct("major", "lowest")).alias("lowest"), F.sum("size").alias("size")
+        )
     return lanes.groupBy(*by).agg(
         F.sum("size").alias("group_size"),
         F.when(F.count("*") == F.max("depth"), F.max("lowest")).alias("bound"),

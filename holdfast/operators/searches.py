@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.parameters import folded_text, matches_search, searchable_texts
-from holdfast.operators.joins import broadcast_if, fits_broadcast
+from holdfast.operators.joins import fits_broadcast, pair_with
 
 MAX_INLINE_SEARCHES = 64
 
@@ -15,8 +15,8 @@ def search_all(
     """One row for each distinct ``search_text`` of ``requests`` and each prediction it finds.
 
     The store is scanned once. A few searches are tested directly as the rows go by. With more
-    than ``max_inline``, the substrings of each row are looked up among the searches instead,
-    which costs the same however many there are.
+    than ``max_inline``, each row's substrings of the lengths searched for are looked up among the
+    searches instead, which costs the same however many there are.
     """
     searches = requests.select("search_text").where(F.col("search_text") != "").distinct()
     texts = [row.search_text for row in searches.take(max_inline + 1)]
@@ -36,14 +36,17 @@ def _test_each(predictions: DataFrame, texts: list[str]) -> DataFrame:
 
 def _look_up_substrings(predictions: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = searches.withColumn("_part", folded_text(F.col("search_text")))
-    parts = F.array_union(*[_substrings(F.col(name)) for name in searchable_texts()])
-    lookup = broadcast_if(fits_broadcast(wanted), wanted)
-    return predictions.withColumn("_part", F.explode(parts)).join(lookup, "_part")
+    lengths = sorted(wanted.agg(F.collect_set(F.length("_part"))).first()[0])
+    parts = F.array_union(*[_substrings(F.col(name), lengths) for name in searchable_texts()])
+    substrings = predictions.withColumn("_substring", F.explode(parts))
+    same = [F.col("_substring") == F.col("_part")]
+    return pair_with(substrings, wanted, same, "customer_id", small=fits_broadcast(wanted))
 
 
-def _substrings(text: Column) -> Column:
-    def starting_at(start: Column) -> Column:
-        ends = F.sequence(start, F.length(text))
-        return F.transform(ends, lambda end: text.substr(start, end - start + 1))
+def _substrings(text: Column, lengths: list[int]) -> Column:
+    def of_length(length: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+        return F.transform(starts, lambda start: text.substr(start, length))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), starting_at))
+    fitting = F.filter(F.lit(lengths), lambda length: length <= F.length(text))
+    return F.flatten(F.transform(fitting, of_length))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.parameters import TIMEFRAMES
 from holdfast.operators import charts, kpis
 from holdfast.operators.filters import Segment, filter_segment
-from holdfast.operators.overview import overviews
+from holdfast.operators.overview import earliest_start, overviews
 from holdfast.plans.common import REPORT_CLOCK, recent_predictions
 from holdfast.sources.tables import Tables
 
@@ -17,7 +17,8 @@ YOUNG_BASIC_STAYERS = Segment(subscription_type="Basic", age_range="18-30", chur
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full overview for every report request: headline figures and all four charts."""
     tables = Tables(spark, data_dir)
-    return overviews(tables.predictions(), tables.read("report_requests"))
+    requests = tables.read("report_requests")
+    return overviews(tables.predictions(since=earliest_start(requests)), requests)
 
 
 def segment_filter(

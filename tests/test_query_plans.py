@@ -66,6 +66,22 @@ def test_row_by_row_jobs_and_top_k_shuffle_nothing(spark, sample_dir, plan):
     assert "Exchange" not in plan_of(plan(spark, sample_dir))
 
 
+def test_overviews_skip_what_is_older_than_every_request(spark, sample_dir):
+    for scan in scans(reports.overview_report(spark, sample_dir), "stored_predictions"):
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(prediction_time", scan)
+
+
+def test_pages_are_bounded_without_sorting_the_selections(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "holdfast.operators.listing.materialize", lambda rows: plans.append(plan_of(rows)) or rows
+    )
+    listing.listing_pages(spark, sample_dir)
+    before_the_first_shuffle = plans[0].partition("Generate")[0].rpartition("Exchange hash")[2]
+    assert "HashAggregate" in before_the_first_shuffle
+    assert "Sort" not in before_the_first_shuffle
+
+
 def test_a_shallow_page_shuffles_nothing(spark, sample_dir):
     plan = plan_of(page(Tables(spark, sample_dir).predictions(), PageRequest(20, 10, 2, "desc")))
     assert "TakeOrderedAndProject" in plan
