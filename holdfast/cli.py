@@ -25,13 +25,14 @@ from holdfast.sources.database import PredictionDatabase, configured_connection
 from holdfast.sources.exports import export_csv
 from holdfast.sources.history import History, read_history
 from holdfast.sources.landing import watch_landing_csv, write_landing_csv
-from holdfast.sources.store import PredictionStore, read_predictions
+from holdfast.sources.store import TARGET_FILE_BYTES, PredictionStore, read_predictions
 from holdfast.sources.synthetic import synthetic_customers
-from holdfast.sources.topics import FolderTopic, KafkaTopic, Topic
+from holdfast.sources.topics import FolderTopic, KafkaTopic, PacedTopic, Topic
 from holdfast.streaming.backlog import process_backlog
 from holdfast.streaming.batches import RecordSource
 from holdfast.streaming.feed import prediction_feed, send_snapshot
 from holdfast.streaming.jobs import StreamJob
+from holdfast.streaming.quarantine import Quarantine
 from holdfast.streaming.relay import POLL_INTERVAL, relay_folder
 from holdfast.streaming.retraining import NoInputError, Retrainer
 from holdfast.streaming.scoring import TRIGGER_INTERVAL, ScoringJob, ScoringSettings
@@ -49,7 +50,7 @@ def _switch(text: str) -> dict:
 
 OPTIONS = {
     "landing": _required("the landing folder"),
-    "topic": _required("a folder, or kafka://servers/name[?partitions=N]"),
+    "topic": _required("a folder[?limit=N], or kafka://servers/name[?partitions=N]"),
     "checkpoint": _required("the job's own folder, for its position and its quarantine"),
     "store": _required("the prediction store's folder"),
     "history": _required("the training history's folder"),
@@ -65,6 +66,9 @@ OPTIONS = {
     "single-line": _switch("take each line as a record, so that huge files can be split"),
     "bounded-training": _switch("fit on samples instead of the whole history"),
     "shed-load": _switch("thin out batches of over 10,000 records to about 3,000"),
+    "to-database": _switch("also insert each batch at spark.holdfast.database.url"),
+    "connection": {"type": int, "required": True, "help": "the number of the new connection"},
+    "file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
     "previews": _switch("show a few records and predictions of each batch"),
     "output-cap": {"type": int, "help": "offer the store at most this many records of a batch"},
     "count": {"type": int, "default": 1_000, "help": "the number of records"},
@@ -106,7 +110,6 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score the topic's records into the store, and retrain as labels arrive."""
-    initial = read_predictions(spark, args.initial_store) if args.initial_store else None
     retrainer = Retrainer(
         History(spark, args.history, args.initial_history),
         ModelRegistry(spark, args.models),
@@ -118,11 +121,23 @@ def score(spark: SparkSession, args: Arguments) -> None:
         output_cap=args.output_cap,
         show_previews=args.previews,
     )
-    store = PredictionStore(spark, args.store, initial)
-    scoring = ScoringJob(_job(spark, args, TRIGGER_INTERVAL), store, retrainer, settings)
+    store = PredictionStore(spark, args.store, args.initial_store)
+    job = _job(spark, args, TRIGGER_INTERVAL)
+    serve = _database(spark).insert if args.to_database else None
+    scoring = ScoringJob(job, store, retrainer, settings, serve=serve)
     scoring.start(RecordSource.from_topic(open_topic(spark, args.topic))).awaitTermination()
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Offer the store the records that overload held back, after the scoring job has stopped."""
+    models = ModelRegistry(spark, args.models)
+    if (serving := models.serving()) is None:
+        raise ValueError(f"No model is serving in {args.models}")
+    quarantine = Quarantine(spark, Folder(spark, args.checkpoint) / "quarantine")
+    store = PredictionStore(spark, args.store)
+    quarantine.replay(store, models.load(serving.model_version), args.clock)
+
+
 def backlog(spark: SparkSession, args: Arguments) -> None:
     """Take the landing files through the whole chain, and print the figures."""
     rows = watch_landing_csv(spark, args.landing, multiline=not args.single_line)
@@ -137,6 +152,12 @@ def feed(spark: SparkSession, args: Arguments) -> None:
     prediction_feed(store, topic, _job(spark, args, TRIGGER_INTERVAL)).awaitTermination()
 
 
+def snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Publish the newest predictions for a dashboard that connects."""
+    topic = open_topic(spark, args.topic)
+    send_snapshot(read_predictions(spark, args.store), topic, args.connection)
+
+
 def show_overview(spark: SparkSession, args: Arguments) -> None:
     """Print the headline figures and the chart series of a selection."""
     clock = read_clock(args.clock)
@@ -158,14 +179,15 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def load_database(spark: SparkSession, args: Arguments) -> None:
     """Insert the store's new customers into the database at spark.holdfast.database.url."""
-    database = PredictionDatabase(spark, configured_connection(spark))
-    database.create_table()
-    database.insert(read_predictions(spark, args.store))
+    _database(spark).insert(read_predictions(spark, args.store))
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the store's small files, after the scoring job has stopped cleanly."""
-    PredictionStore(spark, args.store).compact()
+    """Merge the small files of a store that no job writes to, and list the folders left over."""
+    store = PredictionStore(spark, args.store)
+    store.compact(args.file_bytes)
+    for folder in store.superseded():
+        print(folder)
 
 
 def list_plans(spark: SparkSession, args: Arguments) -> None:
@@ -192,15 +214,17 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "score": (
         score,
         "topic store history models checkpoint initial-store initial-history clock follow "
-        "bounded-training shed-load output-cap previews",
+        "bounded-training shed-load output-cap previews to-database",
     ),
+    "replay": (replay, "checkpoint store models clock"),
     "backlog": (backlog, "landing history output clock single-line"),
     "feed": (feed, "store topic checkpoint follow"),
+    "snapshot": (snapshot, "store topic connection"),
     "overview": (show_overview, f"store clock timeframe {_SEGMENT}"),
     "page": (show_page, f"store start length order-column order-dir search {_SEGMENT}"),
     "export": (export, f"store output clock search {_SEGMENT}"),
     "load-database": (load_database, "store"),
-    "compact": (compact, "store"),
+    "compact": (compact, "store file-bytes"),
     "plans": (list_plans, ""),
     "run": (run_plan, "plan data result"),
 }
@@ -226,14 +250,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://servers/name``, or else in the folder at ``address``."""
+    """The topic at ``kafka://servers/name``, or else in the folder at ``address``.
+
+    With ``?limit=N`` for its publisher and its readers, a folder delivers N messages a trigger.
+    """
     url = urlsplit(address)
     if url.scheme != "kafka":
-        return FolderTopic(spark, address)
+        folder, _, limit = address.partition("?limit=")
+        return PacedTopic(spark, folder, int(limit)) if limit else FolderTopic(spark, folder)
     partitions = int(parse_qs(url.query).get("partitions", ["1"])[0])
     return KafkaTopic(spark, url.netloc, url.path.strip("/"), partitions)
 
 
+def _database(spark: SparkSession) -> PredictionDatabase:
+    database = PredictionDatabase(spark, configured_connection(spark))
+    database.create_table()
+    return database
+
+
 def _job(spark: SparkSession, args: Arguments, interval: str) -> StreamJob:
     return StreamJob(Folder(spark, args.checkpoint), every=interval if args.follow else None)
 

@@ -11,6 +11,7 @@ from holdfast.functions.text import (
     parse_decimal,
     parse_integer,
 )
+from holdfast.operators.admission import ACCEPTED, ALREADY_STORED, REPEATED, admit_predictions
 from holdfast.operators.joins import attach, fits_broadcast
 from holdfast.operators.ranking import running_totals
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA, struct_of
@@ -31,6 +32,7 @@ RECORD_TEXT_SCHEMA = struct_of(**dict.fromkeys(RECORD_FIELDS, StringType()))
 # Rows are ordered by the block of a file that holds them, and then by their place in it.
 FILE_BLOCK = ("modified_at", "file_path", "block_start")
 
+_FATES = {ALREADY_STORED: "in_store", ACCEPTED: "lost", REPEATED: "repeated"}
 _PARSERS = {IntegerType(): parse_integer, DoubleType(): parse_decimal, StringType(): empty_as_null}
 
 
@@ -120,5 +122,30 @@ def audit_files(lines: DataFrame, exclude: str = EXCLUDED_NAME) -> DataFrame:
     )
 
 
+def trace_records(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each record that the relay would publish, with its ``line_no`` and its ``fate``.
+
+    That is the first of these that applies: ``invalid``, ``in_store``, ``lost`` for a customer's
+    first valid record, or ``repeated``.
+    """
+    records = typed_records(relayed_rows(split_lines(lines))).withColumnRenamed("place", "line_no")
+    judged = admit_predictions(records, stored, order=["modified_at", "file_path", "line_no"])
+    fates = [F.when(F.col("outcome") == outcome, fate) for outcome, fate in _FATES.items()]
+    fate = F.coalesce(*fates, F.lit("invalid")).alias("fate")
+    return judged.select("file_path", "line_no", *RECORD_FIELDS, fate)
+
+
+def count_fates(lines: DataFrame, traced: DataFrame) -> DataFrame:
+    """For each file that the relay takes, its ``records`` and how many met each fate."""
+    files = relayed_rows(lines).select("file_path")
+    names = ["invalid", *_FATES.values()]
+    fates = [F.count_if(F.col("fate") == name).alias(name) for name in names]
+    return (
+        files.unionByName(traced.select("file_path", "fate"), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(F.count("fate").alias("records"), *fates)
+    )
+
+
 def _has_surplus() -> Column:
     return csv_field_count(F.col("odd_text")) > len(RECORD_FIELDS)

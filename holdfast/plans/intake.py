@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.delivery import offset_gaps
-from holdfast.operators.landing import audit_files, split_lines
+from holdfast.operators.landing import audit_files, count_fates, split_lines, trace_records
 from holdfast.operators.messages import audit_fields, decode_records, encode_records
 from holdfast.plans.common import stream_job
-from holdfast.runtime.scratch import job_folder
+from holdfast.runtime.scratch import job_folder, materialize
 from holdfast.schema import RECORD_FIELDS
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
-from holdfast.sources.topics import FolderTopic
+from holdfast.sources.topics import MESSAGES_PER_TRIGGER, FolderTopic, PacedTopic
 from holdfast.streaming import monitors
+from holdfast.streaming.drain import drain_progress, drain_topic
 from holdfast.streaming.relay import relay
 
 LABELS_RECEIVED = """
@@ -44,10 +45,23 @@ def landing_relay(spark: SparkSession, data_dir: str, output: str | None = None)
     return decode_records(topic.read().select(message, "payload"))
 
 
+def landing_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per landing file, how many of its records never reached the store.
+
+    Those are written to ``lost/run=N`` with their file and line, ready to be sent again.
+    """
+    tables = Tables(spark, data_dir)
+    lines = tables.read("landing_lines")
+    traced = materialize(trace_records(lines, tables.predictions()))
+    lost = (job_folder(spark, output) / "lost").next_child("run")
+    traced.where(F.col("fate") == "lost").drop("fate").write.parquet(lost.path)
+    return count_fates(lines, traced)
+
+
 def records_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the customer records onto a topic, and list the messages published."""
     topic = FolderTopic(spark, job_folder(spark, output))
-    topic.publish(encode_records(Tables(spark, data_dir).records()), batch_no=0)
+    topic.publish_missing(encode_records(Tables(spark, data_dir).records()))
     message = F.col("payload").cast("string")
     customer_id = F.from_json(message, "customer_id string")["customer_id"].alias("customer_id")
     return topic.read().select("msg_offset", customer_id, message.alias("message"))
@@ -69,6 +83,16 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(Tables(spark, data_dir).read("topic_messages"))
 
 
+def topic_backlog_drain(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = MESSAGES_PER_TRIGGER
+) -> DataFrame:
+    """Decode all waiting messages in triggers of at most ``limit``, and report on each trigger."""
+    job = stream_job(spark, output)
+    topic = PacedTopic(spark, job.folder / "topic", limit)
+    topic.publish_missing(Tables(spark, data_dir).read("topic_messages"))
+    return drain_progress(drain_topic(topic, job.folder / "records", job).finish())
+
+
 def stream_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the record stream as the view ``received_records``, and ask it what labels came."""
     records = Tables(spark, data_dir).watch("customer_records")

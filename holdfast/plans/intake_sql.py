@@ -1,6 +1,6 @@
 """The results of the intake jobs, stated in DuckDB's SQL."""
 
-from holdfast.plans.common_sql import RECORD
+from holdfast.plans.common_sql import FLAW, RECORD
 
 _FIELDS = [name.strip() for name in RECORD.split(",")]
 _TEXTS = ("customer_id", "gender", "subscription_type", "contract_length", "customer_feedback")
@@ -67,6 +67,30 @@ LANDING_FILE_AUDIT = f"""
     GROUP BY file_path
 """
 
+LANDING_RECONCILE = f"""
+    WITH traced AS (
+        SELECT file_path, CASE WHEN flaw IS NOT NULL THEN 'invalid'
+            WHEN customer_id IN (SELECT customer_id FROM stored_predictions) THEN 'in_store'
+            WHEN row_number() OVER (
+                PARTITION BY customer_id, flaw ORDER BY modified_at, file_path, line_no) = 1
+                THEN 'lost'
+            ELSE 'repeated' END AS fate
+        FROM (SELECT *, {FLAW} AS flaw FROM ({RELAYED_RECORDS})))
+    SELECT file_path, count(fate) AS records, count(*) FILTER (fate = 'invalid') AS invalid,
+        count(*) FILTER (fate = 'in_store') AS in_store, count(*) FILTER (fate = 'lost') AS lost,
+        count(*) FILTER (fate = 'repeated') AS repeated
+    FROM (SELECT DISTINCT file_path FROM landing_lines WHERE {_STATUS} = 'relayed')
+    LEFT JOIN traced USING (file_path) GROUP BY file_path
+"""
+
+TOPIC_BACKLOG_DRAIN = f"""
+    SELECT (place - 1) // 5000 AS trigger_no, min(msg_offset) AS first_offset,
+        max(msg_offset) AS last_offset, count(*) AS messages, count(churn) AS labeled,
+        (SELECT count(*) FROM topic_messages) - max(place) AS waiting
+    FROM (SELECT *, row_number() OVER (ORDER BY msg_offset) AS place FROM {DECODED_MESSAGES})
+    GROUP BY trigger_no
+"""
+
 MESSAGES_DECODE = f"SELECT * EXCLUDE (batch_no) FROM {DECODED_MESSAGES}"
 
 MESSAGE_FIELD_AUDIT = f"""

@@ -16,10 +16,11 @@ PREMIUM = Segment(subscription_type="Premium")
 
 
 def listing_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The page for every listing request. Invalid requests are reported in ``errors``."""
+    """The page for every listing request. Invalid ones are reported in ``errors/run=N``."""
     tables = Tables(spark, data_dir)
     requests = tables.read("listing_requests")
-    listing.request_errors(requests).write.json((job_folder(spark, output) / "errors").path)
+    errors = (job_folder(spark, output) / "errors").next_child("run")
+    listing.request_errors(requests).write.json(errors.path)
     return listing.pages(tables.predictions(), requests)
 
 

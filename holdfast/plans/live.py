@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.operators.ranking import number_rows
 from holdfast.plans.common import REPORT_CLOCK, recent_predictions, stream_job
-from holdfast.plans.storage import insert_saves
+from holdfast.runtime.scratch import job_folder
+from holdfast.sources.store import PredictionStore
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic
 from holdfast.streaming import feed, live_charts
@@ -23,18 +26,39 @@ def live_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def store_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert the saves into the store, and announce exactly the rows that it took.
+    """Apply the saves to the store, and announce each new customer once and no update.
 
     The feed follows the store itself, so it also covers writers that send no events of their own,
     such as the scoring job.
     """
-    job = stream_job(spark, output)
-    store = insert_saves(Tables(spark, data_dir), job.folder)
+    tables, job = Tables(spark, data_dir), stream_job(spark, output)
+    store = PredictionStore(spark, job.folder / "store", tables.path("stored_predictions"))
+    store.upsert(tables.read("prediction_saves"))
     topic = FolderTopic(spark, job.folder / "topic")
     feed.prediction_feed(store, topic, job).awaitTermination()
     return feed.read_feed(topic.read()).drop("seq_no")
 
 
+def live_connect_snapshots(
+    spark: SparkSession, data_dir: str, output: str | None = None, stretches: int = 4
+) -> DataFrame:
+    """The ten newest predictions that dashboards are sent as the saves reach the store.
+
+    One connects before the first save, and one after each of some equal ``stretches`` of them.
+    """
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output)
+    store = PredictionStore(spark, folder / "store", tables.path("stored_predictions"))
+    topic = FolderTopic(spark, folder / "topic")
+    saves = number_rows(tables.read("prediction_saves"), [F.col("save_no")])
+    total = saves.count()
+    feed.send_snapshot(store.read(), topic)
+    for connection_no in range(1, stretches + 1):
+        before, last = (total * n // stretches for n in (connection_no - 1, connection_no))
+        store.upsert(saves.where(F.col("row_no").between(before + 1, last)))
+        feed.send_snapshot(store.read(), topic, connection_no)
+    return feed.read_snapshots(topic.read())
+
+
 def live_chart_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, clock: datetime = REPORT_CLOCK
 ) -> DataFrame:
@@ -70,10 +94,11 @@ def live_kpis(
 ) -> DataFrame:
     """Each subscription type's 30-day headline figures, as inserts and updates move them."""
     tables, job = Tables(spark, data_dir), stream_job(spark, output)
-    return running_kpis(tables.predictions(), tables.watch("prediction_saves"), job, clock).finish()
+    stored, saves = tables.predictions(), tables.watch("prediction_saves")
+    return running_kpis(stored, saves, job, clock, predictions_for=tables.predictions_for).finish()
 
 
 def live_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How often the labels of each batch confirm the stored predictions."""
     tables, job = Tables(spark, data_dir), stream_job(spark, output)
-    return track_accuracy(tables.watch("customer_records"), tables.predictions(), job).finish()
+    return track_accuracy(tables.watch("customer_records"), tables.predictions_for, job).finish()

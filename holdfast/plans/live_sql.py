@@ -20,6 +20,21 @@ STORE_CHANGE_FEED = f"""
     FROM ({PREDICTIONS_INSERT}) ANTI JOIN stored_predictions USING (customer_id)
 """
 
+LIVE_CONNECT_SNAPSHOTS = f"""
+    WITH written AS (
+        SELECT 0 AS turn, {STORED} FROM stored_predictions
+        UNION ALL SELECT row_number() OVER (ORDER BY save_no), {STORED} FROM prediction_saves),
+    stores AS (
+        SELECT k::INTEGER AS connection_no, {STORED} FROM range(5) connections(k), written
+        WHERE turn <= k * (SELECT count(*) FROM prediction_saves) // 4
+        QUALIFY turn = max(turn) OVER (PARTITION BY k, customer_id))
+    SELECT * REPLACE ({TIME_TEXT} AS prediction_time) FROM (
+        SELECT connection_no, row_number() OVER (
+            PARTITION BY connection_no ORDER BY prediction_time DESC, customer_id)::INTEGER
+            AS place, {STORED}
+        FROM stores QUALIFY place <= 10)
+"""
+
 LIVE_CHART_COUNTS = f"""
     WITH counted AS (
         SELECT churn_prediction, subscription_type FROM {LAST_30_DAYS}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.values import has_outcome
 from holdfast.model import studies
+from holdfast.model.explanations import explain_scores
 from holdfast.model.features import count_categories
 from holdfast.model.registry import ModelRegistry
 from holdfast.model.scoring import score, to_prediction_rows
@@ -61,6 +62,12 @@ def store_rescore(
     return classes.withColumnRenamed("churn_prediction", "new_class")
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored customer, the deciding rule and how much each field moves the model."""
+    tables = Tables(spark, data_dir)
+    return explain_scores(tables.predictions(), train_classifier(tables.history()).model)
+
+
 def rules_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules help: how often the model is right with and without them."""
     tables = Tables(spark, data_dir)

@@ -73,3 +73,31 @@ STORED_AFTER_COLD_START = f"""
     SELECT customer_id, msg_offset, batch_no, model_version, history_rows, rule_class
     FROM ({_stored_messages(_SEEDED_HISTORY, EMPTY_STORE)})
 """
+
+LEDGER_COUNTS = f"""
+    WITH decoded AS MATERIALIZED {DECODED_MESSAGES},
+    batches AS (
+        SELECT batch_no, count(*) AS records, count(churn) AS labeled,
+            count(*) FILTER (outcome = 'accepted') AS stored,
+            batch_no % 5 = 0 AND labeled > 100 AS due
+        FROM {admitted("decoded")} GROUP BY batch_no)
+    SELECT batch_no, records, labeled, stored,
+        (count(*) FILTER (due) OVER so_far - due::INTEGER)::INTEGER AS model_version,
+        (SELECT count(*) FROM training_history)
+            + (sum(if(due, labeled, 0)) OVER so_far)::BIGINT AS history_rows,
+        if(due, 'promoted', 'not_due') AS refit
+    FROM batches WINDOW so_far AS (ORDER BY batch_no)
+"""
+
+OUTCOMES_AFTER_REPLAY = f"""
+    SELECT msg_offset, batch_no, customer_id, replayed, CASE WHEN flaw IS NOT NULL THEN flaw
+        WHEN customer_id IN (SELECT customer_id FROM stored_predictions) THEN 'already_stored'
+        WHEN row_number() OVER (
+            PARTITION BY customer_id, flaw ORDER BY replayed, batch_no, msg_offset) > 1
+            THEN 'repeated'
+        ELSE 'accepted' END AS outcome, if(outcome = 'accepted', {RULE_CLASS}, NULL) AS rule_class
+    FROM (
+        SELECT *, {FLAW} AS flaw,
+            row_number() OVER (PARTITION BY batch_no ORDER BY msg_offset) > 2000 AS replayed
+        FROM {filled("customer_records")})
+"""

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 # A glob pattern for an integer.
 ANY_NUMBER = "{-,}[0-9]*"
 
+# A copied file may keep an old date, and a file stream would by default ignore it after a week.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A path, with the few operations that jobs need besides reading and writing tables.
@@ -90,10 +93,21 @@ class Folder:
         parent = Folder(self.spark, self._qualified().getParent().toString())
         with parent.temporary_child("_draft") as draft:
             yield draft
-            if self.exists():
-                raise FileExistsError(f"{self} exists already; is a second job writing to it?")
-            if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise OSError(f"Could not rename {draft} to {self}")
+            draft.publish_as(self)
+
+    def publish_as(self, target: Folder) -> None:
+        """Give a finished draft its name."""
+        if target.exists():
+            raise FileExistsError(f"{target} exists already; is a second job writing to it?")
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not rename {self} to {target}")
+
+    def next_child(self, key: str) -> Folder:
+        """The child named ``key=<number>`` that follows those there are."""
+        return self / f"{key}={max(self.numbers(key), default=-1) + 1}"
+
+    def set_modified(self, milliseconds: int) -> None:
+        self._file_system.setTimes(self._hadoop_path, milliseconds, -1)
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Folder]:

@@ -1,5 +1,6 @@
 """Sessions, and running independent Spark actions side by side in one."""
 
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -71,3 +72,9 @@ def map_together(
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently and return their results in order."""
     return map_together(spark, lambda action: action(), actions)
+
+
+def timed(action: Callable[[], Result]) -> tuple[Result, float]:
+    """What an action returns, and the seconds that it took."""
+    started = time.perf_counter()
+    return action(), time.perf_counter() - started

@@ -1,20 +1,21 @@
 """A Parquet folder that takes each batch exactly once, however often it is offered."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from holdfast.operators.frames import no_rows, union_all
-from holdfast.runtime.folders import ANY_NUMBER, Folder, Location
+from holdfast.runtime.folders import ANY_FILE_AGE, ANY_NUMBER, Folder, Location
 from holdfast.schema import struct_of
 
 # Spark's name for the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _INITIAL_NOTE = "_initial.json"
 _WRITER_NOTE = "_writer.json"
+_EARLIER_NOTE = "_earlier_batches.json"
 _ALL_FILES = {"recursiveFileLookup": "true"}
 
 
@@ -24,7 +25,7 @@ class BatchTable:
     A batch's folder appears whole or not at all, and a batch that has one is not written again.
     That is what makes replays harmless. Replacing the rows starts a new generation, and readers
     see only the newest. No file is ever changed or removed, so running readers are undisturbed;
-    when to drop old generations is the owner's choice.
+    when to drop the `superseded` generations is the owner's choice.
 
     ``initial`` is where the rows lie that the table starts with. They are read in place and not
     copied; the table notes the place, so that whoever opens it later finds them too.
@@ -43,7 +44,7 @@ class BatchTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = key
-        if self.folder.is_file() or self.folder.names("*.parquet"):
+        if self._holds_plain_files():
             raise ValueError(f"{path} holds plain Parquet; start a new folder from it instead")
         if initial is not None:
             self._start_from(Folder(spark, initial).uri())
@@ -72,10 +73,29 @@ class BatchTable:
         with self._batch_folder(self._generation(), batch_no).drafted() as draft:
             self._write(rows.select(*self.schema.names), draft)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from this table, its whole content."""
+    def append_batches(self, rows: DataFrame, batch_numbers: Iterable[int]) -> None:
+        """As `append` for each of the batches, by the rows' own numbers and in a single write."""
+        missing = [number for number in batch_numbers if not self.has_batch(number)]
+        if not missing:
+            return
+        rows = rows.where(F.col(self._key).between(min(missing), max(missing)))
+        current = self._current()
+        with current.temporary_child("_draft") as drafts:
+            self._write(rows.select(*self.schema.names, self._key), drafts, self._key)
+            for name in (f"{self._key}={number}" for number in missing):
+                if not (drafts / name).exists():
+                    (drafts / name / "_empty.json").write_json(None)
+                (drafts / name).publish_as(current / name)
+
+    def replace(self, rows: DataFrame, *, forget_batches: bool = False) -> None:
+        """Make ``rows``, which may be derived from this table, its whole content.
+
+        The batches so far still count as added, unless they are to be forgotten.
+        """
+        earlier = [] if forget_batches else [*self._earlier_batches(), *self.batch_numbers()]
         with self._generation_folder(self._generation() + 1).drafted() as draft:
             self._write(rows.select(*self.schema.names), draft / f"{self._key}={_NULL_PARTITION}")
+            (draft / _EARLIER_NOTE).write_json(earlier)
 
     def compact(self) -> None:
         """Merge the small files of many batches. Run it after the writing job stopped cleanly."""
@@ -86,10 +106,7 @@ class BatchTable:
 
     def read_with_batches(self, without: Collection[int] = ()) -> DataFrame:
         """The rows and their ``batch_no``, which is null for initial and replacing rows."""
-        rows = self._read_all().select(*self.schema.names, self._key)
-        if without:
-            rows = rows.where(F.col(self._key).isNull() | ~F.col(self._key).isin(*without))
-        return rows
+        return self._without(self._read_all(), without).select(*self.schema.names, self._key)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the highest batch, or of the highest one below ``before``."""
@@ -99,38 +116,58 @@ class BatchTable:
         folder = self._batch_folder(self._generation(), numbers[-1])
         return self.spark.read.schema(self.schema).options(**_ALL_FILES).parquet(folder.path)
 
-    def watch(self) -> DataFrame:
+    def watch(self, **options: int) -> DataFrame:
         """A stream of the appended rows and their ``batch_no``. A trigger holds whole batches."""
         batches = self.folder / "generation=*" / f"{self._key}={ANY_NUMBER}"
         number = F.regexp_extract("_metadata.file_path", f".*/{self._key}=(-?[0-9]+)/", 1)
-        rows = self.spark.readStream.schema(self.schema).options(**_ALL_FILES).parquet(batches.path)
+        reader = self.spark.readStream.options(**_ALL_FILES, **ANY_FILE_AGE, **options)
+        rows = reader.schema(self.schema).parquet(batches.path)
         return rows.withColumn(self._key, number.cast("long"))
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether the batch was ever added, even if its rows have been replaced since."""
-        generations = self.folder.numbers("generation")
-        return any(self._batch_folder(number, batch_no).exists() for number in generations)
+        folder = self._batch_folder(self._generation(), batch_no)
+        return folder.exists() or batch_no in self._earlier_batches()
+
+    def next_batch_no(self) -> int:
+        """The number after all that were ever added, for a writer that has none of its own."""
+        return max([-1, *self._earlier_batches(), *self.batch_numbers()]) + 1
+
+    def superseded(self) -> list[Folder]:
+        """The generations that may be dropped, once their readers and streams are through."""
+        return [self._generation_folder(n) for n in self.folder.numbers("generation")[:-1]]
 
     def batch_numbers(self) -> list[int]:
         """The batches added since the rows were last replaced."""
-        return self._generation_folder(self._generation()).numbers(self._key)
+        return self._current().numbers(self._key)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.parquet(folder.path)
+    def _write(self, rows: DataFrame, folder: Folder, *partitions: str) -> None:
+        rows.write.partitionBy(*partitions).parquet(folder.path)
 
-    def _read_all(self, **partitions: DataType) -> DataFrame:
-        """The rows, with their batch and any further ``partitions`` that `_write` made."""
+    def _read_all(self) -> DataFrame:
         generation = self._generation()
-        folder = self._generation_folder(generation)
-        schema = struct_of(self.schema, **{self._key: LongType()}, **partitions)
-        if folder.exists():
-            rows = self.spark.read.schema(schema).parquet(folder.path)
-        else:
-            rows = no_rows(self.spark, schema)
+        rows = self._read_folder(self._generation_folder(generation))
         if generation == 0 and self._initial_rows is not None:
             return union_all([rows, self._initial_rows])
         return rows
 
+    def _read_folder(self, folder: Folder) -> DataFrame:
+        schema = struct_of(self.schema, **{self._key: LongType()})
+        if not folder.exists():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(folder.path)
+
+    def _without(self, rows: DataFrame, batches: Collection[int]) -> DataFrame:
+        number = F.col(self._key)
+        return rows.where(number.isNull() | ~number.isin(*batches)) if batches else rows
+
+    def _holds_plain_files(self) -> bool:
+        return self.folder.is_file() or bool(self.folder.names("*.parquet"))
+
+    def _earlier_batches(self) -> list[int]:
+        note = self._current() / _EARLIER_NOTE
+        return note.read_json() if note.exists() else []
+
     def _read_initial(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
@@ -149,6 +186,9 @@ class BatchTable:
     def _generation(self) -> int:
         return max(self.folder.numbers("generation"), default=0)
 
+    def _current(self) -> Folder:
+        return self._generation_folder(self._generation())
+
     def _generation_folder(self, generation: int) -> Folder:
         return self.folder / f"generation={generation}"
 

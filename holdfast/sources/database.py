@@ -1,5 +1,6 @@
 """The relational table that a dashboard serves predictions from, reached over JDBC."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +21,13 @@ DATABASE_URL = "spark.holdfast.database.url"
 ROWS_PER_INSERT = 500
 _LOAD_ATTEMPTS = 3
 
+# Up to this many customers are looked up by their keys. For more, reading all keys is cheaper.
+_MOST_KEYS_LOOKED_UP = 10_000
+
+# What may stand in a string literal of any dialect, and what also sorts alike in all of them.
+_QUOTABLE = re.compile(r"[^'\\\x00-\x1f]*")
+_SORTABLE = re.compile(r"[A-Za-z0-9_.-]*")
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -29,6 +37,7 @@ class Dialect:
     long_text: str
     time: str
     key: str = "PRIMARY KEY (customer_id)"
+    one_row_after: str = "LIMIT 1 OFFSET {}"
 
 
 DIALECTS = {
@@ -41,6 +50,7 @@ DIALECTS = {
         "VARCHAR(29)",
         "id_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH(customer_id)), "
         "PRIMARY KEY (customer_id, id_length)",
+        "OFFSET {} ROWS FETCH NEXT ROW ONLY",
     ),
 }
 
@@ -70,11 +80,11 @@ def configured_connection(spark: SparkSession) -> Connection:
     return Connection(url)
 
 
-def default_connection(spark: SparkSession) -> Connection:
-    """The configured database, or else a new embedded one in scratch space."""
+def default_connection(spark: SparkSession, folder: str | None = None) -> Connection:
+    """The configured database, or else an embedded one in ``folder`` or in scratch space."""
     if spark.conf.get(DATABASE_URL, None):
         return configured_connection(spark)
-    return embedded_database(job_folder(spark))
+    return embedded_database(job_folder(spark, folder))
 
 
 def embedded_database(folder: Folder) -> Connection:
@@ -110,12 +120,15 @@ class PredictionDatabase:
         self.connection = connection
 
     def create_table(self) -> None:
-        """Create the table unless it is there."""
+        """Create the table, and the index that reports need, unless it is there."""
+        table = self.connection.table
         with self._statement() as statement:
             try:
-                statement.executeQuery(f"SELECT 1 FROM {self.connection.table} WHERE 1 = 0")
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
             except Py4JJavaError:
                 statement.executeUpdate(table_definition(self.connection))
+                index = f"{table.rpartition('.')[2]}_by_time"
+                statement.executeUpdate(f"CREATE INDEX {index} ON {table} (prediction_time)")
 
     def insert(self, predictions: DataFrame) -> None:
         """Insert the customers that the table lacks. No row is updated.
@@ -133,15 +146,17 @@ class PredictionDatabase:
     def read(
         self, columns: Sequence[str] = STORED_COLUMNS, since: datetime | None = None
     ) -> DataFrame:
-        """The rows from ``since`` on. Each connection reads its own stretch of time."""
+        """The rows from ``since`` on. Each connection reads an equal stretch of the keys."""
         as_text = "CAST(prediction_time AS CHAR(29)) AS time_text"
         source = f"SELECT {', '.join(STORED_COLUMNS)}, {as_text} FROM {self.connection.table}"
-        rows = self._query(source, self._time_slices(since)).toDF(*STORED_COLUMNS, "time_text")
+        if since is not None:
+            source += f" WHERE prediction_time >= {_time_literal(since)}"
+        rows = self._query(source, self._key_slices()).toDF(*STORED_COLUMNS, "time_text")
         rows = rows.withColumn("prediction_time", F.col("time_text").cast("timestamp_ntz"))
         return rows.select(*columns)
 
     def _insert_missing(self, predictions: DataFrame) -> None:
-        new_rows = predictions.join(self.read(["customer_id"]), "customer_id", "left_anti")
+        new_rows = predictions.join(self._keys_among(predictions), "customer_id", "left_anti")
         (
             new_rows.select(*STORED_COLUMNS)
             .withColumn("prediction_time", F.col("prediction_time").cast("string"))
@@ -150,23 +165,36 @@ class PredictionDatabase:
             .jdbc(self.connection.url, self.connection.table, "append", self._properties())
         )
 
-    def _time_slices(self, since: datetime | None) -> list[str]:
-        ends = (
-            "SELECT CAST(MIN(prediction_time) AS CHAR(29)) AS earliest, "
-            f"CAST(MAX(prediction_time) AS CHAR(29)) AS latest FROM {self.connection.table}"
-        )
-        texts = self._query(ends).first()
-        if texts[0] is None:
-            return ["1 = 0"]
-        earliest, latest = (datetime.fromisoformat(text.strip()) for text in texts)
-        earliest = max(earliest, since or earliest)
-        step = (max(latest, earliest) - earliest) / self.connection.max_connections
-        starts = sorted({earliest + n * step for n in range(self.connection.max_connections)})
-        lower = [f"prediction_time >= {_time_literal(start)}" for start in starts]
-        upper = [f" AND prediction_time < {_time_literal(start)}" for start in starts[1:]]
-        return [low + high for low, high in zip(lower, [*upper, ""], strict=True)]
-
-    def _query(self, sql: str, slices: list[str] | None = None) -> DataFrame:
+    def _keys_among(self, predictions: DataFrame) -> DataFrame:
+        """At least those of the predictions' customers that the table holds."""
+        ids = [key for (key,) in predictions.select("customer_id").take(_MOST_KEYS_LOOKED_UP + 1)]
+        if len(ids) > _MOST_KEYS_LOOKED_UP or not all(map(_QUOTABLE.fullmatch, ids)):
+            slices = self._key_slices()
+        else:
+            groups = [ids[at : at + ROWS_PER_INSERT] for at in range(0, len(ids), ROWS_PER_INSERT)]
+            slices = ["customer_id IN ('" + "', '".join(group) + "')" for group in groups]
+        keys = self._query(f"SELECT customer_id FROM {self.connection.table}", slices or ["1 = 0"])
+        return keys.toDF("customer_id").coalesce(self.connection.max_connections)
+
+    def _key_slices(self) -> list[str]:
+        """Conditions that cut the table into equal parts, at keys read off its primary index."""
+        table, parts = self.connection.table, self.connection.max_connections
+        key_at = f"SELECT customer_id FROM {table} ORDER BY customer_id "
+        key_at += self.connection.dialect.one_row_after
+        with self._statement() as statement:
+
+            def value_of(sql: str) -> str:
+                result = statement.executeQuery(sql)
+                return result.getString(1) if result.next() else ""
+
+            size = int(value_of(f"SELECT COUNT(*) FROM {table}"))
+            keys = [value_of(key_at.format(size * part // parts)) for part in range(1, parts)]
+        cuts = sorted({_SORTABLE.match(key)[0] for key in keys})
+        lower = ["1 = 1", *[f"customer_id >= '{cut}'" for cut in cuts]]
+        upper = [*[f"customer_id < '{cut}'" for cut in cuts], "1 = 1"]
+        return [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
+
+    def _query(self, sql: str, slices: list[str]) -> DataFrame:
         return self.spark.read.jdbc(
             self.connection.url, f"({sql}) q", predicates=slices, properties=self._properties()
         )

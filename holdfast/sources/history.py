@@ -1,6 +1,7 @@
 """The training history: raw records, kept unfilled so that every refit starts afresh."""
 
 import logging
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,6 +32,25 @@ class History(BatchTable):
     ) -> None:
         super().__init__(spark, path, HISTORY_SCHEMA, initial)
 
+    def reserve_for(self, writer: str) -> None:
+        """Batches that cannot be read belong to no one."""
+        self.set_aside_damage()
+        super().reserve_for(writer)
+
+    def set_aside_damage(self) -> None:
+        """If the history's own files cannot be read, go on with a new and empty generation."""
+        current = self._current()
+        if current.exists() and _if_readable(lambda: self._read_folder(current), current) is None:
+            self.replace(no_rows(self.spark, self.schema), forget_batches=True)
+
+    def _holds_plain_files(self) -> bool:
+        """Damaged files are no history that would be lost, so the job starts beside them."""
+        if self.folder.is_file() or not self.folder.names("*.parquet"):
+            return self.folder.is_file()
+        files = self.folder / "*.parquet"
+        reader = self.spark.read.schema(RECORD_SCHEMA)
+        return _if_readable(lambda: reader.parquet(files.path), files) is not None
+
     def _read_initial(self, path: str) -> DataFrame:
         return history_if_readable(self.spark, path)
 
@@ -51,16 +71,8 @@ def read_history(spark: SparkSession, path: Location) -> DataFrame:
 
 def history_if_readable(spark: SparkSession, path: Location) -> DataFrame:
     """As `read_history`, but a missing or unreadable folder is logged and gives no rows."""
-    try:
-        records = read_history(spark, path)
-        log.info("The history at %s holds %d records", path, records.count())
-    except (PySparkException, Py4JJavaError) as error:
-        sign = next((sign for sign in _NO_HISTORY_SIGNS if sign in str(error)), None)
-        if sign is None:
-            raise
-        log.warning("Going on without the history at %s: %s", path, sign)
-        return no_rows(spark, HISTORY_SCHEMA)
-    return records
+    records = _if_readable(lambda: read_history(spark, path), path)
+    return no_rows(spark, HISTORY_SCHEMA) if records is None else records
 
 
 def describe_history(records: DataFrame) -> DataFrame:
@@ -72,3 +84,16 @@ def describe_history(records: DataFrame) -> DataFrame:
         F.count_if(F.col("churn") == 0).alias("retained"),
         F.when(F.count("*") > 0, "warm").otherwise("cold").alias("start_mode"),
     )
+
+
+def _if_readable(read: Callable[[], DataFrame], path: Location) -> DataFrame | None:
+    try:
+        records = read()
+        log.info("The history at %s holds %d records", path, records.count())
+    except (PySparkException, Py4JJavaError) as error:
+        sign = next((sign for sign in _NO_HISTORY_SIGNS if sign in str(error)), None)
+        if sign is None:
+            raise
+        log.warning("Going on without the history at %s: %s", path, sign)
+        return None
+    return records

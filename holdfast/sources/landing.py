@@ -6,14 +6,11 @@ from pyspark.sql.types import StringType
 
 from holdfast.functions.values import nan_as_null
 from holdfast.operators.landing import CSV_DIALECT, RECORD_TEXT_SCHEMA
-from holdfast.runtime.folders import Folder, Location
+from holdfast.runtime.folders import ANY_FILE_AGE, Folder, Location
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA, struct_of
 
 RECORDS_PER_FILE = 1_000
 
-# An upload may keep an old modification time, and Spark would by default ignore it after a week.
-_ANY_FILE_AGE = "36500d"
-
 # The folder is listed in one go, where a pattern in the path would have each poll look up every
 # file. The recursion keeps subfolders from being taken for partitions; the relay skips their files.
 _LIST_THE_FOLDER = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
@@ -41,6 +38,11 @@ def read_landing_csv(spark: SparkSession, folder: Location) -> DataFrame:
     return reader.csv(str(folder))
 
 
+def hidden_landing_files(spark: SparkSession, folder: Location) -> list[str]:
+    """The ``.csv`` files that Spark never lists, because their names start with ``_`` or ``.``."""
+    return sorted(Folder(spark, folder).names("[_.]*.csv"))
+
+
 def watch_landing_csv(spark: SparkSession, folder: Location, multiline: bool = True) -> DataFrame:
     """A stream of the landing rows of each new ``.csv`` file, as yet without their ``place``.
 
@@ -50,7 +52,7 @@ def watch_landing_csv(spark: SparkSession, folder: Location, multiline: bool = T
     root = Folder(spark, folder)
     rows = (
         spark.readStream.schema(struct_of(RECORD_TEXT_SCHEMA, odd_text=StringType()))
-        .options(**CSV_DIALECT, header=True, multiLine=multiline, maxFileAge=_ANY_FILE_AGE)
+        .options(**CSV_DIALECT, header=True, multiLine=multiline, **ANY_FILE_AGE)
         .options(columnNameOfCorruptRecord="odd_text", maxFilesPerTrigger=_FILES_PER_TRIGGER)
         .options(**_LIST_THE_FOLDER)
         .csv(root.path)

@@ -1,24 +1,40 @@
 """The prediction store: one row of the stored columns per customer."""
 
-from collections.abc import Sequence
+import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from holdfast.functions.times import month_start
-from holdfast.operators.admission import accepted, apply_saves, first_write_wins, rejected
+from holdfast.operators.admission import accepted, apply_saves, first_write_wins, latest_saves
+from holdfast.operators.frames import no_rows, union_all
+from holdfast.operators.joins import broadcast_if, fits_broadcast
+from holdfast.operators.ranking import first_per_key
 from holdfast.runtime.folders import Folder, Location
-from holdfast.runtime.scratch import cached
-from holdfast.schema import PREDICTION_SCHEMA
+from holdfast.runtime.scratch import materialize, scratch_scope
+from holdfast.schema import PREDICTION_SCHEMA, STORED_COLUMNS, struct_of
 from holdfast.sources.batch_table import BatchTable
 
+TARGET_FILE_BYTES = 256 * 2**20
+
+# More customers than this lie in most files anyway, so their ids are not fetched to skip any.
+MOST_IDS_LOOKED_UP = 100_000
+
+_RANGES_NOTE = "_ranges.json"
+_REPLACES_NOTE = "_replaces.json"
+_PARTITIONED = struct_of(PREDICTION_SCHEMA, batch_no=LongType(), month=DateType())
+
 
 class PredictionStore(BatchTable):
     """A batch table of predictions, with the two writes that keep ``customer_id`` unique.
 
     Its files are partitioned by month. Spark cannot skip Parquet row groups by a time without a
-    zone, so a report on the last few days would otherwise read the whole store.
+    zone, so a report on the last few days would otherwise read the whole store. Compaction sorts
+    each month by id and notes the range of every file, so that a few customers are found, and
+    updated, in a few files. An update writes those files anew, as a *revision* that replaces them.
     """
 
     def __init__(
@@ -26,42 +42,129 @@ class PredictionStore(BatchTable):
     ) -> None:
         super().__init__(spark, path, PREDICTION_SCHEMA, initial)
 
-    def insert(
-        self, rows: DataFrame, order: Sequence[str], batch_no: int, refused: BatchTable
-    ) -> None:
-        """Add each new customer's first row by ``order``. The others go to ``refused``."""
-        if self.has_batch(batch_no):
-            return
-        with cached(first_write_wins(rows, self.read(), order)) as judged:
-            # The store is written last, because that marks the whole batch as done.
-            refused.append(rejected(judged), batch_no)
-            self.append(accepted(judged), batch_no)
+    def insert(self, rows: DataFrame, order: Sequence[str], journal: BatchTable) -> None:
+        """Add each new customer's first row by ``order``, which also tells the rows apart.
+
+        The ``journal`` keeps every row with its ``outcome``, and so the refused ones. A row that it
+        holds is not offered again, and an insert that was cut short is completed from it.
+        """
+
+        def store_the_accepted() -> None:
+            for batch_no in journal.batch_numbers()[-1:]:
+                self.append(accepted(journal.read_latest()), batch_no)
+
+        store_the_accepted()
+        fresh = rows.join(journal.read().select(*order), list(order), "left_anti")
+        if not fresh.isEmpty():
+            judged = first_write_wins(fresh, self.read_for(rows), order)
+            journal.append(judged, self.next_batch_no())
+            store_the_accepted()
 
     def upsert(self, saves: DataFrame) -> None:
-        """Let each customer's highest ``save_no`` replace or insert their row."""
-        self.replace(apply_saves(self.read(), saves))
+        """Let each customer's highest ``save_no`` replace or insert their row.
 
-    def compact(self) -> None:
-        """Gather each month's rows as well. Spark splits a large month over many tasks."""
-        dated = self.read().withColumn("month", month_start(F.col("prediction_time")))
-        self.replace(dated.hint("rebalance", "month"))
+        A new customer's first save is appended as a batch, which `watch` shows. Then only the files
+        that hold an outdated row are rewritten. Saves that change nothing write nothing.
+        """
+        small = fits_broadcast(saves.select("customer_id"))
+        customers = broadcast_if(small, saves.select("customer_id").distinct())
+
+        def their_rows() -> DataFrame:
+            return self._files_for(saves).join(customers, "customer_id", "left_semi")
+
+        with scratch_scope(self.spark):
+            first = first_per_key(saves, "customer_id", [F.col("save_no")])
+            newcomers = materialize(first.join(their_rows(), "customer_id", "left_anti"))
+            if not newcomers.isEmpty():
+                self.append(newcomers, self.next_batch_no())
+            latest = materialize(latest_saves(saves))
+            wanted = latest.select("customer_id", F.struct(*STORED_COLUMNS).alias("wanted"))
+            outdated = their_rows().join(wanted, "customer_id")
+            outdated = outdated.where(F.struct(*STORED_COLUMNS) != F.col("wanted"))
+            if files := [file for (file,) in outdated.select("file").distinct().collect()]:
+                self._revise(files, latest)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the store in files of about the target size, unless it is as this last left it.
+
+        Run it while no job writes. Readers see the old files until all new ones are there.
+        """
+        if (self._current() / _RANGES_NOTE).exists():
+            if not self.batch_numbers() and not self._revisions():
+                return
+        sizes = F.count("*"), F.count_distinct("month"), F.sum("file_bytes")
+        files, months, size = self.data_files().agg(*sizes).first()
+        # A task starts a new file with each month, so this makes fewer files than there were.
+        tasks = max(1, min(math.ceil((size or 0) / target_file_bytes), files - months))
+        order = ["month", "customer_id"]
+        clustered = _dated(self.read()).repartitionByRange(tasks, *order)
+        self.replace(clustered.sortWithinPartitions(*order))
+        ranges = self._read_all().groupBy("file").agg(F.min("customer_id"), F.max("customer_id"))
+        (self._current() / _RANGES_NOTE).write_json(ranges.collect())
 
     def read_since(self, start: Column) -> DataFrame:
         """The predictions from a constant time on. The files of earlier months are not opened."""
         month = F.col("month")
         return (
-            self._read_all(month=DateType())
+            self._read_all()
             .where(month.isNull() | (month >= month_start(start)))
             .where(F.col("prediction_time") >= start)
-            .select(*self.schema.names)
+            .select(*STORED_COLUMNS)
         )
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        dated = rows.withColumn("month", month_start(F.col("prediction_time")))
-        dated.write.partitionBy("month").parquet(folder.path)
+    def read_for(self, customers: DataFrame, without: Collection[int] = ()) -> DataFrame:
+        """The rows of the files that may hold a ``customer_id``, less those of some batches."""
+        return self._without(self._files_for(customers), without).select(*STORED_COLUMNS)
+
+    def data_files(self) -> DataFrame:
+        """Each ``file`` that holds current rows, with its ``file_bytes`` and ``month``."""
+        return self._read_all().select("file", "file_bytes", "month").distinct()
+
+    def _files_for(self, customers: DataFrame) -> DataFrame:
+        rows, note = self._read_all(), self._current() / _RANGES_NOTE
+        if not note.exists():
+            return rows
+        fetched = customers.select("customer_id").dropna().take(MOST_IDS_LOOKED_UP + 1)
+        if len(fetched) > MOST_IDS_LOOKED_UP:
+            return rows
+        ids, ranges = sorted(row.customer_id for row in fetched), note.read_json()
+        others = [f for f, low, high in ranges if bisect_left(ids, low) == bisect_right(ids, high)]
+        return rows.where(~F.col("file").isin(others))
+
+    def _revise(self, files: list[str], saves: DataFrame) -> None:
+        rows = self._read_all().where(F.col("file").isin(files)).select(*STORED_COLUMNS)
+        revised = apply_saves(rows, saves.join(rows, "customer_id", "left_semi"))
+        revision = self._revision_folder() / f"revision={len(self._revisions())}"
+        with revision.drafted() as draft:
+            self._write(_dated(revised).hint("rebalance", "month"), draft)
+            (draft / _REPLACES_NOTE).write_json(files)
+
+    def _revision_folder(self) -> Folder:
+        return self.folder / "revisions" / f"generation={self._generation()}"
+
+    def _revisions(self) -> list[Folder]:
+        folder = self._revision_folder()
+        return [folder / f"revision={number}" for number in folder.numbers("revision")]
+
+    def _write(self, rows: DataFrame, folder: Folder, *partitions: str) -> None:
+        _dated(rows).write.partitionBy(*partitions, "month").parquet(folder.path)
+
+    def _read_all(self) -> DataFrame:
+        revisions = self._revisions()
+        rows = union_all([super()._read_all(), *map(self._read_folder, revisions)])
+        replaced = [file for folder in revisions for file in (folder / _REPLACES_NOTE).read_json()]
+        return rows.where(~F.col("file").isin(replaced)) if replaced else rows
+
+    def _read_folder(self, folder: Folder) -> DataFrame:
+        if not folder.exists():
+            schema = struct_of(_PARTITIONED, file=StringType(), file_bytes=LongType())
+            return no_rows(self.spark, schema)
+        return _with_files(self.spark.read.schema(_PARTITIONED).parquet(folder.path))
 
     def _read_initial(self, path: str) -> DataFrame:
-        return read_predictions(self.spark, path)
+        if self.is_at(Folder(self.spark, path)):
+            return PredictionStore(self.spark, path)._read_all().drop("batch_no")
+        return _with_files(self.spark.read.schema(PREDICTION_SCHEMA).parquet(path))
 
 
 def read_predictions(spark: SparkSession, path: Location, since: Column | None = None) -> DataFrame:
@@ -71,3 +174,21 @@ def read_predictions(spark: SparkSession, path: Location, since: Column | None =
         return store.read() if since is None else store.read_since(since)
     rows = spark.read.schema(PREDICTION_SCHEMA).parquet(str(path))
     return rows if since is None else rows.where(F.col("prediction_time") >= since)
+
+
+def read_predictions_for(path: Location, customers: DataFrame) -> DataFrame:
+    """At least the predictions of ``customers``, from as few files as the layout allows."""
+    spark = customers.sparkSession
+    if PredictionStore.is_at(Folder(spark, path)):
+        return PredictionStore(spark, path).read_for(customers)
+    return read_predictions(spark, path)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_start(F.col("prediction_time")))
+
+
+def _with_files(scan: DataFrame) -> DataFrame:
+    """Add each row's file, by a name that survives moving the store. Filters on it skip files."""
+    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+    return scan.select("*", file, F.col("_metadata.file_size").alias("file_bytes"))

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast import schema
-from holdfast.runtime.folders import Folder
+from holdfast.runtime.folders import ANY_FILE_AGE, Folder
 from holdfast.sources.history import read_history
-from holdfast.sources.store import read_predictions
+from holdfast.sources.store import read_predictions, read_predictions_for
 
 SCHEMAS = {
     "customer_records": schema.DELIVERED_RECORD_SCHEMA,
@@ -44,7 +44,8 @@ class Tables:
         if path.is_file():
             # A file stream needs a folder or a pattern, so a lone file is named by a pattern.
             path = self.path(f"{{{table}}}")
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(path.path)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
+        return reader.parquet(path.path)
 
     def records(self) -> DataFrame:
         return self.read("customer_records")
@@ -52,5 +53,8 @@ class Tables:
     def predictions(self, since: Column | None = None) -> DataFrame:
         return read_predictions(self.spark, self.path("stored_predictions"), since)
 
+    def predictions_for(self, customers: DataFrame) -> DataFrame:
+        return read_predictions_for(self.path("stored_predictions"), customers)
+
     def history(self) -> DataFrame:
         return read_history(self.spark, self.path("training_history"))

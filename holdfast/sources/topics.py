@@ -1,5 +1,6 @@
 """Topics of keyless messages, on Kafka or in a folder."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -8,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import moment
-from holdfast.runtime.folders import Location
+from holdfast.operators.ranking import number_rows
+from holdfast.runtime.folders import Folder, Location
+from holdfast.runtime.scratch import scratch_scope
 from holdfast.sources.batch_table import BatchTable
 
+MESSAGES_PER_TRIGGER = 5_000
+
+_MESSAGE_COLUMNS = "msg_offset bigint, msg_time timestamp_ntz, payload binary"
+
 
 class Topic(Protocol):
     """Messages come out with ``msg_offset``, ``msg_time`` and ``payload``."""
@@ -32,8 +39,7 @@ class FolderTopic:
     """A topic kept as Parquet files. It keeps one publisher's batches and offsets, exactly once."""
 
     def __init__(self, spark: SparkSession, path: Location) -> None:
-        schema = "msg_offset bigint, msg_time timestamp_ntz, payload binary"
-        self._messages = BatchTable(spark, path, schema)
+        self._messages = BatchTable(spark, path, _MESSAGE_COLUMNS)
 
     def reserve_for(self, publisher: str) -> None:
         self._messages.reserve_for(publisher)
@@ -41,6 +47,12 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         self._messages.append(messages.withColumn("msg_time", moment()), batch_no)
 
+    def publish_missing(self, messages: DataFrame) -> None:
+        """Send, as a further batch, the messages whose ``msg_offset`` the topic does not hold."""
+        missing = messages.join(self._messages.read(), "msg_offset", "left_anti")
+        if not missing.isEmpty():
+            self.publish(missing, self._messages.next_batch_no())
+
     def read(self) -> DataFrame:
         return self._messages.read_with_batches()
 
@@ -48,19 +60,68 @@ class FolderTopic:
         return self._messages.watch()
 
 
+class PacedTopic(FolderTopic):
+    """A folder topic that delivers at most ``limit`` messages a trigger, and delays the rest.
+
+    What is published is cut by offset into segments of that size, however many that makes. A
+    trigger takes the next segment, whose number is its ``batch_no``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: Location, limit: int = MESSAGES_PER_TRIGGER
+    ) -> None:
+        self._messages = _Segments(spark, path, limit)
+
+    def read(self) -> DataFrame:
+        return _numbered_by_segment(super().read())
+
+    def watch(self) -> DataFrame:
+        return _numbered_by_segment(self._messages.watch(maxFilesPerTrigger=1))
+
+
+class _Segments(BatchTable):
+    """Messages in one file a segment, dated by its number: a stream takes files by their date."""
+
+    def __init__(self, spark: SparkSession, path: Location, limit: int) -> None:
+        if limit < 1:
+            raise ValueError(f"The limit must be at least 1, not {limit}")
+        super().__init__(spark, path, _MESSAGE_COLUMNS)
+        self._limit = limit
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        earlier = (self.folder / "generation=*" / "batch_no=*").numbers("segment")
+        segment = F.floor((F.col("row_no") - 1) / self._limit) + max(earlier, default=-1) + 1
+        with scratch_scope(self.spark):
+            numbered = number_rows(rows, [F.col("msg_offset")])
+            segments = numbered.withColumn("segment", segment).drop("row_no").repartition("segment")
+            writer = segments.write.option("maxRecordsPerFile", self._limit)
+            writer.partitionBy("segment").parquet(folder.path)
+        opened = (self.folder / "_opened.json").first_json(time.time_ns() // 10**6)
+        for number in folder.numbers("segment"):
+            files = folder / f"segment={number}"
+            (name,) = files.names("*.parquet")
+            (files / name).set_modified(opened + number)
+
+
+def _numbered_by_segment(messages: DataFrame) -> DataFrame:
+    number = F.regexp_extract(F.input_file_name(), ".*/segment=([0-9]+)/", 1)
+    return messages.withColumn("batch_no", number.cast("long"))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package.
 
     Kafka assigns its own offsets, and a replayed batch is sent again, which the store tolerates
-    because the first write wins. ``options`` are passed on to Spark, for security settings.
+    because the first write wins. Kafka keeps order only within a partition, so each customer's
+    messages go to one, in order. ``options`` are passed on to Spark, for security settings.
     """
 
     spark: SparkSession
     servers: str
     name: str
     partitions: int = 1
-    max_offsets_per_trigger: int | None = 5_000
+    max_offsets_per_trigger: int | None = MESSAGES_PER_TRIGGER
     min_read_tasks: int = 12
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -68,12 +129,11 @@ class KafkaTopic:
         """Kafka takes any number of publishers."""
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:
-        values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self.write_options()).save()
+        self.to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:
         rows = self.spark.read.format("kafka").options(**self.read_options()).load()
-        return self.to_messages(rows).withColumn("batch_no", F.lit(0).cast("long"))
+        return self.in_batches(self.to_messages(rows))
 
     def watch(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options())
@@ -82,12 +142,13 @@ class KafkaTopic:
         return self.to_messages(reader.load())
 
     def write_options(self) -> dict[str, str]:
-        """Wait for the leader's acknowledgement only, and send 16 KiB at a time."""
+        """Wait for the leader's acknowledgement only, and send 16 KiB at a time, in order."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.name,
             "kafka.acks": "1",
             "kafka.batch.size": "16384",
+            "kafka.max.in.flight.requests.per.connection": "1",
             **self.options,
         }
 
@@ -103,6 +164,23 @@ class KafkaTopic:
             **self.options,
         }
 
+    def to_records(self, messages: DataFrame) -> DataFrame:
+        """Messages as Kafka's rows, with each ``partition`` sent by one task in offset order."""
+        customer = F.get_json_object(F.col("payload").cast("string"), "$.customer_id")
+        return (
+            messages.withColumn("partition", F.pmod(F.hash(customer), F.lit(self.partitions)))
+            .repartition("partition")
+            .sortWithinPartitions("msg_offset")
+            .select("partition", F.col("payload").alias("value"))
+        )
+
+    def in_batches(self, messages: DataFrame) -> DataFrame:
+        """Add the ``batch_no`` of the trigger in which a new stream would get each message."""
+        if self.max_offsets_per_trigger is None:
+            return messages.withColumn("batch_no", F.lit(0).cast("long"))
+        place = F.col("msg_offset") - messages.agg(F.min("msg_offset")).scalar()
+        return messages.withColumn("batch_no", F.floor(place / self.max_offsets_per_trigger))
+
     def to_messages(self, rows: DataFrame) -> DataFrame:
         """Kafka's rows as messages. Interleaving the partitions' offsets makes them unique."""
         partition = F.when(F.col("partition") < self.partitions, F.col("partition")).otherwise(

@@ -21,15 +21,20 @@ from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, StreamJob
 SNAPSHOT, NEW_PREDICTION = "predictions", "new_prediction"
 
 
-def send_snapshot(predictions: DataFrame, topic: Topic, k: int = FEED_ROWS) -> None:
-    """Publish one message that lists the ``k`` newest predictions, newest first."""
+def send_snapshot(
+    predictions: DataFrame, topic: Topic, connection_no: int = 0, k: int = FEED_ROWS
+) -> None:
+    """Answer a connection with one message that lists the ``k`` newest predictions, newest first.
+
+    The message's offset is the connection's number. A folder topic answers each number once.
+    """
     entries = numbered_head(predictions, k, newest_first()).agg(
         F.array_sort(F.collect_list(named_struct(place=F.col("place"), data=_data()))).alias("list")
     )
     message = named_struct(type=SNAPSHOT, data=F.col("list.data"))
     payload = json_payload(message).alias("payload")
-    offset = F.lit(0).cast("long").alias("msg_offset")
-    topic.publish(entries.select(offset, payload), BEFORE_FIRST_TRIGGER)
+    offset = F.lit(connection_no).cast("long").alias("msg_offset")
+    topic.publish(entries.select(offset, payload), BEFORE_FIRST_TRIGGER - connection_no)
 
 
 def feed_saves(saves: DataFrame, topic: Topic, job: StreamJob) -> StreamingQuery:
@@ -49,7 +54,7 @@ def prediction_feed(store: PredictionStore, topic: Topic, job: StreamJob) -> Str
     return job.for_each_trigger(store.watch().select(_event()), publish)
 
 
-def read_feed(messages: DataFrame) -> DataFrame:
+def read_feed(messages: DataFrame, *keep: Column) -> DataFrame:
     """The predictions in feed messages. ``seq_no`` is a place in the snapshot, or the offset."""
     envelope = F.from_json(F.col("payload").cast("string"), "type string, data string")
     # Spark reads a lone object as a list of one, which serves both kinds of message.
@@ -59,10 +64,17 @@ def read_feed(messages: DataFrame) -> DataFrame:
     return (
         messages.select("msg_offset", envelope.alias("envelope"))
         .select("msg_offset", F.col("envelope.type").alias("event_type"), entries)
-        .select("event_type", seq_no.alias("seq_no"), "col.*")
+        .select(*keep, "event_type", seq_no.alias("seq_no"), "col.*")
     )
 
 
+def read_snapshots(messages: DataFrame) -> DataFrame:
+    """The predictions that each ``connection_no`` was sent, with their ``place``."""
+    entries = read_feed(messages, F.col("msg_offset")).where(F.col("event_type") == SNAPSHOT)
+    numbers = ("int(msg_offset) AS connection_no", "int(seq_no) AS place")
+    return entries.selectExpr(*numbers, *STORED_COLUMNS)
+
+
 def _event() -> Column:
     return json_payload(named_struct(type=NEW_PREDICTION, data=_data())).alias("payload")
 

@@ -16,7 +16,7 @@ from holdfast.operators.frames import aliased, union_all
 from holdfast.operators.joins import broadcast_if, fits_broadcast
 from holdfast.operators.kpis import TALLY_COLUMNS, headline, tally, tally_sums
 from holdfast.runtime.scratch import cached
-from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, LiveView, StreamJob
+from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, LiveView, Step, StreamJob
 
 _COLUMNS = (
     "customer_id",
@@ -33,11 +33,13 @@ def running_kpis(
     job: StreamJob,
     clock: datetime,
     days: int = DEFAULT_TIMEFRAME,
+    predictions_for: Step | None = None,
 ) -> LiveView:
     """The figures of each subscription type, with every customer at their highest ``save_no``.
 
     ``predictions`` is the store before the first save, and must be the same at every restart.
-    Saves may come in any order.
+    Saves may come in any order. ``predictions_for`` gives the part of that store which holds some
+    customers; without it, every trigger scans the whole.
     """
     stored = filter_timeframe(predictions, clock, days).select(*_COLUMNS)
     saves = saves.select("save_no", *_COLUMNS)
@@ -57,7 +59,9 @@ def running_kpis(
         applied.append(latest_saves(new_saves), trigger_no)
         incoming = applied.read_latest()
         customers = incoming.select("customer_id")
-        known = union_all([applied.read_with_batches(without=[trigger_no]), stored]).join(
+        nearby = predictions_for(customers) if predictions_for else predictions
+        nearby = filter_timeframe(nearby, clock, days).select(*_COLUMNS)
+        known = union_all([applied.read_with_batches(without=[trigger_no]), nearby]).join(
             broadcast_if(fits_broadcast(customers), customers), "customer_id", "left_semi"
         )
         with cached(latest_saves(known.select(*incoming.columns))) as before:

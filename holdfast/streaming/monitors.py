@@ -16,7 +16,7 @@ from holdfast.operators.sampling import (
     shed_load,
 )
 from holdfast.schema import struct_of
-from holdfast.streaming.jobs import LiveView, StreamJob
+from holdfast.streaming.jobs import LiveView, Step, StreamJob
 from holdfast.streaming.scoring import PREVIEW_RECORDS
 
 # A sketch keeps 2**14 hashes: it is exact up to that many ids, and beyond errs by about 0.8%.
@@ -113,8 +113,11 @@ def track_intake(messages: DataFrame, job: StreamJob) -> LiveView:
     return LiveView(job.for_each_trigger(sizes, count), read)
 
 
-def track_accuracy(records: DataFrame, predictions: DataFrame, job: StreamJob) -> LiveView:
-    """Per batch, how its labels agree with the stored classes, and the ``running_accuracy``."""
+def track_accuracy(records: DataFrame, predictions_for: Step, job: StreamJob) -> LiveView:
+    """Per batch, how its labels agree with the stored classes, and the ``running_accuracy``.
+
+    ``predictions_for`` gives the part of the store that holds the customers of some records.
+    """
     counts = ("labeled", "matched", "agreed")
 
     def merge(parts: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def track_accuracy(records: DataFrame, predictions: DataFrame, job: StreamJob) -
     return job.keep_parts(
         records.select("batch_no", "customer_id", "churn"),
         ", ".join(f"{name} bigint" for name in ("batch_no", *counts)),
-        lambda rows: label_agreement(rows, predictions),
+        lambda rows: label_agreement(rows, predictions_for(rows)),
         merge,
     )
 

@@ -1,5 +1,7 @@
 """The relay: every record of every new landing file becomes one message on the topic."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from holdfast.operators.landing import (
 from holdfast.operators.messages import encode_records
 from holdfast.runtime.folders import Location
 from holdfast.runtime.scratch import cached
-from holdfast.sources.landing import watch_landing_csv
+from holdfast.sources.landing import hidden_landing_files, watch_landing_csv
 from holdfast.sources.topics import Topic
 from holdfast.streaming.jobs import LiveView, StreamJob
 
+log = logging.getLogger(__name__)
+
 POLL_INTERVAL = "10 seconds"
 
 
@@ -27,7 +31,9 @@ def relay_folder(
     exclude: str = EXCLUDED_NAME,
     multiline: bool = True,
 ) -> LiveView:
-    """Watch a landing folder and `relay` its files."""
+    """Watch a landing folder and `relay` its files. Hidden ones are reported at the start."""
+    for name in hidden_landing_files(job.folder.spark, folder):
+        log.warning("Skipping the hidden landing file %s; rename it to have it relayed", name)
     return relay(watch_landing_csv(job.folder.spark, folder, multiline), topic, job, exclude)
 
 

@@ -18,7 +18,8 @@ from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA
 from holdfast.sources import synthetic
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
-from holdfast.sources.topics import FolderTopic, KafkaTopic
+from holdfast.sources.topics import FolderTopic, KafkaTopic, PacedTopic
+from holdfast.streaming.drain import drain_topic
 from holdfast.streaming.jobs import StreamJob
 from holdfast.streaming.relay import relay_folder
 from tests import awkward
@@ -66,6 +67,23 @@ def test_the_relay_takes_each_new_csv_file_once_oldest_first(landing, topic, job
     assert published_ids(topic) == ["b1", "b2", "a1", "late"]
 
 
+def test_hidden_files_are_reported_as_skipped(landing, topic, job, caplog):
+    land(landing / "_b.csv", line("hidden"))
+    relay_folder(landing, topic, job).finish()
+    assert "hidden landing file _b.csv" in caplog.text
+
+
+def test_a_paced_topic_keeps_its_limit_over_any_number_of_triggers_and_restarts(spark, folder, job):
+    topic = PacedTopic(spark, folder / "topic", limit=2)
+    messages = encode_records(records(spark, *[{"msg_offset": 3 * n} for n in range(47)]))
+    for waiting in (messages.where("msg_offset < 12"), messages.repartition(4)):
+        topic.publish_missing(waiting)
+        drained = drain_topic(topic, folder / "records", job).finish()
+    expected = [(n // 2, 3 * n) for n in range(47)]
+    assert rows_of(drained, "trigger_no", "msg_offset") == expected
+    assert rows_of(topic.read(), "batch_no", "msg_offset") == expected
+
+
 def test_a_second_relay_is_refused_and_not_taken_for_a_replay(landing, topic, job, folder):
     land(landing / "a.csv", line("a1"))
     relay_folder(landing, topic, job).finish()
@@ -170,3 +188,19 @@ def test_kafka_offsets_are_made_unique_across_partitions(spark):
     assert rows_of(messages) == [(offset, sent.replace(tzinfo=None), b"{}") for offset in (10, 11)]
     with pytest.raises(PySparkException, match="more than 1 partitions"):
         KafkaTopic(spark, "broker:9092", "records").to_messages(fetched).collect()
+
+
+def test_kafka_gets_each_customers_messages_in_order_in_one_partition(spark):
+    sent = records(spark, *[{"customer_id": str(n % 5), "age": n} for n in range(50)])
+    topic = KafkaTopic(spark, "broker:9092", "records", partitions=3)
+    by_customer = {}
+    for partition, value in topic.to_records(encode_records(sent).repartition(4)).collect():
+        message = json.loads(value)
+        by_customer.setdefault((message["customer_id"], partition), []).append(message["age"])
+    assert sorted(by_customer.values()) == [list(range(first, 50, 5)) for first in range(5)]
+
+
+def test_kafka_messages_are_numbered_by_the_trigger_that_takes_them(spark):
+    topic = KafkaTopic(spark, "broker:9092", "records", max_offsets_per_trigger=2)
+    retained = records(spark, *[{"msg_offset": offset} for offset in range(101, 106)])
+    assert values_of(topic.in_batches(retained), "batch_no") == [0, 0, 1, 1, 2]

@@ -1,7 +1,6 @@
 """Preprocessing, training, scoring and the studies of the model."""
 
 import math
-import re
 from collections import defaultdict
 from statistics import mean
 
@@ -24,7 +23,7 @@ from holdfast.operators.evaluation import area_under_roc
 from holdfast.operators.sampling import in_test_set, with_row_id
 from holdfast.plans import models, rules_sql
 from holdfast.plans.common import SCORING_CLOCK
-from holdfast.schema import STORED_COLUMNS
+from holdfast.schema import FEATURE_FIELDS, STORED_COLUMNS
 from holdfast.sources.store import read_predictions
 from holdfast.sources.tables import Tables
 from tests import awkward
@@ -52,7 +51,7 @@ def test_unknown_and_null_categories_encode_as_zeros(spark):
     seen = records(spark, *[{"gender": gender} for gender in ["b", "b", "c", "", None]])
     incoming = records(spark, *[{"gender": gender} for gender in ["b", "", "c", "B", None]])
     encoded = features.one_hot(incoming, features.fit_categories(seen))
-    in_order = rows_of(encoded, "msg_offset", "gender_index", "gender_encoded")
+    in_order = rows_of(encoded, "msg_offset", "gender_index", vector_to_array("gender_encoded"))
     assert [row[1:] for row in in_order] == [
         (0, [1, 0, 0]),
         (1, [0, 1, 0]),
@@ -73,9 +72,13 @@ def test_a_vector_holds_numbers_then_blocks_and_ignores_an_earlier_fit(spark):
     ]
 
 
-def test_too_many_categories_fail_the_fit_instead_of_being_cut(spark):
-    with pytest.raises(ValueError, match="more than 3 categories"):
-        features.fit_categories(records(spark, {}, {"gender": "Male"}), max_categories=3)
+def test_any_number_of_categories_is_fitted_into_sparse_vectors(spark):
+    history = records(spark, *[{"subscription_type": f"{n:05d}"} for n in range(10_001)])
+    space = features.fit_features(history)
+    prepared = features.prepare_features(records(spark, {"subscription_type": "10000"}), space)
+    assert len(prepared.first().features.values) == 10
+    described = features.describe_vectors(prepared, space)
+    assert rows_of(described, "vector_size", "subscription_type_slot") == [(10_010, 10_008)]
 
 
 def test_the_inlined_forest_scores_as_mllib_does(spark, tables, training, awkward_dir):
@@ -98,11 +101,15 @@ def test_neither_the_layout_nor_the_held_out_labels_affect_the_model(tables, tra
     assert probabilities(other, tables.records()) == probabilities(training.model, tables.records())
 
 
-def test_a_large_training_set_is_neither_shuffled_nor_cached(tables, training):
+def test_a_set_of_many_tasks_gives_one_model_in_any_layout(tables, training, monkeypatch):
+    monkeypatch.setattr("holdfast.model.training.ROWS_PER_TASK", 500)
     rows, space = training_side(tables.history()), training.model.features
-    with training_vectors(rows, space, row_count=10**9) as vectors:
-        assert not re.search("Exchange|InMemoryTableScan", plan_of(vectors))
-        assert holdout_auc(ChurnModel(space, grow_forest(vectors)), tables.history()) >= 0.8
+    scores = []
+    for layout in (2, 5):
+        with training_vectors(rows.repartition(layout), space, row_count=6_000) as vectors:
+            assert vectors.select(F.spark_partition_id()).distinct().count() == 12
+            scores.append(probabilities(ChurnModel(space, grow_forest(vectors)), tables.records()))
+    assert scores[0] == scores[1]
 
 
 def test_without_outcomes_nothing_is_trained_or_saved(spark, tmp_path):
@@ -246,3 +253,25 @@ def test_every_cap_is_tested_on_the_same_rows(spark, sample_dir):
     assert curve[3_000].train_rows == pytest.approx(3_000, rel=0.1)
     assert curve[20_000].train_rows == curve[30_000].train_rows == whole.train_rows
     assert all(row.test_rows == whole.test_rows and row.auc >= 0.7 for row in curve.values())
+
+
+def test_each_cap_binds_on_a_larger_table(spark, large_dir):
+    curve = {row.cap: row for row in models.training_cap_curve(spark, large_dir).collect()}
+    assert curve.pop(0).train_rows > 100_000
+    assert all(row.train_rows == pytest.approx(cap, rel=0.1) for cap, row in curve.items())
+    assert len(curve) == 3 and all(row.auc >= 0.7 for row in curve.values())
+
+
+def test_an_effect_is_what_hiding_the_field_changes(spark, tables, training):
+    explained = models.score_explanations(spark, tables.data_dir).toArrow().to_pylist()
+    stored, model = tables.predictions(), training.model
+    whole = dict(probabilities(model, stored, "customer_id"))
+    assert {row["customer_id"]: row["churn_probability"] for row in explained} == whole
+    for field in ("support_calls", "contract_length"):
+        hidden = stored.withColumn(field, F.nullif(field, field))
+        effects = {key: whole[key] - p for key, p in probabilities(model, hidden, "customer_id")}
+        assert {row["customer_id"]: row[f"{field}_effect"] for row in explained} == effects
+        assert any(effects.values())
+    for row in explained:
+        top = min(FEATURE_FIELDS, key=lambda field: (-row[f"{field}_effect"], field))
+        assert row["top_field"] == (top if row[f"{top}_effect"] > 0 else None)

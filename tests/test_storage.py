@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import moment
 from holdfast.operators.admission import admit_predictions
-from holdfast.plans import rules, storage
+from holdfast.plans import rules
 from holdfast.plans.common_sql import RULE_CLASS
-from holdfast.schema import LISTING_COLUMNS
+from holdfast.schema import LISTING_COLUMNS, SAVE_SCHEMA
 from holdfast.sources import database
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.exports import export_csv
 from holdfast.sources.history import History, describe_history, history_if_readable, read_history
-from holdfast.sources.store import PredictionStore, read_predictions
+from holdfast.sources.store import PredictionStore, read_predictions, read_predictions_for
 from holdfast.sources.tables import Tables
-from tests.builders import CLOCK, predictions, records
+from tests.builders import CLOCK, frame, prediction, predictions, records
 from tests.support import assert_same_rows, duckdb_over, rows_of, settings, values_of
 
 
@@ -40,6 +40,13 @@ def test_a_batch_is_written_once(spark, table):
     assert values_of(table.read_latest(before=10), "id") == [0, 1]
 
 
+def test_many_batches_are_written_at_once_and_each_only_once(spark, table):
+    table.append(spark.range(1), 2)
+    table.append_batches(spark.range(1, 4).withColumn("batch_no", F.col("id")), [1, 2, 3, 4])
+    assert rows_of(table.read_with_batches()) == [(0, 2), (1, 1), (3, 3)]
+    assert (table.batch_numbers(), table.next_batch_no()) == ([1, 2, 3, 4], 5)
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, table):
     failing = spark.range(100).select(F.coalesce(F.assert_true(F.col("id") < 99), "id").alias("id"))
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -101,20 +108,49 @@ def test_admission_gives_the_first_outcome_that_applies(spark, both_ways):
     assert rows_of(judged, "msg_offset", "outcome") == list(enumerate(o for _, o in cases))
 
 
-@pytest.mark.parametrize("plan", [storage.predictions_insert, storage.predictions_upsert])
-def test_offering_the_saves_again_changes_nothing(spark, awkward_dir, folder, plan):
-    first = rows_of(plan(spark, awkward_dir, folder.path))
-    assert rows_of(plan(spark, awkward_dir, folder.path)) == first
-
-
-def test_refused_inserts_are_set_aside(spark, folder):
+def test_refused_inserts_are_set_aside_and_an_insert_that_was_cut_short_is_completed(
+    spark, folder, monkeypatch
+):
     store = PredictionStore(spark, folder / "store")
-    refused = BatchTable(spark, folder / "refused", "age int, reason string")
-    rows = predictions(spark, {"customer_id": "a", "age": 2}, {"customer_id": "a", "age": 1})
-    store.insert(rows, ["age"], 0, refused)
-    store.insert(rows.where("age = 1"), ["age"], 1, refused)
+    journal = BatchTable(spark, folder / "offers", f"{store.schema.toDDL()}, outcome string")
+    rows = predictions(spark, *[{"customer_id": "a", "age": age} for age in (2, 1, 3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "append", lambda *_: None)
+        store.insert(rows.where("age < 3"), ["age"], journal)
+    store.insert(rows, ["age"], journal)
     assert values_of(store.read(), "age") == [1]
-    assert rows_of(refused.read()) == [(1, "already_stored"), (2, "repeated")]
+    outcomes = [(1, "accepted"), (2, "repeated"), (3, "already_stored")]
+    assert rows_of(journal.read(), "age", "outcome") == outcomes
+
+
+def test_a_few_customers_are_read_and_updated_in_a_few_files(spark, tmp_path):
+    store = PredictionStore(spark, tmp_path)
+    rows = predictions(spark, *[{}] * 600).withColumn("batch_no", F.col("customer_id") % 12)
+    store.append_batches(rows, range(12))
+    store.compact(target_file_bytes=1)
+    before = set(values_of(store.data_files(), "file"))
+    assert len(before) > 10
+
+    changes = [prediction(save_no=n, customer_id=key, age=9) for n, key in enumerate(["77", "x"])]
+    saves = frame(spark, changes, SAVE_SCHEMA)
+    nearby = values_of(read_predictions_for(tmp_path, saves), "customer_id")
+    assert "77" in nearby and len(nearby) < 100
+    store.upsert(saves)
+    assert len(before - set(values_of(store.data_files(), "file"))) == 1
+    assert values_of(store.read().where("age = 9"), "customer_id") == ["77", "x"]
+    assert store.read().count() == 601
+
+    for path in tmp_path.glob("generation=1/*DEFAULT*/*/*.parquet"):
+        path.write_text("made-up damage, which a read would trip over")
+    assert values_of(store.read_for(saves), "customer_id") == sorted([*nearby, "x"])
+
+
+def test_a_second_compaction_changes_nothing(spark, folder):
+    store = PredictionStore(spark, folder)
+    store.append(predictions(spark, {}), 0)
+    store.compact()
+    store.compact()
+    assert [old.path for old in store.superseded()] == [(folder / "generation=0").path]
 
 
 def test_reapplied_rules_change_only_the_class(spark, awkward_dir, folder):
@@ -190,13 +226,27 @@ def test_a_second_load_inserts_only_new_customers(spark, served):
     assert served.read(since=datetime(2030, 1, 1)).isEmpty()
 
 
+def test_rows_that_share_one_time_are_read_by_all_connections(spark, served):
+    served.insert(predictions(spark, *[{}] * 80))
+    assert values_of(served.read().groupBy(F.spark_partition_id()).count(), "count") == [10] * 8
+
+
+def test_a_small_load_looks_up_only_its_own_keys_and_any_id_is_safe(spark, served):
+    served.insert(predictions(spark, *[{}] * 20))
+    assert values_of(served._keys_among(predictions(spark, {})), "customer_id") == ["0"]
+    quoted = predictions(spark, {"customer_id": "0') OR ('1'='1"}, {"customer_id": "0 "})
+    served.insert(quoted)
+    served.insert(quoted)
+    assert served.read().count() == 22
+
+
 def test_a_load_that_meets_its_own_rows_finishes_with_the_rest(spark, served, monkeypatch):
     served.insert(predictions(spark, {}))
     # The first look at the table misses the row, as a retried task misses its own commit.
     looks = iter([predictions(spark), served.read()])
     with monkeypatch.context() as patch:
         patch.setattr(served, "connection", replace(served.connection, max_connections=1))
-        patch.setattr(served, "read", lambda columns: next(looks))
+        patch.setattr(served, "_keys_among", lambda offered: next(looks))
         served.insert(predictions(spark, {}, {}))
     assert values_of(served.read(), "customer_id") == ["0", "1"]
 
