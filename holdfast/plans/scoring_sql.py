@@ -90,14 +90,19 @@ LEDGER_COUNTS = f"""
 """
 
 OUTCOMES_AFTER_REPLAY = f"""
-    SELECT msg_offset, batch_no, customer_id, replayed, CASE WHEN flaw IS NOT NULL THEN flaw
-        WHEN customer_id IN (SELECT customer_id FROM stored_predictions) THEN 'already_stored'
-        WHEN row_number() OVER (
-            PARTITION BY customer_id, flaw ORDER BY replayed, batch_no, msg_offset) > 1
-            THEN 'repeated'
-        ELSE 'accepted' END AS outcome, if(outcome = 'accepted', {RULE_CLASS}, NULL) AS rule_class
-    FROM (
+    WITH offered AS (
         SELECT *, {FLAW} AS flaw,
             row_number() OVER (PARTITION BY batch_no ORDER BY msg_offset) > 2000 AS replayed
-        FROM {filled("customer_records")})
+        FROM {filled("customer_records")}),
+    judged AS (
+        SELECT *, CASE WHEN flaw IS NOT NULL THEN flaw
+            WHEN customer_id IN (SELECT customer_id FROM stored_predictions) THEN 'already_stored'
+            WHEN row_number() OVER (
+                PARTITION BY customer_id, flaw ORDER BY replayed, batch_no, msg_offset) > 1
+                THEN 'repeated'
+            ELSE 'accepted' END AS outcome
+        FROM offered)
+    SELECT msg_offset, batch_no, customer_id, replayed, outcome,
+        if(outcome = 'accepted', {RULE_CLASS}, NULL) AS rule_class
+    FROM judged
 """
