@@ -7,6 +7,8 @@ import numpy as np
 
 from holdfast.llm.html.dom import CLUTTER, CONTENT, Nodes, Trait
 
+_WEIGHT_OF_A_SIGN = 6
+
 
 def node_features(nodes: Nodes) -> np.ndarray:
     """A row of features for each node."""
@@ -20,10 +22,9 @@ def node_features(nodes: Nodes) -> np.ndarray:
     page_share = _ratio(prose, prose[root])
     titles = nodes.below(nodes.have(Trait.TITLE))
 
-    # A form or a "with-sidebar" around the title and most of the page frames the content.
-    is_clutter = nodes.have(CLUTTER) & ~(
-        (titles > 0) & (page_share > 0.5) & ~nodes.have(Trait.HEADER)
-    )
+    # A form or a "with-sidebar" frames the content if it holds the title and much else, or all.
+    is_frame = (titles > 0) & (page_share > 0.5) | (length == length[root]) & (link_density < 0.9)
+    is_clutter = nodes.have(CLUTTER) & (~is_frame | nodes.have(Trait.HEADER) | (runs < 3))
     clutter_above = nodes.above(is_clutter)
     is_content = nodes.have(CONTENT) & (clutter_above == 0)
     is_declared = is_content & nodes.have(Trait.CONTENT_TAG)
@@ -34,11 +35,12 @@ def node_features(nodes: Nodes) -> np.ndarray:
     element = np.where(is_text, nodes.parent, np.arange(len(nodes)))
     parent = nodes.parent[element]
     content = nodes.nearest(is_content)
-    core = _cores(nodes, own_clean, element)[nodes.page]
+    core = _cores(nodes, own_clean, element, is_content)[nodes.page]
     holds_core = (np.arange(len(nodes)) <= core) & (core < nodes.end)
     # The branch that leads from the core's line of ancestors to the node.
     branch = nodes.nearest(holds_core[nodes.parent])
     fork = nodes.nearest(holds_core)
+    opens_with_heading = np.roll(nodes.have(Trait.HEADING), -1)
     children = np.bincount(nodes.parent, nodes.depth > 0, len(nodes))
     paragraphs = np.bincount(nodes.parent, nodes.have(Trait.PARAGRAPH), len(nodes))
 
@@ -73,6 +75,9 @@ def node_features(nodes: Nodes) -> np.ndarray:
         fork == root,
         titles[fork],
         titles[core],
+        clean_share[core],
+        is_content[fork],
+        is_content[core],
         titles[branch],
         runs[branch],
         length[branch],
@@ -80,6 +85,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         clean_share[branch],
         nodes.below(nodes.have(Trait.CONTROL))[branch],
         nodes.have(Trait.PARAGRAPH | Trait.HEADING)[branch],
+        opens_with_heading[branch],
     ]
     siblings = [
         children[parent],
@@ -95,9 +101,16 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _cores(nodes: Nodes, lengths: np.ndarray, element: np.ndarray) -> np.ndarray:
-    """For each page, the block that directly holds the most text, in or between its paragraphs."""
-    is_lone_run = nodes.end[element] - element == 2
+def _cores(
+    nodes: Nodes, lengths: np.ndarray, element: np.ndarray, is_content: np.ndarray
+) -> np.ndarray:
+    """For each page, the block that directly holds the most text, in or between its paragraphs.
+
+    Text counts many times over in a block that has a title or lies in what is marked as content.
+    """
+    is_lone_run = (nodes.end[element] - element == 2) & ~is_content[element]
     holder = np.where(is_lone_run, nodes.parent[element], element)
     held = np.bincount(holder, lengths, len(nodes))
-    return np.lexsort((-held, nodes.page))[nodes.roots]
+    has_title = np.bincount(holder, lengths * nodes.have(Trait.TITLE)[element], len(nodes)) > 0
+    signs = has_title.astype(int) + (nodes.above(is_content) > 0)
+    return np.lexsort((-held * _WEIGHT_OF_A_SIGN**signs, nodes.page))[nodes.roots]

@@ -168,6 +168,11 @@ class _Page:
     def note(self) -> str:
         return self.main_text(self.draws.choice(["", "p", "div"]), self.prose(self.paragraph_words))
 
+    def section(self) -> str:
+        heading = self.some(0.6, lambda: self.main_text("h2", self.words(7)))
+        text = self.several(4, self.paragraph if self.chance(0.7) else self.note)
+        return f"<section>{heading}{text}</section>"
+
     def passage(self) -> str:
         def row() -> str:
             return f"<tr>{self.several(4, lambda: self.main_text('td', self.words(3)))}</tr>"
@@ -177,11 +182,11 @@ class _Page:
             lambda: self.main_text("h2", self.words(7)),
             lambda: self.main_text("h3", self.words(4)),
             lambda: self.main_text("pre", self.words(30)),
-            lambda: self.main_text("", self.prose(self.paragraph_words)),
+            self.note,
             lambda: f"<ul>{self.several(6, lambda: self.main_text('li', self.words(12)))}</ul>",
             lambda: f"<table>{self.several(4, row)}</table>",
             lambda: f"<blockquote>{self.paragraph()}</blockquote>",
-            lambda: f"<section>{self.several(4, self.paragraph)}</section>",
+            self.section,
             lambda: self.draws.choice(insets)(marked=True),
             lambda: self.advert(marked=True),
         ]
@@ -190,6 +195,8 @@ class _Page:
     def article(self) -> str:
         if self.chance(0.12):
             body = self.note()
+        elif self.chance(0.15):
+            body = self.section() + self.several(3, self.section)
         else:
             body = self.paragraph() + self.several(self.draws.choice([1, 4, 8, 20]), self.passage)
         if self.chance(0.25):
@@ -198,6 +205,8 @@ class _Page:
         title = self.some(0.85, lambda: self.main_text(heading, self.words(10)))
         if self.chance(0.08):
             return title + body
+        if body.startswith("<section>") and self.chance(0.5):
+            title, body = "", body.replace("<section>", f"<section>{title}", 1)
         if title and self.chance(0.2):
             title = self.region("headline", title)
         ending = self.some(0.12, lambda: self.share(True), lambda: self.comments(True))
