@@ -1,5 +1,6 @@
 """Carrying findings back to the documents that they are about, and drawing training samples."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,11 +67,12 @@ def drop_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, draw: Column, stratum: Column, size: int) -> DataFrame:
     """At most ``size`` rows of each stratum, chosen by the hash ``draw`` whatever the layout.
 
-    The strata must be few. Each is thinned to about twice the size as it is scanned, so that only
-    those rows are shuffled.
+    The strata are a few texts. Each is thinned to about twice the size as it is scanned, so that
+    only those rows are shuffled.
     """
     drawn = packed(rows, draw=F.pmod(draw, F.lit(_DRAWS)), stratum=stratum)
-    sized = look_up(drawn, drawn.groupBy("stratum").count(), ["stratum"], "draw")
-    thinned = sized.where(F.col("draw") / _DRAWS * F.col("count") < 2 * size + 20)
+    counts = dict(drawn.groupBy("stratum").count().collect())
+    count = F.from_json(F.lit(json.dumps(counts)), "map<string, long>")[F.col("stratum")]
+    thinned = drawn.where(F.col("draw") / _DRAWS * count < 2 * size + 20)
     place = F.expr("row_number() OVER (PARTITION BY stratum ORDER BY draw, xxhash64(doc))")
     return unpacked(thinned.withColumn("place", place).where(F.col("place") <= size))

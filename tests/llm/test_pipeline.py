@@ -16,7 +16,7 @@ PASSAGE = prose(77, 15)
 
 
 def document(doc_id, text, lang="aa"):
-    return doc_id, text, lang, None, text and len(text)
+    return doc_id, text, lang, None, None if text is None else len(text)
 
 
 @pytest.fixture
@@ -42,13 +42,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir, piec
     assert dict(rows_of(decoded, "doc_id", "text")) == clean | greek
 
 
-@pytest.mark.parametrize(
-    ("stage", "staying"),
-    zip([stage for _, stage in corpus_pipeline.STAGES], [8, 12, 8, 12, 12], strict=True),
-)
-def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, stage, staying):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name, stage):
     docs = corpus(spark, [document(*row, lang=None) for row in ODD_ROWS], DOCUMENTS)
     result = materialize(stage(spark, docs, data_dir))
-    assert result.count() == staying
+    assert result.count() == len(ODD_ROWS) - {"language_id": 4, "near_dedup": 4}.get(name, 0)
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.tokenization
     assert materialize(stage(spark, corpus(spark, [], DOCUMENTS), data_dir)).isEmpty()
