@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from holdfast.functions.times import month_start
 from holdfast.operators.admission import accepted, apply_saves, first_write_wins, latest_saves
 from holdfast.operators.frames import no_rows, union_all
-from holdfast.operators.joins import broadcast_if, fits_broadcast
+from holdfast.operators.joins import broadcast_if, fits_broadcast, narrow_to
 from holdfast.operators.ranking import first_per_key
 from holdfast.runtime.folders import Folder, Location
 from holdfast.runtime.scratch import materialize, scratch_scope
@@ -48,17 +48,28 @@ class PredictionStore(BatchTable):
         The ``journal`` keeps every row with its ``outcome``, and so the refused ones. A row that it
         holds is not offered again, and an insert that was cut short is completed from it.
         """
-
-        def store_the_accepted() -> None:
-            for batch_no in journal.batch_numbers()[-1:]:
-                self.append(accepted(journal.read_latest()), batch_no)
-
-        store_the_accepted()
+        self.add_missing(accepted(journal.read_latest()))
         fresh = rows.join(journal.read().select(*order), list(order), "left_anti")
         if not fresh.isEmpty():
             judged = first_write_wins(fresh, self.read_for(rows), order)
-            journal.append(judged, self.next_batch_no())
-            store_the_accepted()
+            journal.append(judged, journal.next_batch_no())
+            self.add(accepted(journal.read_latest()))
+
+    def add(self, newcomers: DataFrame) -> None:
+        """Append new customers from outside a stream, under a negative number that none reaches."""
+        self.append(newcomers, min([0, *self._earlier_batches(), *self.batch_numbers()]) - 1)
+
+    def add_missing(self, customers: DataFrame) -> None:
+        """`add` those of some distinct customers whom the store lacks."""
+        if customers.isEmpty():
+            return
+        small = fits_broadcast(customers.select("customer_id"))
+        stored = self.read_for(customers).select("customer_id")
+        known = broadcast_if(small, narrow_to(stored, customers, "customer_id", small=small))
+        with scratch_scope(self.spark):
+            missing = materialize(customers.join(known, "customer_id", "left_anti"))
+            if not missing.isEmpty():
+                self.add(missing)
 
     def upsert(self, saves: DataFrame) -> None:
         """Let each customer's highest ``save_no`` replace or insert their row.
@@ -66,20 +77,12 @@ class PredictionStore(BatchTable):
         A new customer's first save is appended as a batch, which `watch` shows. Then only the files
         that hold an outdated row are rewritten. Saves that change nothing write nothing.
         """
-        small = fits_broadcast(saves.select("customer_id"))
-        customers = broadcast_if(small, saves.select("customer_id").distinct())
-
-        def their_rows() -> DataFrame:
-            return self._files_for(saves).join(customers, "customer_id", "left_semi")
-
+        self.add_missing(first_per_key(saves, "customer_id", [F.col("save_no")]))
         with scratch_scope(self.spark):
-            first = first_per_key(saves, "customer_id", [F.col("save_no")])
-            newcomers = materialize(first.join(their_rows(), "customer_id", "left_anti"))
-            if not newcomers.isEmpty():
-                self.append(newcomers, self.next_batch_no())
             latest = materialize(latest_saves(saves))
             wanted = latest.select("customer_id", F.struct(*STORED_COLUMNS).alias("wanted"))
-            outdated = their_rows().join(wanted, "customer_id")
+            wanted = broadcast_if(fits_broadcast(wanted), wanted)
+            outdated = self._files_for(latest).join(wanted, "customer_id")
             outdated = outdated.where(F.struct(*STORED_COLUMNS) != F.col("wanted"))
             if files := [file for (file,) in outdated.select("file").distinct().collect()]:
                 self._revise(files, latest)
@@ -120,6 +123,11 @@ class PredictionStore(BatchTable):
         """Each ``file`` that holds current rows, with its ``file_bytes`` and ``month``."""
         return self._read_all().select("file", "file_bytes", "month").distinct()
 
+    def superseded(self) -> list[Folder]:
+        revised = (self.folder / "revisions").numbers("generation")
+        older = [self._revision_folder(n) for n in revised if n < self._generation()]
+        return [*super().superseded(), *older]
+
     def _files_for(self, customers: DataFrame) -> DataFrame:
         rows, note = self._read_all(), self._current() / _RANGES_NOTE
         if not note.exists():
@@ -134,16 +142,16 @@ class PredictionStore(BatchTable):
     def _revise(self, files: list[str], saves: DataFrame) -> None:
         rows = self._read_all().where(F.col("file").isin(files)).select(*STORED_COLUMNS)
         revised = apply_saves(rows, saves.join(rows, "customer_id", "left_semi"))
-        revision = self._revision_folder() / f"revision={len(self._revisions())}"
+        revision = self._revision_folder(self._generation()).next_child("revision")
         with revision.drafted() as draft:
             self._write(_dated(revised).hint("rebalance", "month"), draft)
             (draft / _REPLACES_NOTE).write_json(files)
 
-    def _revision_folder(self) -> Folder:
-        return self.folder / "revisions" / f"generation={self._generation()}"
+    def _revision_folder(self, generation: int) -> Folder:
+        return self.folder / "revisions" / f"generation={generation}"
 
     def _revisions(self) -> list[Folder]:
-        folder = self._revision_folder()
+        folder = self._revision_folder(self._generation())
         return [folder / f"revision={number}" for number in folder.numbers("revision")]
 
     def _write(self, rows: DataFrame, folder: Folder, *partitions: str) -> None:
