@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.rules import DEFAULT_RULES, BusinessRules
 from holdfast.functions.times import moment, read_clock
 from holdfast.model.features import FeatureSpace, drop_derived, prepare_features
-from holdfast.model.trees import MAX_INLINED_NODES, forest_probability, node_table
+from holdfast.model.trees import MAX_INLINED_NODES, forest_probability, node_table, saved_node_table
 from holdfast.operators.medians import impute_median
 from holdfast.operators.rules import override_with_rules
 from holdfast.runtime.folders import Folder
@@ -28,6 +28,7 @@ class ChurnModel:
 
     features: FeatureSpace
     forest: RandomForestClassificationModel | None = None
+    _saved_forest: Folder | None = field(default=None, repr=False, compare=False)
     _inlined: Column | None = field(default=None, init=False, repr=False, compare=False)
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -50,13 +51,15 @@ class ChurnModel:
     def load(cls, folder: Folder) -> ChurnModel:
         saved = folder / "forest"
         forest = RandomForestClassificationModel.load(saved.path) if saved.exists() else None
-        return cls(FeatureSpace.load(folder / "features.json"), forest)
+        return cls(FeatureSpace.load(folder / "features.json"), forest, saved)
 
     def _probability(self, spark: SparkSession) -> Column:
         if self.forest is None:
             return F.lit(0.0)
         if self._inlined is None:
-            self._inlined = forest_probability(node_table(spark, self.forest), self.features)
+            saved = self._saved_forest
+            trees = saved_node_table(saved) if saved else node_table(spark, self.forest)
+            self._inlined = forest_probability(trees, self.features)
         return self._inlined
 
 

@@ -1,6 +1,6 @@
 """Landing files, seen as lines: which files count, how their lines parse and in what order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
@@ -14,6 +14,7 @@ from holdfast.functions.text import (
 from holdfast.operators.admission import ACCEPTED, ALREADY_STORED, REPEATED, admit_predictions
 from holdfast.operators.joins import attach, fits_broadcast
 from holdfast.operators.ranking import running_totals
+from holdfast.runtime.scratch import materialize
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA, struct_of
 
 RELAYED = "relayed"
@@ -92,12 +93,16 @@ def assign_offsets(records: DataFrame) -> DataFrame:
     blocks = records.groupBy(*FILE_BLOCK).agg(
         F.max(place).alias("last_place"), (F.max(place) - F.min(place) + 1).alias("places")
     )
+    blocks = materialize(blocks)
     order = [F.col(name) for name in FILE_BLOCK]
-    reserved = running_totals(blocks, order, {"places_so_far": F.col("places")})
+    if small := fits_broadcast(blocks):
+        reserved = blocks.withColumn("places_so_far", F.sum("places").over(Window.orderBy(*order)))
+    else:
+        reserved = running_totals(blocks, order, {"places_so_far": F.col("places")})
     shift = F.col("places_so_far") - F.col("last_place")
     shifts = reserved.select(*FILE_BLOCK, shift.alias("shift"))
     return (
-        attach(records, shifts, FILE_BLOCK, spread_by="place", small=fits_broadcast(shifts))
+        attach(records, shifts, FILE_BLOCK, spread_by="place", small=small)
         .withColumn("msg_offset", place + F.col("shift"))
         .drop(*FILE_BLOCK, "place", "shift")
     )
