@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.rules import DEFAULT_RULES, BusinessRules
 from holdfast.functions.times import moment, read_clock
 from holdfast.model.features import FeatureSpace, drop_derived, prepare_features
-from holdfast.model.trees import MAX_INLINED_NODES, forest_probability, node_table, saved_node_table
+from holdfast.model.trees import (
+    MAX_INLINED_NODES,
+    Tree,
+    forest_probability,
+    node_table,
+    saved_node_table,
+)
 from holdfast.operators.medians import impute_median
 from holdfast.operators.rules import override_with_rules
 from holdfast.runtime.folders import Folder
@@ -28,39 +35,48 @@ class ChurnModel:
 
     features: FeatureSpace
     forest: RandomForestClassificationModel | None = None
-    _saved_forest: Folder | None = field(default=None, repr=False, compare=False)
-    _inlined: Column | None = field(default=None, init=False, repr=False, compare=False)
+    _trees: list[Tree] | None = field(default=None, init=False, repr=False, compare=False)
 
-    def predict(self, records: DataFrame) -> DataFrame:
-        """Fill the numbers in place and add ``churn_probability``, for a batch or a stream."""
+    def predict(self, records: DataFrame, *, inline: bool = True) -> DataFrame:
+        """Fill the numbers in place and add ``churn_probability``, for a batch or a stream.
+
+        Without ``inline``, MLlib scores even a small forest, which saves fetching its trees.
+        """
         records = drop_derived(records).drop("churn_probability")
-        if self.forest is not None and self.forest.totalNumNodes > MAX_INLINED_NODES:
+        if self.forest is None:
+            rows, probability = impute_median(records, self.features.medians), F.lit(0.0)
+        elif inline and self._is_small():
+            self._trees = self._trees or node_table(records.sparkSession, self.forest)
+            rows, probability = impute_median(records, self.features.medians), self._inlined
+        else:
             rows = self.forest.transform(prepare_features(records, self.features))
             probability = vector_to_array("probability")[1]
-        else:
-            rows = impute_median(records, self.features.medians)
-            probability = self._probability(records.sparkSession)
         return rows.select(*records.columns, probability.alias("churn_probability"))
 
     def save(self, folder: Folder) -> None:
         self.features.save(folder / "features.json")
         if self.forest is not None:
             self.forest.write().save((folder / "forest").path)
+            self._fetch_trees(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> ChurnModel:
         saved = folder / "forest"
         forest = RandomForestClassificationModel.load(saved.path) if saved.exists() else None
-        return cls(FeatureSpace.load(folder / "features.json"), forest, saved)
+        model = cls(FeatureSpace.load(folder / "features.json"), forest)
+        model._fetch_trees(folder)
+        return model
 
-    def _probability(self, spark: SparkSession) -> Column:
-        if self.forest is None:
-            return F.lit(0.0)
-        if self._inlined is None:
-            saved = self._saved_forest
-            trees = saved_node_table(saved) if saved else node_table(spark, self.forest)
-            self._inlined = forest_probability(trees, self.features)
-        return self._inlined
+    def _is_small(self) -> bool:
+        return self.forest is not None and self.forest.totalNumNodes <= MAX_INLINED_NODES
+
+    def _fetch_trees(self, saved: Folder) -> None:
+        if self._trees is None and self._is_small():
+            self._trees = saved_node_table(saved / "forest")
+
+    @cached_property
+    def _inlined(self) -> Column:
+        return forest_probability(self._trees, self.features)
 
 
 def score(records: DataFrame, model: ChurnModel, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:

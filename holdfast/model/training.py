@@ -88,7 +88,7 @@ def holdout_auc(model: ChurnModel, history: DataFrame) -> float | None:
     )
     auc, has_both_classes = run_together(
         history.sparkSession,
-        lambda: exact.evaluate(model.predict(held_out)),
+        lambda: exact.evaluate(model.predict(held_out, inline=False)),
         lambda: not any(held_out.where(F.col("churn") == label).isEmpty() for label in (0, 1)),
     )
     return auc if has_both_classes else None
