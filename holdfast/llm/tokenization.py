@@ -20,7 +20,10 @@ from holdfast.llm.viterbi import SharedPrefixViterbi
 
 BLOCK_BYTES = 16 * 2**20
 
-_GATHERED_AT_ONCE = 2**18
+# Within a block, all but the trie is done a little at a time, which keeps a task's memory small.
+_BYTES_AT_ONCE = 2**19
+_IDS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 2**12
 _SPACE, _LINE_FEED = b" \n"
 
 
@@ -40,6 +43,7 @@ def encode_documents(
         viterbi = SharedPrefixViterbi(model)
         for block in slices(texts, pc.binary_length(texts), block_bytes):
             yield from _encode_block(block.cast(pa.binary()), model, viterbi)
+            pa.default_memory_pool().release_unused()
 
     result = "struct<ids: array<int>, round_trip: boolean>"
     rows = packed(docs, encoded=per_batch(F.make_valid_utf8(whole_text()), encode, result))
@@ -56,7 +60,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def decode(ids: pa.Array) -> Iterator[pa.Array]:
-        for some in slices(ids, pc.list_value_length(ids), _GATHERED_AT_ONCE):
+        for some in slices(ids, pc.list_value_length(ids), _IDS_AT_ONCE):
             yield _decode(some, model)
 
     ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array())
@@ -67,20 +71,29 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 def _encode_block(
     texts: pa.BinaryArray, model: PieceModel, viterbi: SharedPrefixViterbi
 ) -> Iterator[pa.StructArray]:
-    occurrences, words = _distinct_words(_marked_words(texts, model))
+    parts = list(slices(texts, pc.binary_length(texts), _BYTES_AT_ONCE))
+    marked = (_marked_words(part, model) for part in parts)
+    bounds, coded = zip(*[(words.offsets, words.values.dictionary_encode()) for words in marked])
+    coded = pa.chunked_array(coded).unify_dictionaries().chunks
+    word_ids = _encode_words(coded[0].dictionary, viterbi)
+
+    for part, text_bounds, occurrences in zip(parts, bounds, coded, strict=True):
+        gathered = word_ids.take(occurrences.indices)
+        ids = pa.ListArray.from_arrays(gathered.offsets.take(text_bounds), gathered.values)
+        round_trip = pc.equal(_decode(ids, model), part)
+        yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+
+def _encode_words(words: pa.StringArray, viterbi: SharedPrefixViterbi) -> pa.ListArray:
+    """The ids of each of some distinct words."""
+    order = pc.sort_indices(words)
+    pa.default_memory_pool().release_unused()
+    runs = (order[at : at + _WORDS_AT_ONCE] for at in range(0, len(order), _WORDS_AT_ONCE))
     flat, ends = array("i"), array("i", [0])
-    for ids in viterbi.encode(words.to_pylist()):
+    for ids in viterbi.encode(word for run in runs for word in words.take(run).to_pylist()):
         flat.extend(ids)
         ends.append(len(flat))
-    word_ids = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat))
-
-    done = 0
-    for some in slices(occurrences, pc.list_value_length(occurrences), _GATHERED_AT_ONCE):
-        gathered = word_ids.take(some.flatten())
-        ids = pa.ListArray.from_arrays(gathered.offsets.take(_offsets(some)), gathered.values)
-        round_trip = pc.equal(_decode(ids, model), texts[done : done + len(some)])
-        yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
-        done += len(some)
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat)).take(pc.sort_indices(order))
 
 
 def _marked_words(texts: pa.BinaryArray, model: PieceModel) -> pa.ListArray:
@@ -102,14 +115,6 @@ def _marked_words(texts: pa.BinaryArray, model: PieceModel) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
 
 
-def _distinct_words(texts: pa.ListArray) -> tuple[pa.ListArray, pa.StringArray]:
-    """The texts as places in the sorted list of their distinct words, and that list."""
-    coded = texts.values.dictionary_encode()
-    order = pc.sort_indices(coded.dictionary)
-    places = pc.sort_indices(order).cast(pa.int32()).take(coded.indices)
-    return pa.ListArray.from_arrays(texts.offsets, places), coded.dictionary.take(order)
-
-
 def _decode(ids: pa.ListArray, model: PieceModel) -> pa.BinaryArray:
     flat = ids.flatten().fill_null(model.unknown_id).to_numpy()
     flat = np.where((flat >= 0) & (flat < len(model.surfaces)), flat, model.unknown_id)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 from holdfast.llm.piece_model import PieceModel
@@ -25,10 +25,10 @@ class SharedPrefixViterbi:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - 10
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
-        self._pieces_ending = lru_cache(_REMEMBERED)(self._final_pieces)
+        beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
+        self._pieces_ending = lru_cache(_REMEMBERED)(partial(_final_pieces, model, beginnings))
+        self._may_follow = lru_cache(_REMEMBERED)(partial(_stay_apart, model))
 
     def encode(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word."""
@@ -60,12 +60,6 @@ class SharedPrefixViterbi:
                 best = (before + scores[piece], piece, tail)
         return best
 
-    def _final_pieces(self, tail: str) -> tuple[str, list[str]]:
-        """What of ``tail`` can begin a piece, and the pieces that it ends in, longest first."""
-        while tail not in self._beginnings:
-            tail = tail[1:]
-        return tail, [tail[at:] for at in range(len(tail)) if tail[at:] in self._model.ids]
-
     def _trace_back(self, word: str, path: list[Forward]) -> list[int]:
         model, ids, end = self._model, [], len(word)
         while end:
@@ -79,12 +73,20 @@ class SharedPrefixViterbi:
                 ids.append(model.unknown_id)
         return ids[::-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, gives back the two."""
-        score_of, symbols = self._model.scores.get, list(left + right)
-        while scores := [score_of(a + b, -math.inf) for a, b in pairwise(symbols)]:
-            if (best := max(scores)) == -math.inf:
-                break
-            at = scores.index(best)
-            symbols[at] += symbols.pop(at + 1)
-        return symbols == ([left, right] if left else [right])
+
+def _final_pieces(model: PieceModel, beginnings: set[str], tail: str) -> tuple[str, list[str]]:
+    """What of ``tail`` can begin a piece, and the pieces that it ends in, longest first."""
+    while tail not in beginnings:
+        tail = tail[1:]
+    return tail, [tail[at:] for at in range(len(tail)) if tail[at:] in model.ids]
+
+
+def _stay_apart(model: PieceModel, left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best pair first, gives back the two."""
+    score_of, symbols = model.scores.get, list(left + right)
+    while scores := [score_of(a + b, -math.inf) for a, b in pairwise(symbols)]:
+        if (best := max(scores)) == -math.inf:
+            break
+        at = scores.index(best)
+        symbols[at] += symbols.pop(at + 1)
+    return symbols == ([left, right] if left else [right])
