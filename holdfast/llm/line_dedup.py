@@ -89,14 +89,16 @@ def _text_key() -> Column:
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     """Each line, single-spaced and with its numbers masked, and its leaf; none for a blank one."""
     line = F.col("line")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD))
+    spaced = F.regexp_replace(line, _UNEVEN_SPACE, " ")
+    masked = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD)
+    # Most lines need neither step, and finding that out costs a fraction of taking them.
+    is_plain = ~line.rlike(r"[0-9\t-\r]") & ~line.contains("  ")
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     leaf = F.xxhash64(n_tokens, F.substring_index(line, " ", depth))
     return (
         docs.select("doc_id", _text_key().alias("text_key"), "text")
         .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.trim(F.regexp_replace(line, _UNEVEN_SPACE, " ")))
-        .withColumn("line", masked.otherwise(line))
+        .withColumn("line", F.trim(F.when(is_plain, line).otherwise(masked)))
         # A generator's output is computed once; a plain column would be again for each filter.
         .withColumn("leaf", F.explode(F.when(line != "", F.array(leaf))))
     )
