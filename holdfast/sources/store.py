@@ -198,5 +198,6 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def _with_files(scan: DataFrame) -> DataFrame:
     """Add each row's file, by a name that survives moving the store. Filters on it skip files."""
-    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+    # One task gives its files the same name in every batch and month, so both are part of it.
+    file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
     return scan.select("*", file, F.col("_metadata.file_size").alias("file_bytes"))
