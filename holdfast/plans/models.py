@@ -17,7 +17,7 @@ from holdfast.operators.evaluation import calibration
 from holdfast.operators.frames import constant_rows
 from holdfast.operators.sampling import BOUNDED_TRAINING, with_row_id
 from holdfast.plans.common import SCORING_CLOCK
-from holdfast.runtime.scratch import job_folder
+from holdfast.runtime.scratch import job_folder, materialize
 from holdfast.schema import NUMERIC_FEATURES
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.tables import Tables
@@ -56,7 +56,7 @@ def store_rescore(
     """Write the store as a fresh model scores it, and give each customer's old and new class."""
     tables = Tables(spark, data_dir)
     stored = tables.predictions().withColumnRenamed("churn_prediction", "old_class")
-    scored = score(stored, train_classifier(tables.history()).model)
+    scored = materialize(score(stored, train_classifier(tables.history()).model))
     PredictionStore(spark, job_folder(spark, output)).replace(to_prediction_rows(scored, clock))
     classes = scored.select("customer_id", "old_class", *SCORE_COLUMNS)
     return classes.withColumnRenamed("churn_prediction", "new_class")
