@@ -1,5 +1,6 @@
 """The dashboard's filters over stored predictions. An unusable value filters nothing."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -98,11 +99,19 @@ def wanted_segment() -> list[Column]:
     ]
 
 
-def match_requests(rows: DataFrame, requests: DataFrame, *, small: bool) -> DataFrame:
+def match_requests(
+    rows: DataFrame,
+    requests: DataFrame,
+    spread_by: str,
+    also: Sequence[Column] = (),
+    *,
+    small: bool,
+) -> DataFrame:
     """Pair rows that have `SEGMENT_KEYS` with the requests whose `wanted_segment` holds them.
 
     A request sets one of eight combinations of the three filters. Each row looks itself up under
     those in use, so this is a hash join, and a row never meets a request that does not want it.
+    ``also`` adds equalities to the join, and ``spread_by`` is as in `pair_with`.
     """
     wanted = [F.col(f"wanted_{key}") for key in SEGMENT_KEYS]
     flags = [F.when(value.isNull(), 0).otherwise(2**bit) for bit, value in enumerate(wanted)]
@@ -114,10 +123,8 @@ def match_requests(rows: DataFrame, requests: DataFrame, *, small: bool) -> Data
     ]
     same_filters = F.col("_filters") == sum(flags)
     lookups = rows.withColumn("_filters", combinations)
-    # Tallies have no id, but are few for each time.
-    spread_by = "customer_id" if "customer_id" in rows.columns else "prediction_time"
-    pairs = pair_with(lookups, requests, [same_filters, *same_values], spread_by, small=small)
-    return pairs.drop("_filters")
+    on = [same_filters, *same_values, *also]
+    return pair_with(lookups, requests, on, spread_by, small=small).drop("_filters")
 
 
 def _raw(value: int | str | None) -> Column:

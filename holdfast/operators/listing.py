@@ -17,6 +17,7 @@ from holdfast.functions.times import moment, time_text
 from holdfast.operators.charts import newest_first
 from holdfast.operators.filters import (
     EVERYONE,
+    SEGMENT_KEYS,
     Segment,
     filter_segment,
     match_requests,
@@ -24,7 +25,7 @@ from holdfast.operators.filters import (
     wanted_segment,
     with_segment_keys,
 )
-from holdfast.operators.frames import aliased, constant_rows, named_struct
+from holdfast.operators.frames import aliased, constant_rows, named_struct, union_all
 from holdfast.operators.joins import fits_broadcast
 from holdfast.operators.ranking import (
     depth_bounds,
@@ -33,6 +34,7 @@ from holdfast.operators.ranking import (
     running_totals,
     within_bound,
 )
+from holdfast.operators.searches import search_all
 from holdfast.runtime.scratch import materialize
 from holdfast.schema import LISTING_COLUMNS, LISTING_REQUEST_SCHEMA, NUMERIC_FEATURES
 
@@ -106,14 +108,26 @@ def request_errors(requests: DataFrame) -> DataFrame:
 
 
 def listing_counts(predictions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's ``status`` and both row counts, which are 0 for an invalid one."""
+    """Each request's ``status`` and both row counts, which are 0 for an invalid one.
+
+    The store is tallied by segment, and so is what each distinct search finds. Requests add up
+    those tallies, so a further request costs nothing per stored row unless its search is new.
+    """
     parsed = _parse(requests)
     is_valid = F.col("error").isNull()
-    counts = _selections(predictions, parsed.where(is_valid)).groupBy("request_id").count()
+    valid, rows = parsed.where(is_valid), with_segment_keys(predictions)
+    segments = materialize(rows.groupBy(*SEGMENT_KEYS).count())
+    total = segments.agg(F.sum("count")).first()[0] or 0
+
+    found = search_all(rows, valid).withColumnRenamed("search_text", "found_by")
+    tallies = union_all([segments, found.groupBy("found_by", *SEGMENT_KEYS).count()])
+    same_search = F.col("found_by").eqNullSafe(F.col("search_text"))
+    matches = match_requests(tallies, valid, "plan", [same_search], small=fits_broadcast(valid))
+    counts = matches.groupBy("request_id").agg(F.sum("count").alias("count"))
     return parsed.join(counts, "request_id", "left").select(
         "request_id",
         F.when(is_valid, "ok").otherwise("invalid").alias("status"),
-        F.when(is_valid, predictions.count()).otherwise(0).cast("long").alias("records_total"),
+        F.when(is_valid, total).otherwise(0).cast("long").alias("records_total"),
         F.coalesce("count", F.lit(0)).alias("records_filtered"),
     )
 
@@ -152,7 +166,7 @@ def _selections(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     id_start = F.conv(F.rpad(F.hex("customer_id"), _ID_HEX_DIGITS, "0"), 16, 10).cast("long")
     for_sorting = {"elapsed": elapsed, "id_fraction": id_start / 16**_ID_HEX_DIGITS}
     rows = with_segment_keys(predictions).withColumns(searchable_texts() | for_sorting)
-    matches = match_requests(rows, requests, small=fits_broadcast(requests))
+    matches = match_requests(rows, requests, "customer_id", small=fits_broadcast(requests))
     return matches.where(F.col("search_text").isNull() | matches_search(F.col("search_text")))
 
 

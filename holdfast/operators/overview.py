@@ -60,8 +60,8 @@ def overviews(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     small = fits_broadcast(wanted)
     rows = with_segment_keys(predictions)
 
-    def selected(candidates: DataFrame) -> DataFrame:
-        matches = match_requests(candidates, wanted, small=small)
+    def selected(candidates: DataFrame, spread_by: str) -> DataFrame:
+        matches = match_requests(candidates, wanted, spread_by, small=small)
         return matches.where(F.col("prediction_time") >= F.col("start"))
 
     cell = ["prediction_time", *SEGMENT_KEYS, "subscription_type", charts.tenure_bucket()]
@@ -70,7 +70,7 @@ def overviews(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     # A timeframe only cuts off old rows, so a request's newest rows are among its segments' newest.
     newest, points = charts.newest_first(), charts.SCATTER_POINTS
     candidates = top_k(rows, points, newest, by=SEGMENT_KEYS).drop("place")
-    scatter = top_k(selected(candidates), points, newest, by=["request_id"]).select(
+    scatter = top_k(selected(candidates, "customer_id"), points, newest, by=["request_id"]).select(
         "request_id",
         F.lit("point").alias("section"),
         F.col("customer_id").alias("label"),
@@ -78,7 +78,7 @@ def overviews(predictions: DataFrame, requests: DataFrame) -> DataFrame:
         "tenure",
         "churn_prediction",
     )
-    return union_all([_figures(selected(tallies), wanted), scatter])
+    return union_all([_figures(selected(tallies, "prediction_time"), wanted), scatter])
 
 
 def _coarsen_times(rows: DataFrame, requests: DataFrame, *, small: bool) -> DataFrame:

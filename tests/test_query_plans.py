@@ -82,6 +82,11 @@ def test_pages_are_bounded_without_sorting_the_selections(spark, sample_dir, mon
     assert "Sort" not in before_the_first_shuffle
 
 
+def test_listing_requests_meet_tallies_and_no_stored_row(spark, sample_dir):
+    above_the_store = plan_of(listing.listing_counts(spark, sample_dir)).partition("stored_pred")[0]
+    assert "partial_count" in above_the_store.rpartition("Join")[2]
+
+
 def test_a_shallow_page_shuffles_nothing(spark, sample_dir):
     plan = plan_of(page(Tables(spark, sample_dir).predictions(), PageRequest(20, 10, 2, "desc")))
     assert "TakeOrderedAndProject" in plan
