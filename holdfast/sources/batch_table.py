@@ -111,9 +111,11 @@ class BatchTable:
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the highest batch, or of the highest one below ``before``."""
         numbers = [n for n in self.batch_numbers() if before is None or n < before]
-        if not numbers:
-            return no_rows(self.spark, self.schema)
-        folder = self._batch_folder(self._generation(), numbers[-1])
+        return self.read_batch(numbers[-1]) if numbers else no_rows(self.spark, self.schema)
+
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows of one of the `batch_numbers`, without listing the files of the others."""
+        folder = self._batch_folder(self._generation(), batch_no)
         return self.spark.read.schema(self.schema).options(**_ALL_FILES).parquet(folder.path)
 
     def watch(self, **options: int) -> DataFrame:

@@ -15,8 +15,9 @@ from holdfast.operators.filters import filter_timeframe
 from holdfast.operators.frames import aliased, union_all
 from holdfast.operators.joins import broadcast_if, fits_broadcast
 from holdfast.operators.kpis import TALLY_COLUMNS, headline, tally, tally_sums
-from holdfast.runtime.scratch import cached
+from holdfast.runtime.scratch import cached, materialize
 from holdfast.streaming.jobs import BEFORE_FIRST_TRIGGER, LiveView, Step, StreamJob
+from holdfast.streaming.saves import AppliedSaves
 
 _COLUMNS = (
     "customer_id",
@@ -50,18 +51,18 @@ def running_kpis(
         magnitude = F.floor(F.log10(F.abs("total_spend") + 1) / 3).alias("magnitude")
         return tally(filter_timeframe(rows, clock, days), "subscription_type", magnitude)
 
-    applied = job.table("applied_saves", saves.schema)
+    applied = AppliedSaves(job, saves.schema)
     tallies = job.table("tallies", tallies_of(stored).schema)
     published = job.table("output", _figures(tallies_of(stored)).schema)
     tallies.append(tallies_of(stored), BEFORE_FIRST_TRIGGER)
 
     def update(new_saves: DataFrame, trigger_no: int) -> None:
-        applied.append(latest_saves(new_saves), trigger_no)
-        incoming = applied.read_latest()
+        incoming = materialize(latest_saves(new_saves))
+        applied.add(incoming, trigger_no)
         customers = incoming.select("customer_id")
         nearby = predictions_for(customers) if predictions_for else predictions
         nearby = filter_timeframe(nearby, clock, days).select(*_COLUMNS)
-        known = union_all([applied.read_with_batches(without=[trigger_no]), nearby]).join(
+        known = union_all([applied.read_for(customers, before=trigger_no), nearby]).join(
             broadcast_if(fits_broadcast(customers), customers), "customer_id", "left_semi"
         )
         with cached(latest_saves(known.select(*incoming.columns))) as before:
