@@ -40,7 +40,8 @@ def landing_relay(spark: SparkSession, data_dir: str, output: str | None = None)
     """Relay the landing lines to a topic, and list each message with the values that it holds."""
     job = stream_job(spark, output)
     topic = FolderTopic(spark, job.folder / "topic")
-    relay(split_lines(Tables(spark, data_dir).watch("landing_lines")), topic, job).finish()
+    lines = Tables(spark, data_dir).watch_paced("landing_lines")
+    relay(split_lines(lines), topic, job).finish()
     message = F.col("payload").cast("string").alias("message")
     return decode_records(topic.read().select(message, "payload"))
 
@@ -69,7 +70,7 @@ def records_encode(spark: SparkSession, data_dir: str, output: str | None = None
 
 def messages_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the message stream into typed records, one for every message however damaged."""
-    messages = Tables(spark, data_dir).watch("topic_messages").select("msg_offset", "payload")
+    messages = Tables(spark, data_dir).watch_paced("topic_messages").select("msg_offset", "payload")
     return stream_job(spark, output).keep_rows(decode_records(messages)).finish()
 
 
@@ -95,21 +96,21 @@ def topic_backlog_drain(
 
 def stream_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the record stream as the view ``received_records``, and ask it what labels came."""
-    records = Tables(spark, data_dir).watch("customer_records")
+    records = Tables(spark, data_dir).watch_paced("customer_records")
     monitors.stream_snapshot(records, stream_job(spark, output), "received_records").finish()
     return spark.sql(LABELS_RECEIVED)
 
 
 def batch_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first two records of every batch, exactly as they were received."""
-    records = Tables(spark, data_dir).watch("customer_records")
+    records = Tables(spark, data_dir).watch_paced("customer_records")
     shown = monitors.preview_batches(records, stream_job(spark, output)).finish()
     return shown.select("batch_no", "slot", "msg_offset", *RECORD_FIELDS)
 
 
 def batch_label_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each batch's labeled and unlabeled records, and whether it triggers retraining."""
-    records = Tables(spark, data_dir).watch("customer_records")
+    records = Tables(spark, data_dir).watch_paced("customer_records")
     return monitors.profile_batches(records, stream_job(spark, output)).finish()
 
 

@@ -21,7 +21,7 @@ def live_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
     tables, job = Tables(spark, data_dir), stream_job(spark, output)
     topic = FolderTopic(spark, job.folder / "topic")
     feed.send_snapshot(tables.predictions(), topic)
-    feed.feed_saves(tables.watch("prediction_saves"), topic, job).awaitTermination()
+    feed.feed_saves(tables.watch_paced("prediction_saves"), topic, job).awaitTermination()
     return feed.read_feed(topic.read())
 
 
@@ -64,7 +64,7 @@ def live_chart_counts(
 ) -> DataFrame:
     """The class and subscription counts of the last 30 days, plus those of the feed's events."""
     stored = recent_predictions(spark, data_dir, clock)
-    events = Tables(spark, data_dir).watch("feed_events")
+    events = Tables(spark, data_dir).watch_paced("feed_events")
     return live_charts.running_counts(stored, events, stream_job(spark, output)).finish()
 
 
@@ -73,19 +73,19 @@ def live_spend_by_tenure(
 ) -> DataFrame:
     """Average spend by tenure over the last 30 days and the feed's events."""
     stored = recent_predictions(spark, data_dir, clock)
-    events = Tables(spark, data_dir).watch("feed_events")
+    events = Tables(spark, data_dir).watch_paced("feed_events")
     return live_charts.running_spend_by_tenure(stored, events, stream_job(spark, output)).finish()
 
 
 def live_scatter_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The points that the feed's events add to the scatter chart."""
-    events = Tables(spark, data_dir).watch("feed_events")
+    events = Tables(spark, data_dir).watch_paced("feed_events")
     return live_charts.scatter_points(events, stream_job(spark, output)).finish()
 
 
 def live_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed's ten newest predictions, kept ready for a dashboard that connects."""
-    events = Tables(spark, data_dir).watch("feed_events")
+    events = Tables(spark, data_dir).watch_paced("feed_events")
     return live_charts.newest_events(events, stream_job(spark, output)).finish()
 
 
@@ -94,11 +94,12 @@ def live_kpis(
 ) -> DataFrame:
     """Each subscription type's 30-day headline figures, as inserts and updates move them."""
     tables, job = Tables(spark, data_dir), stream_job(spark, output)
-    stored, saves = tables.predictions(), tables.watch("prediction_saves")
+    stored, saves = tables.predictions(), tables.watch_paced("prediction_saves")
     return running_kpis(stored, saves, job, clock, predictions_for=tables.predictions_for).finish()
 
 
 def live_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How often the labels of each batch confirm the stored predictions."""
     tables, job = Tables(spark, data_dir), stream_job(spark, output)
-    return track_accuracy(tables.watch("customer_records"), tables.predictions_for, job).finish()
+    records = tables.watch_paced("customer_records")
+    return track_accuracy(records, tables.predictions_for, job).finish()

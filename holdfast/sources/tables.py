@@ -12,6 +12,9 @@ from holdfast.runtime.folders import ANY_FILE_AGE, Folder
 from holdfast.sources.history import read_history
 from holdfast.sources.store import read_predictions, read_predictions_for
 
+BYTES_PER_TRIGGER = "spark.holdfast.bytesPerTrigger"
+DEFAULT_BYTES_PER_TRIGGER = 32 * 2**30
+
 SCHEMAS = {
     "customer_records": schema.DELIVERED_RECORD_SCHEMA,
     "topic_messages": schema.MESSAGE_SCHEMA,
@@ -38,15 +41,24 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table).path)
 
-    def watch(self, table: str) -> DataFrame:
+    def watch(self, table: str, **options: str) -> DataFrame:
         """A stream of the table's files, present and future. A trigger takes all that are new."""
         path = self.path(table)
         if path.is_file():
             # A file stream needs a folder or a pattern, so a lone file is named by a pattern.
             path = self.path(f"{{{table}}}")
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE, **options)
         return reader.parquet(path.path)
 
+    def watch_paced(self, table: str) -> DataFrame:
+        """As `watch`, in triggers of at most `BYTES_PER_TRIGGER`, or of one larger file.
+
+        The other files wait for the next triggers. A batch that spans files may come in pieces,
+        so this is for jobs whose result does not depend on where a trigger ends.
+        """
+        limit = self.spark.conf.get(BYTES_PER_TRIGGER, str(DEFAULT_BYTES_PER_TRIGGER))
+        return self.watch(table, maxBytesPerTrigger=limit)
+
     def records(self) -> DataFrame:
         return self.read("customer_records")
 

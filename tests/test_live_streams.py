@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.plans import intake, intake_sql, live, live_sql, sampling, sampling_sql
-from holdfast.schema import FEED_EVENT_SCHEMA, SAVE_SCHEMA, STORED_COLUMNS
+from holdfast.schema import FEED_EVENT_SCHEMA, RECORD_FIELDS, SAVE_SCHEMA, STORED_COLUMNS
 from holdfast.sources.store import PredictionStore
-from holdfast.sources.tables import SCHEMAS
+from holdfast.sources.tables import BYTES_PER_TRIGGER, SCHEMAS
 from holdfast.sources.topics import FolderTopic
 from holdfast.streaming import feed, live_charts
 from holdfast.streaming.live_kpis import running_kpis
+from holdfast.streaming.saves import AppliedSaves, parts_before
 from tests import awkward
 from tests.builders import CLOCK, Inbox, arrow_table, frame, prediction, predictions
-from tests.support import assert_same_rows, duckdb_over, rows_of, values_of
+from tests.support import assert_same_rows, duckdb_over, plan_of, rows_of, settings, values_of
 
 
 def interleaved(rows):
@@ -56,6 +57,47 @@ def test_a_replayed_trigger_and_a_later_one_give_the_result_of_one_run(spark, tm
     assert_same_rows(plan(spark, data_dir, str(output)), duckdb_over(data_dir).sql(statement))
 
 
+RELAYED = f"SELECT {', '.join(RECORD_FIELDS)} FROM ({intake_sql.RELAYED_RECORDS})"
+BACKLOGS = {
+    live.live_kpis: ("prediction_saves", 4, live_sql.LIVE_KPIS),
+    intake.landing_relay: ("landing_lines", 2, RELAYED),
+    intake.messages_decode: ("topic_messages", 3, intake_sql.MESSAGES_DECODE),
+}
+
+
+@pytest.mark.parametrize("plan", BACKLOGS, ids=lambda plan: plan.__name__)
+def test_a_backlog_is_worked_off_whole_in_bounded_triggers(spark, tmp_path, plan):
+    table, files, statement = BACKLOGS[plan]
+    data_dir = awkward.write_tables(tmp_path, awkward.tables(), files)
+    with settings(spark, {BYTES_PER_TRIGGER: "1"}):
+        result = plan(spark, data_dir, str(tmp_path / "output"))
+    assert len(list((tmp_path / "output" / "checkpoint" / "commits").glob("[0-9]*"))) == files
+    assert_same_rows(result.drop("message"), duckdb_over(data_dir).sql(statement))
+
+
+def test_a_few_parts_cover_every_earlier_trigger_once():
+    covered = {}
+    for trigger_no in range(1_000):
+        parts = parts_before(trigger_no)
+        assert len(parts) <= 10
+        assert sorted(no for part in parts for no in covered[part]) == list(range(trigger_no))
+        carried = parts - parts_before(trigger_no + 1)
+        covered[trigger_no] = [trigger_no, *[no for part in carried for no in covered[part]]]
+
+
+def test_earlier_saves_are_merged_and_looked_up_by_a_pushed_filter(spark, job):
+    applied = AppliedSaves(job, SAVE_SCHEMA)
+    for trigger_no, save_no in enumerate([5, 9, 2, 7]):
+        rows = [prediction(save_no=save_no, customer_id=name) for name in ("a", f"b{save_no}")]
+        applied.add(frame(spark, rows, SAVE_SCHEMA), trigger_no)
+    customers = frame(spark, [{"customer_id": "a"}, {"customer_id": "b2"}], "customer_id string")
+    found = applied.read_for(customers, before=4)
+    assert rows_of(found, "customer_id", "save_no") == [("a", 9), ("b2", 2)]
+    assert all("trigger_no=3/" in file for file in found.inputFiles())
+    assert "PushedFilters: [In(customer_id" in plan_of(found)
+    assert rows_of(applied.read_for(customers, before=1), "customer_id", "save_no") == [("a", 5)]
+
+
 def test_counts_start_from_the_store_as_it_was_at_the_first_start(spark, folder, job):
     events = Inbox(spark, folder / "events", FEED_EVENT_SCHEMA)
     data = {"churn_prediction": 1, "subscription_type": "Family"}
