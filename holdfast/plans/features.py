@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.values import is_missing
 from holdfast.model import features
 from holdfast.model.features import FeatureSpace
-from holdfast.model.studies import feature_versions
+from holdfast.model.refits import feature_versions
 from holdfast.operators import drift
 from holdfast.operators.evaluation import field_signal
 from holdfast.operators.medians import estimate_medians, impute_median, lower_medians
