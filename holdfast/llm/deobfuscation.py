@@ -4,10 +4,24 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
+from html import unescape
 from operator import itemgetter
 from typing import NamedTuple
-
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+from urllib.parse import unquote
+
+# The digits from 0 to 9 in English, German, French and Spanish. A slash parts two spellings.
+DIGIT_WORDS = (
+    "zero/oh one two three four five six seven eight nine",
+    "null eins zwei/zwo drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_DIGITS_ONLY_IN_COMPANY = ("oh", "un")
+_REPEATS = {"double": 2, "triple": 3}
+
+# The words for the two signs in the same languages.
+_AT_WORDS = ("at", "arobase", "arroba")
+_DOT_WORDS = ("dot", "punkt", "point", "punto")
 
 # The Cyrillic, Greek and other characters that pass for an ASCII one, beyond Unicode's own folding.
 _LOOKALIKES = {
@@ -101,27 +115,49 @@ def _homoglyphs() -> dict[int, str]:
     return table | {ord(twin): plain for plain, twins in _LOOKALIKES.items() for twin in twins}
 
 
+def _digit_run(words: str) -> str:
+    """A pattern for digits spelled in one language. A comma joins only groups of two or more."""
+    digit = rf"(?:(?:{'|'.join(_REPEATS)}) )?(?:{re.sub('[ /]', '|', words)})\b"
+    return rf"{digit}(?:[ -]{digit}|, {digit}[ -]{digit})*+"
+
+
+def _read_digits(run: re.Match[str]) -> str:
+    if run[0] in _DIGITS_ONLY_IN_COMPANY:
+        return run[0]
+    words = re.split("[ ,-]+", run[0])
+    times = [_REPEATS.get(before, 1) for before in ["", *words]]
+    return "".join(_DIGITS.get(word, "") * count for word, count in zip(words, times))
+
+
 _HOMOGLYPHS = _homoglyphs()
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff][^\x00-\x7f]*")
-_SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
-_DIGIT_WORD = rf"({'|'.join(DIGIT_WORDS)})\b"
+_SIGNS = dict.fromkeys(["@", *_AT_WORDS], "@") | dict.fromkeys([".", *_DOT_WORDS], ".")
+_SIGN = "|".join(map(re.escape, _SIGNS))
+_AT = f"(?:@|{'|'.join(_AT_WORDS)})"
+# "At some point in" is prose, so a bare "point" is a dot only before a usual French domain.
+_DOT = rf"(?!point(?!.(?:com|fr|org)\b))(?:\.(?= )|{'|'.join(_DOT_WORDS)})"
+_DIGITS = {
+    word: str(digit)
+    for words in DIGIT_WORDS
+    for digit, spellings in enumerate(words.split())
+    for word in spellings.split("/")
+}
 _DOMAIN = r"[a-z0-9-]{1,63}\.[a-z0-9][\w.%+-]{0,255}+"
 _DIGIT_TWINS = str.maketrans("ol", "01")
 
-# In order: invisible characters, signs in brackets, spelled digits, letters for digits, and the
-# bare "dot", "at" and "plus". In "me at jo.doe at example.com" only the second "at" is a sign.
+# In order: invisible characters, escapes, signs in brackets, spelled digits, letters for digits,
+# the bare "dot", "at" and "plus". In "me at jo.doe at example.com" only the second "at" is a sign.
 TRANSDUCERS = [
     Transducer(re.compile(pattern), replacement)
     for pattern, replacement in [
         (r"[\xad\u200b-\u200f\u2060-\u2064\ufeff]", lambda match: ""),
-        (r" ?[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", lambda match: _SIGNS[match[1]]),
-        (
-            rf"\b{_DIGIT_WORD}(?:[ -](?={_DIGIT_WORD}))?",
-            lambda match: str(DIGIT_WORDS.index(match[1])),
-        ),
+        (r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period|plus);", lambda match: unescape(match[0])),
+        (r"%(?:40|2b|2e)", lambda match: unquote(match[0])),
+        (rf" ?[\[({{<] ?({_SIGN}) ?[\])}}>] ?", lambda match: _SIGNS[match[1]]),
+        (rf"\b(?=\w{{2,6}}+\b)(?:{'|'.join(map(_digit_run, DIGIT_WORDS))})", _read_digits),
         (r"[0-9][ .-]?[ol]++(?![a-z])", lambda match: match[0].translate(_DIGIT_TWINS)),
-        (r"([ _-])(?:dot|\.(?= ))\1(?=[a-z0-9])", lambda match: "."),
-        (rf"([ _-])(?:at|@)\1(?={_DOMAIN}(?!@| (?:at|@) {_DOMAIN}))", lambda match: "@"),
+        (rf"([ _-]){_DOT}\1(?=[a-z0-9])", lambda match: "."),
+        (rf"([ _-]){_AT}\1(?={_DOMAIN}(?!@| {_AT} {_DOMAIN}))", lambda match: "@"),
         (r"plus(?<!\wplus) ?(?=[0-9])", lambda match: "+"),
     ]
 ]

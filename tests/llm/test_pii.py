@@ -14,6 +14,7 @@ from tests.support import rows_of
 
 FRAGMENTS = "a|é|@|.|-| |+|(|0|1|255|256|4111|1.1.|x@y.z|4111111111111111|555 0100".split("|")
 DISGUISES = "one|two | at | dot |[at]|(dot)|\u200b|１|İ|а|plus |com".split("|")
+DISGUISES += ["un ", "double ", "%40", "&#46;"]
 
 
 def digits_of(text: str) -> list[int]:
@@ -60,6 +61,16 @@ def test_open_spans_are_those_of_the_plain_definitions(text):
         ("email", "jo.42 at example.com"),
         ("email", "jo @ example . com"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}＠ex\u200bample．com"),
+        ("email", "jo&#64;example&#x2E;com"),
+        ("email", "jo%40example.com"),
+        ("email", "jo arroba example punto com"),
+        ("email", "jo arobase example point org"),
+        ("email", "jo (at) example (Punkt) org"),
+        ("ip", "uno nueve dos punto cero punto dos punto uno"),
+        ("card", "four triple one, one one one one, double one double one, one one one one"),
+        ("phone", "+1 two oh two five five five oh one four three"),
+        ("phone", "+33 six trois neuf neuf huit un deux zéro un"),
+        ("phone", "plus vier neun drei null zwo drei eins zwei fünf null"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -74,8 +85,19 @@ def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, disguised
     assert spans_in(f"{before}{disguised}, then") == [(kind, len(before), end, False)]
 
 
+def test_words_of_the_sentence_do_not_join_a_spelled_number():
+    card = "four" + " one" * 15
+    assert spans_in(f"un {card}, two days ago") == [("card", 3, 3 + len(card), False)]
+
+
 @pytest.mark.parametrize(
-    "text", ["Look at example.com", "We met at noon.Then one or two left", "sold at 3.50 a dot 2"]
+    "text",
+    [
+        "Look at example.com",
+        "We met at noon.Then one or two left",
+        "sold at 3.50 a dot 2",
+        "Oh, they left at some point in May",
+    ],
 )
 def test_prose_is_left_alone(text):
     assert spans_in(text) == []
