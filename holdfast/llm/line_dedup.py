@@ -1,14 +1,15 @@
 """Boilerplate lines, found with a log-template tree.
 
 As in Drain (He et al., 2017), a line is routed by its number of tokens and its leading tokens to a
-leaf of a tree of fixed depth, and the tokens that vary within the leaf become wildcards. Here the
-tree is a grouping key and the templates come from counts, so the order of the lines does not
-matter and no leaf is gathered in one task. No Python runs on the executors.
+leaf of a tree of fixed depth, where similar lines share a template and the tokens in which they
+differ become wildcards. Here the tree is a grouping key and the templates come from counts, so the
+order of the lines does not matter and no leaf is gathered in one task. No Python runs on the
+executors.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import look_up, packed, unpacked
@@ -17,6 +18,7 @@ from holdfast.runtime.scratch import materialize
 
 WILDCARD = "<*>"
 
+_LINE_KEY = ["text_key", "line_no"]
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _UNEVEN_SPACE = r"[\t-\r]\s*+| \s++"
 
@@ -25,14 +27,13 @@ _UNEVEN_SPACE = r"[\t-\r]\s*+| \s++"
 class TemplateTree:
     """How lines become templates, and how often a template must recur to be boilerplate.
 
-    A token with a digit is always a wildcard. The ``depth`` leading tokens choose the leaf. Any
-    later token is constant if ``constant_share`` of the leaf's lines, and ``min_documents`` of them
-    at least, have it in that place. If ``similarity`` of a line's later tokens are constant, the
-    others become wildcards. Otherwise it is prose, and only lines equal to it share its template.
+    A token with a digit is always a wildcard. The ``depth`` leading tokens choose the leaf. Lines
+    of a leaf share a template if they share a *core*: ``similarity`` of their later tokens, each in
+    its place. A core in ``min_documents`` distinct texts marks boilerplate, however small a part of
+    its leaf that is, and a leaf may hold any number of them.
     """
 
     depth: int = 2
-    constant_share: float = 0.2
     similarity: float = 0.5
     min_documents: int = 10
 
@@ -41,23 +42,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """The boilerplate lines of each distinct text.
 
     Returns ``text_key``, ``line_no`` (from 0), ``template`` and ``n_documents``, the number of
-    distinct texts that hold the template.
+    distinct texts that hold the template's core.
     """
-    lines = _parsed_lines(docs, tree.depth)
-    sizes = lines.groupBy("leaf").agg(F.count_distinct("text_key", "line_no").alias("leaf_size"))
-    busy = sizes.where(F.col("leaf_size") >= tree.min_documents)
-    routed = look_up(lines, busy, ["leaf"], "doc_id").where(F.col("leaf_size").isNotNull())
-    candidates = materialize(routed.drop("doc_id").distinct())
-
-    templated = materialize(
-        look_up(candidates, _constants(candidates, tree), ["leaf"], "text_key")
-        .withColumn("tokens", F.split("line", " "))
-        .withColumn("constant", F.zip_with("constants", "tokens", F.array_contains))
-        .select("text_key", "line_no", _template(tree).alias("template"))
-    )
-    counts = templated.groupBy("template").agg(F.count_distinct("text_key").alias("n_documents"))
-    recurring = counts.where(F.col("n_documents") >= tree.min_documents)
-    return look_up(templated, recurring, ["template"], "text_key").where("n_documents IS NOT NULL")
+    lines = _lines_of_busy_leaves(docs, tree)
+    found = materialize(lines.join(_boilerplate(lines, tree), _LINE_KEY))
+    templated = look_up(found, _templates(found), ["core"], "text_key")
+    return templated.select(*_LINE_KEY, "template", "n_documents")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -68,7 +58,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     copied article is left to document deduplication instead of being emptied. Ids may be null or
     repeated. An empty table gives no rows.
     """
-    boilerplate = recurring_lines(docs, tree)
+    boilerplate = _boilerplate(_lines_of_busy_leaves(docs, tree), tree)
     numbers = boilerplate.groupBy("text_key").agg(F.collect_list("line_no").alias("dropped"))
     keyed = packed(docs, doc_id=F.col("doc_id"), text_key=_text_key())
     text, dropped = F.col("doc.text"), F.col("dropped")
@@ -104,29 +94,82 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _constants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each leaf, the constant tokens of each place: at most ``1 / constant_share`` a place."""
-    needed = F.greatest(F.col("leaf_size") * tree.constant_share, F.lit(tree.min_documents))
-    places = (
-        lines.select("leaf", "leaf_size", F.posexplode(F.split("line", " ")).alias("at", "token"))
-        .groupBy("leaf", "leaf_size", "at", "token")
-        .count()
-        .groupBy("leaf", "at")
-        .agg(F.collect_list(F.when(F.col("count") >= needed, F.col("token"))).alias("tokens"))
+def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of each distinct text whose leaf has enough lines for a template to recur."""
+    lines = _parsed_lines(docs, tree.depth)
+    sizes = lines.groupBy("leaf").agg(F.count_distinct(*_LINE_KEY).alias("leaf_size"))
+    busy = sizes.where(F.col("leaf_size") >= tree.min_documents)
+    routed = look_up(lines, busy, ["leaf"], "doc_id").where(F.col("leaf_size").isNotNull())
+    return materialize(routed.drop("doc_id", "leaf_size").distinct())
+
+
+def _boilerplate(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines with a recurring core, each with its commonest ``core`` and ``n_documents``."""
+    cores = materialize(_cores(_common_tokens(lines, tree)))
+    counts = cores.groupBy("core").agg(F.count_distinct("text_key").alias("n_documents"))
+    recurring = counts.where(F.col("n_documents") >= tree.min_documents)
+    return (
+        look_up(cores, recurring, ["core"], "text_key")
+        .where(F.col("n_documents").isNotNull())
+        .groupBy(*_LINE_KEY)
+        .agg(F.max(F.struct("n_documents", "core")).alias("best"))
+        .select(*_LINE_KEY, "best.*")
+    )
+
+
+def _common_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The later tokens of each line that are ``common`` enough to be in a recurring core.
+
+    A token is hashed with its leaf and place. Lines with fewer than a core needs are left out.
+    """
+    tokens = F.split("line", " ")
+    placed = (
+        lines.withColumn("later", F.slice(tokens, tree.depth + 1, F.size(tokens)))
+        .withColumn("core_size", F.ceil(F.size("later") * tree.similarity).cast("int"))
+        .select(*_LINE_KEY, "leaf", "core_size", F.posexplode_outer("later").alias("at", "token"))
+        .withColumn("token", F.xxhash64("leaf", "at", "token"))
+    )
+    counts = placed.groupBy("token").count().where(F.col("count") >= tree.min_documents)
+    return (
+        look_up(placed, counts, ["token"], "text_key")
+        .where(F.col("count").isNotNull() | (F.col("core_size") == 0))
+        .groupBy(*_LINE_KEY, "leaf", "core_size")
+        .agg(F.collect_list(F.struct("count", "at", "token")).alias("common"))
+        .where(F.size("common") >= F.col("core_size"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("at", "tokens")))["tokens"]
-    leaves = places.groupBy("leaf").agg(in_order.alias("constants"))
-    return leaves.where(_is_similar(F.transform("constants", lambda at: F.size(at) > 0), tree))
 
 
-def _is_similar(constant: Column, tree: TemplateTree) -> Column:
-    """Whether enough of the places after the leading ones are flagged as constant."""
-    later = F.slice(constant, tree.depth + 1, F.size(constant))
-    return F.size(F.array_remove(later, False)) >= tree.similarity * F.size(later)
+def _cores(lines: DataFrame) -> DataFrame:
+    """The hash of each ``core`` to try for a line: the runs in two rings of its common tokens.
 
+    All subsets would be exponentially many. The ring by place steps over rare values anywhere and
+    over one stretch of common ones. The ring by count parts a template's own words from values in
+    any number of places that are rarer than those words, or commoner.
+    """
+    ring, size = F.col("ring"), F.col("core_size")
+    by_place = F.sort_array(F.transform("common", lambda token: token.dropFields("count")))
+    rings = F.array_distinct(F.array(by_place["token"], F.sort_array("common")["token"]))
+    # A run's hash is the one before with a token taken out and one put in, so long lines are cheap.
+    first = F.aggregate(F.slice(ring, 1, size), F.col("leaf"), lambda a, b: a.bitwiseXOR(b))
+    steps = F.transform(ring, lambda token, no: token.bitwiseXOR(ring[(no + size) % F.size(ring)]))
+    along = Window.partitionBy(*_LINE_KEY, "leaf", "core_size", "ring_no").orderBy("step_no")
+    moved = F.bit_xor("step").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        lines.select("*", F.posexplode(rings).alias("ring_no", "ring"))
+        .withColumn("first", first)
+        .select("*", F.posexplode(steps).alias("step_no", "step"))
+        .select(*_LINE_KEY, F.col("first").bitwiseXOR(moved).alias("core"))
+    )
 
-def _template(tree: TemplateTree) -> Column:
-    constant = F.col("constant")
-    general = F.zip_with(constant, "tokens", lambda kept, token: F.when(kept, token))
-    similar = constant.isNotNull() & _is_similar(constant, tree)
-    return F.when(similar, F.array_join(general, " ", WILDCARD)).otherwise(F.col("line"))
+
+def _templates(lines: DataFrame) -> DataFrame:
+    """For each core, the tokens that its lines agree on, with wildcards for the others."""
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    in_order = F.sort_array(F.collect_list(F.struct("at", "token")))["token"]
+    return (
+        lines.select("core", F.posexplode(F.split("line", " ")).alias("at", "token"))
+        .groupBy("core", "at")
+        .agg(agreed.alias("token"))
+        .groupBy("core")
+        .agg(F.array_join(in_order, " ").alias("template"))
+    )

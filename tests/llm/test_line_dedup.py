@@ -1,5 +1,7 @@
 """Boilerplate lines and their templates."""
 
+import pytest
+
 from holdfast.llm.line_dedup import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose
 from tests.support import rows_of
@@ -40,5 +42,46 @@ def test_only_lines_that_recur_across_distinct_texts_are_dropped(spark, both_way
     assert rows_of(cleaned, "doc_id", "text", "n_lines_dropped") == in_order(expected)
 
 
+def test_a_minority_template_is_found_beside_a_hot_line_of_its_leaf(spark, both_ways):
+    names = [*[prose(n, 1) for n in range(5)], "staff,"]
+    bylines = [f"Posted by {name} in the sports section" for name in names]
+    lines = [*bylines, *["Posted by staff, see our privacy policy"] * 50]
+    docs = corpus(spark, [(n, f"{line}\nPosted by {prose(n, 5)}") for n, line in enumerate(lines)])
+    assert rows_of(recurring_lines(docs, TREE), "line_no", "template", "n_documents") == [
+        *[(0, "Posted by <*> in the sports section", 6)] * 6,
+        *[(0, "Posted by staff, see our privacy policy", 50)] * 50,
+    ]
+
+
+def test_any_number_of_templates_share_a_leaf_and_the_values_of_their_fields(spark):
+    names = [prose(500 + n, 1) for n in range(8)]
+    wordings = [prose(600 + n, 4).split() for n in range(8)]
+    lines = [
+        *[f"Sent by {prose(n, 1)} {' '.join(wordings[n % 8])}" for n in range(32)],
+        *[f"Seen by {name} {' '.join(words)}" for name in names for words in wordings],
+        *[f"Made by {name} in the {a} {b}" for name in names[:4] for a, b, _, _ in wordings],
+        *[f"Go to {a} {name} {b} {c} {name} {d}" for name in names[:4] for a, b, c, d in wordings],
+        *[f"Text by {one} and photos {other} for us" for one in names for other in names],
+    ]
+    docs = corpus(spark, [(n, f"{line}\n{body(n)}") for n, line in enumerate(lines)])
+    cleaned = drop_recurring_lines(docs, TREE)
+    assert rows_of(cleaned, "doc_id", "text") == [(n, body(n)) for n in range(len(lines))]
+
+
+def test_common_words_alone_make_no_template(spark):
+    words = prose(0, 7).split()
+    # Every word fills every place seven times, but two lines agree in one place at most.
+    lines = [[words[(a + b * at) % 7] for at in range(6)] for a in range(7) for b in range(7)]
+    docs = corpus(spark, [(n, f"It was {' '.join(line)}") for n, line in enumerate(lines)])
+    assert recurring_lines(docs, TREE).isEmpty()
+
+
+@pytest.mark.parametrize("n_words", [1, 20_000])
+def test_equal_lines_of_any_length_recur(spark, n_words):
+    docs = corpus(spark, [(n, f"{prose(99, n_words)}\n{body(n)}") for n in range(4)])
+    cleaned = drop_recurring_lines(docs, TREE)
+    assert rows_of(cleaned, "doc_id", "text") == [(n, body(n)) for n in range(4)]
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(corpus(spark, [])).isEmpty()
