@@ -22,8 +22,8 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 class Shape:
     """A kind of candidate. The span is the whole match, and the secret is its ``group``.
 
-    A match whose secret is under ``min_length`` is dropped. A ``base`` shape is always reported;
-    any other only where its secret looks live.
+    A match whose secret is under ``min_length`` is dropped. ``base`` is passed on to the spans,
+    to tell the general shapes from those of particular issuers and protocols.
     """
 
     kind: str
@@ -82,6 +82,7 @@ def find_secrets(
     ``secret_sha256``, ``n_repositories``, ``n_owners`` and a ``verdict``: `EXAMPLE` if it is as
     widely spread as ``ownership`` says, `PLACEHOLDER` if it does not look generated, else `LIVE`.
 
+    Equal texts count once, for one repository and owner: copying a leak does not make it harmless.
     A null or empty text has no spans. All null owners count as one, as do an owner's null
     repositories. Repeated rows get the same spans and raise no count. An empty table gives no rows.
     """
@@ -91,6 +92,7 @@ def find_secrets(
             "doc_id",
             document_key().alias("doc_key"),
             F.monotonically_increasing_id().alias("row_no"),
+            F.xxhash64("text").alias("text_key"),
             F.xxhash64(ownership.owner).alias("owner"),
             F.xxhash64(ownership.repository).alias("repository"),
             matches.alias("matches"),
@@ -140,10 +142,19 @@ def _matches(text: Column, shape: Shape, shape_no: int) -> Column:
 
 
 def _spread(candidates: DataFrame) -> DataFrame:
-    """The distinct repositories and owners of each secret, counted level by level."""
+    """The distinct repositories and owners of each secret, counted level by level.
+
+    A text with several holders counts for the owner who has the most texts with that secret.
+    """
+    holder = ["secret_sha256", "owner"]
+    secrets = candidates.where(F.col("secret_sha256").isNotNull())
+    held = secrets.groupBy(*holder, "text_key").agg(F.max("repository").alias("repository"))
+    holdings = held.groupBy(*holder).agg(F.count("*").alias("n_texts"))
     return (
-        candidates.where(F.col("secret_sha256").isNotNull())
-        .select("secret_sha256", "owner", "repository")
+        look_up(held, holdings, holder, "text_key")
+        .groupBy("secret_sha256", "text_key")
+        .agg(F.max(F.struct("n_texts", "owner", "repository")).alias("origin"))
+        .select("secret_sha256", "origin.owner", "origin.repository")
         .distinct()
         .groupBy("secret_sha256", "owner")
         .count()
@@ -160,5 +171,5 @@ def _spans(ownership: Ownership) -> Column:
     start = (F.col("end") - F.col("length")).alias("start")
     evidence = ["secret_sha256", "n_repositories", "n_owners", verdict.alias("verdict")]
     span = F.struct("kind", start, "end", "base", *evidence).alias("span")
-    reported = F.col("secret_sha256").isNotNull() & (F.col("base") | (verdict == LIVE))
+    reported = F.col("secret_sha256").isNotNull()
     return F.sort_array(F.collect_list(F.when(reported, F.struct(start, "shape_no", span))))["span"]

@@ -48,8 +48,8 @@ def test_base_spans_are_those_of_the_plain_definitions(spark):
 def test_ownership_tells_examples_from_live_secrets(spark, both_ways):
     copied_url = "db://admin:hunter22@host"
     rows = [
-        *[(n, f"{TUTORIAL_KEY} {copied_url}", "docs", f"owner {n}") for n in range(3)],
-        *[(10 + n, f"use {OWN_KEY}.", f"service {n}", "one team") for n in (0, 1, 2, 2)],
+        *[(n, f"{n}: {TUTORIAL_KEY} {copied_url}", "docs", f"owner {n}") for n in range(3)],
+        *[(10 + n, f"use {OWN_KEY}. {n}", f"service {n}", "one team") for n in (0, 1, 2, 2)],
         (20, "password = changeme123", None, None),
         (21, "db://admin:k9Zr2mQx@host ghp_" + "Zq9" * 12, None, None),
         *[(*row, None, None) for row in ODD_ROWS],
@@ -59,14 +59,40 @@ def test_ownership_tells_examples_from_live_secrets(spark, both_ways):
     assert found.count() == len(rows)
     spans = found.selectExpr("doc_id", "inline(spans)")
     assert rows_of(spans, "doc_id", "kind", "n_repositories", "n_owners", "verdict") == [
-        *[(n, "access", 3, 3, "example") for n in range(3)],
+        *[(n, kind, 3, 3, "example") for n in range(3) for kind in ("access", "url")],
         *[(n, "access", 3, 1, "live") for n in (10, 11, 12, 12)],
         (20, "assign", 1, 1, "placeholder"),
         (21, "issued", 1, 1, "live"),
         (21, "url", 1, 1, "live"),
     ]
     redacted = redact_secrets(docs, found, "#").where("contains(text, '#')")
-    assert rows_of(redacted, "text") == [("db#host #",), *[("use #.",)] * 4]
+    assert rows_of(redacted, "text") == [("db#host #",), *[(f"use #. {n}",) for n in (0, 1, 2, 2)]]
+
+
+def test_copies_of_a_leak_count_once_and_are_redacted(spark, both_ways):
+    leak = f"{TUTORIAL_KEY} db://admin:k9Zr2mQx@host ghp_" + "Zq9" * 12
+    rows = [
+        *[(n, leak, f"fork {n}", f"owner {n}") for n in range(3)],
+        *[(10, f"{OWN_KEY} {n}", f"service {n}", "one team") for n in range(3)],
+        *[(10, f"{OWN_KEY} {n}", "mirror", f"owner {n}") for n in range(3)],
+    ]
+    docs = corpus(spark, rows, SCHEMA)
+    found = find_secrets(docs)
+    spans = found.selectExpr("doc_id", "inline(spans)")
+    assert rows_of(spans, "doc_id", "kind", "n_repositories", "n_owners", "verdict") == [
+        *[(n, kind, 1, 1, "live") for n in range(3) for kind in ("access", "issued", "url")],
+        *[(10, "access", 3, 1, "live")] * 6,
+    ]
+    redacted = redact_secrets(docs, found, "#").where("doc_id < 10")
+    assert rows_of(redacted, "text") == [("# db#host #",)] * 3
+
+
+def test_tokens_and_url_passwords_are_reported_whatever_their_verdict(spark):
+    rows = [(n, f"{n}: ghp_" + "Zq9" * 12, "docs", f"owner {n}") for n in range(3)]
+    docs = corpus(spark, [*rows, (3, "db://admin:changeme@host", None, None)], SCHEMA)
+    spans = find_secrets(docs).selectExpr("inline(spans)")
+    expected = [*[("issued", "example")] * 3, ("url", "placeholder")]
+    assert rows_of(spans, "kind", "verdict") == expected
 
 
 def test_the_sample_documents_against_the_definitions(spark, sample_dir):
