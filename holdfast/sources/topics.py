@@ -12,6 +12,7 @@ from holdfast.functions.times import moment
 from holdfast.operators.ranking import number_rows
 from holdfast.runtime.folders import Folder, Location
 from holdfast.runtime.scratch import scratch_scope
+from holdfast.runtime.session import shuffle_width
 from holdfast.sources.batch_table import BatchTable
 
 MESSAGES_PER_TRIGGER = 5_000
@@ -165,11 +166,11 @@ class KafkaTopic:
         }
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        """Messages as Kafka's rows, with each ``partition`` sent by one task in offset order."""
+        """Messages as Kafka's rows, spread over all tasks. One sends a customer's, in order."""
         customer = F.get_json_object(F.col("payload").cast("string"), "$.customer_id")
         return (
             messages.withColumn("partition", F.pmod(F.hash(customer), F.lit(self.partitions)))
-            .repartition("partition")
+            .repartition(shuffle_width(self.spark), customer)
             .sortWithinPartitions("msg_offset")
             .select("partition", F.col("payload").alias("value"))
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.messages import decode_records, encode_records
 from holdfast.plans import intake, intake_sql
 from holdfast.plans.common_sql import RECORD
+from holdfast.runtime.session import shuffle_width
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA
 from holdfast.sources import synthetic
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
@@ -200,6 +201,18 @@ def test_kafka_gets_each_customers_messages_in_order_in_one_partition(spark):
     assert sorted(by_customer.values()) == [list(range(first, 50, 5)) for first in range(5)]
 
 
+def test_all_tasks_send_to_a_single_kafka_partition_and_keep_each_customers_order(spark):
+    sent = records(spark, *[{"customer_id": str(n % 100), "age": n} for n in range(300)])
+    topic = KafkaTopic(spark, "broker:9092", "records")
+    rows = topic.to_records(encode_records(sent).repartition(4))
+    by_sender = {}
+    for partition, value, task in rows.select("*", F.spark_partition_id()).collect():
+        message = json.loads(value)
+        by_sender.setdefault((partition, task, message["customer_id"]), []).append(message["age"])
+    assert {key[:2] for key in by_sender} == {(0, task) for task in range(shuffle_width(spark))}
+    assert sorted(by_sender.values()) == [list(range(first, 300, 100)) for first in range(100)]
+
+
 def test_kafka_messages_are_numbered_by_the_trigger_that_takes_them(spark):
     topic = KafkaTopic(spark, "broker:9092", "records", max_offsets_per_trigger=2)
     retained = records(spark, *[{"msg_offset": offset} for offset in range(101, 106)])
