@@ -18,6 +18,7 @@ from holdfast.llm.documents import document_key, drop_copies, look_up, whole_tex
 from holdfast.llm.golay import INDEX_BITS, WORD_BITS, flips, nearby_codewords
 from holdfast.llm.tasks import per_value
 from holdfast.operators.frames import named_struct
+from holdfast.operators.joins import never_broadcast
 from holdfast.runtime.scratch import materialize
 
 BITS = 64
@@ -98,7 +99,7 @@ def link_fingerprints(
     probes = calm.select("key", F.col("fingerprint").alias("high"))
     residents = calm.where(F.col("nearness") == 0).select("key", F.col("fingerprint").alias("low"))
     close = F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= max_distance
-    verified = probes.join(residents, "key").where(close).drop("key")
+    verified = probes.join(never_broadcast(residents), "key").where(close).drop("key")
     rest = _link_at_midpoints(crowded.select("fingerprint").distinct(), max_distance)
     return verified.unionByName(rest).where(F.col("high") > F.col("low"))
 
@@ -112,7 +113,7 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     equal = materialize(
         rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first"), F.count("*").alias("n"))
     )
-    roots = connected_components(link_fingerprints(equal, max_distance))
+    roots = never_broadcast(connected_components(link_fingerprints(equal, max_distance)))
     members = materialize(
         equal.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("root").isNotNull() | (F.col("n") > 1))
@@ -158,4 +159,5 @@ def _link_at_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         )
 
     lowest = reach(max_distance // 2).groupBy("midpoint").agg(F.min("high").alias("low"))
-    return reach(max_distance - max_distance // 2).join(lowest, "midpoint").drop("midpoint")
+    reaching = reach(max_distance - max_distance // 2)
+    return reaching.join(never_broadcast(lowest), "midpoint").drop("midpoint")

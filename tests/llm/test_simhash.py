@@ -1,6 +1,7 @@
 """Fingerprints, Golay keys, links and components, against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -11,9 +12,10 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.golay import flips, nearby_codewords
 from holdfast.llm.plans import near_duplicates
 from holdfast.llm.simhash import drop_near_duplicates, link_fingerprints, simhash
+from holdfast.runtime.scratch import materialize
 from tests.builders import column, frame
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose, sample_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def signed(bits: int) -> int:
@@ -72,6 +74,14 @@ def test_links_connect_what_all_pairs_would(spark, distance, crowded_above):
     assert roots == roots_by_all_pairs(fingerprints, distance)
 
 
+def test_the_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
+    fingerprints = materialize(column(spark, [0, 3, 2**40 - 1], "bigint", "fingerprint"))
+    links = link_fingerprints(fingerprints)
+    assert set(map(tuple, links.collect())) == {(3, 0)}
+    for condition in ("bit_count", "midpoint"):
+        assert set(re.findall(rf" (\w+Join) .*{condition}", plan_of(links))) == {"SortMergeJoin"}
+
+
 def test_a_chain_and_a_hub_each_become_one_component(spark, large_data_ways):
     chain = random.Random(0).sample(range(30), 30)
     pairs = [*zip(chain, chain[1:]), *[(999, spoke) for spoke in range(100, 200)]]
