@@ -145,6 +145,17 @@ def test_a_few_customers_are_read_and_updated_in_a_few_files(spark, tmp_path):
     assert values_of(store.read_for(saves), "customer_id") == sorted([*nearby, "x"])
 
 
+def test_compaction_shares_out_rows_that_are_small_only_on_disk(spark, folder, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.store.SORT_BYTES_PER_TASK", 2**20, raising=False)
+    store = PredictionStore(spark, folder)
+    rows = predictions(spark, *[{"customer_feedback": "x" * 10_000}] * 400)
+    store.append_batches(rows.withColumn("batch_no", F.col("customer_id") % 8), range(8))
+    store.compact()
+    sizes = values_of(store._read_all().groupBy("file").count(), "count")
+    assert len(sizes) == 4 and max(sizes) <= 120
+    assert rows_of(store.read()) == rows_of(rows)
+
+
 def test_a_second_compaction_changes_nothing(spark, folder):
     store = PredictionStore(spark, folder)
     store.append(predictions(spark, {}), 0)
