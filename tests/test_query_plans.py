@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from holdfast.operators.admission import admit_predictions
+from holdfast.operators.admission import admit_predictions, apply_saves
 from holdfast.operators.listing import PageRequest, page
 from holdfast.plans import features, listing, reports, risk, rules, sampling
+from holdfast.schema import SAVE_SCHEMA
 from holdfast.sources.tables import Tables
-from tests.support import plan_of, settings
+from tests.builders import frame, prediction, predictions
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -93,6 +95,13 @@ def test_a_shallow_page_shuffles_nothing(spark, sample_dir):
     assert "Exchange" not in plan
 
 
+def test_many_saves_are_applied_and_grouped_in_one_shuffle_of_the_store(spark, large_data_ways):
+    saves = frame(spark, [prediction(save_no=1, customer_id="0", age=9)], SAVE_SCHEMA)
+    applied = apply_saves(predictions(spark, {}, {}), saves, by=["age"])
+    assert "Join" not in plan_of(applied) and plan_of(applied).count("rangepartitioning") == 1
+    assert rows_of(applied, "customer_id", "age") == [("0", 9), ("1", 40)]
+
+
 def test_a_small_batch_is_admitted_by_filtering_the_stores_keys(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     judged = admit_predictions(tables.records(), tables.predictions())

@@ -164,6 +164,23 @@ def test_a_second_compaction_changes_nothing(spark, folder):
     assert [old.path for old in store.superseded()] == [(folder / "generation=0").path]
 
 
+def test_an_upsert_sees_changes_of_any_column_and_moves_rows_between_months(
+    spark, folder, both_ways
+):
+    earlier = CLOCK - timedelta(days=90)
+    store = PredictionStore(spark, folder)
+    store.append(predictions(spark, {}, {}, {"prediction_time": earlier}), 0)
+    changes = [
+        {"customer_id": "0", "prediction_time": earlier},
+        {"customer_id": "2", "prediction_time": earlier, "customer_feedback": "changed"},
+    ]
+    saves = [prediction(save_no=n, **change) for n, change in enumerate(changes)]
+    for _ in range(2):
+        store.upsert(frame(spark, saves, SAVE_SCHEMA))
+    assert rows_of(store.read()) == rows_of(predictions(spark, *changes, {"customer_id": "1"}))
+    assert len(store._revisions()) == 1
+
+
 def test_reapplied_rules_change_only_the_class(spark, awkward_dir, folder):
     rules.rules_reapply(spark, awkward_dir, folder.path)
     corrected = f"coalesce({RULE_CLASS}, churn_prediction) AS churn_prediction"
