@@ -14,6 +14,7 @@ from holdfast.sources.tables import Tables
 from holdfast.sources.topics import MESSAGES_PER_TRIGGER, FolderTopic, PacedTopic
 from holdfast.streaming import monitors
 from holdfast.streaming.drain import drain_progress, drain_topic
+from holdfast.streaming.jobs import quick_checkpoints
 from holdfast.streaming.relay import relay
 
 LABELS_RECEIVED = """
@@ -91,7 +92,8 @@ def topic_backlog_drain(
     job = stream_job(spark, output)
     topic = PacedTopic(spark, job.folder / "topic", limit)
     topic.publish_missing(Tables(spark, data_dir).read("topic_messages"))
-    return drain_progress(drain_topic(topic, job.folder / "records", job).finish())
+    with quick_checkpoints(job):
+        return drain_progress(drain_topic(topic, job.folder / "records", job).finish())
 
 
 def stream_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

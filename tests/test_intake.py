@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import os
+import threading
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -17,6 +18,7 @@ from holdfast.plans.common_sql import RECORD
 from holdfast.runtime.session import shuffle_width
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA
 from holdfast.sources import synthetic
+from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic, KafkaTopic, PacedTopic
@@ -85,6 +87,55 @@ def test_a_paced_topic_keeps_its_limit_over_any_number_of_triggers_and_restarts(
     assert rows_of(topic.read(), "batch_no", "msg_offset") == expected
 
 
+def paced_backlog(spark, folder, size):
+    topic = PacedTopic(spark, folder / "topic", limit=2)
+    topic.publish_missing(encode_records(records(spark, *[{"msg_offset": n} for n in range(size)])))
+    return topic
+
+
+def test_a_slow_write_does_not_hold_up_the_next_triggers(spark, folder, job, monkeypatch):
+    topic, append = paced_backlog(spark, folder, 7), BatchTable.append
+    third_begun, seen = threading.Event(), []
+
+    def append_first_slowly(table, rows, trigger_no, *rest):
+        if trigger_no == 2:
+            third_begun.set()
+        if trigger_no == 0:
+            seen.append((third_begun.wait(20), table.batch_numbers()))
+        append(table, rows, trigger_no, *rest)
+
+    monkeypatch.setattr(BatchTable, "append", append_first_slowly)
+    drained = drain_topic(topic, folder / "records", job).finish()
+    assert seen == [(True, [])]
+    assert rows_of(drained, "trigger_no", "msg_offset") == [(n // 2, n) for n in range(7)]
+
+
+@pytest.mark.parametrize("failing", [1, 11])
+def test_a_restart_writes_what_the_checkpoint_was_ahead(spark, folder, job, monkeypatch, failing):
+    topic, append = paced_backlog(spark, folder, 25), BatchTable.append
+
+    def append_or_fail(table, rows, trigger_no, *rest):
+        if trigger_no == failing:
+            raise OSError("The disk is full")
+        append(table, rows, trigger_no, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk is full"):
+        patch.setattr(BatchTable, "append", append_or_fail)
+        drain_topic(topic, folder / "records", job).finish()
+    assert (folder / "records" / "generation=0").numbers("trigger_no") == list(range(failing))
+    assert job.triggers_committed() > failing
+
+    drained = drain_topic(topic, folder / "records", job).finish()
+    assert rows_of(drained, "trigger_no", "msg_offset") == [(n // 2, n) for n in range(25)]
+
+
+def test_a_segment_out_of_turn_fails_the_drain(spark, folder, job, tmp_path):
+    topic = paced_backlog(spark, folder, 4)
+    os.utime(next(tmp_path.glob("topic/*/*/segment=1/*.parquet")), (1, 1))
+    with pytest.raises(PySparkException, match="out of turn"):
+        drain_topic(topic, folder / "records", job).finish()
+
+
 def test_a_second_relay_is_refused_and_not_taken_for_a_replay(landing, topic, job, folder):
     land(landing / "a.csv", line("a1"))
     relay_folder(landing, topic, job).finish()
