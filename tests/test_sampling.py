@@ -62,6 +62,12 @@ def test_the_output_cap_keeps_the_earliest_records(spark, both_ways):
     assert rows_of(kept, "msg_offset", "dropped") == expected
 
 
+def test_few_records_are_shed_and_capped_like_many(spark):
+    records = batches(spark, 2, 2_000, 10_000, 10_001)
+    for limit in (sampling.shed_load, sampling.cap_output):
+        assert rows_of(limit(records, few=True)) == rows_of(limit(records))
+
+
 def test_history_samples_are_near_their_caps_and_invent_no_row(spark, large_dir, db):
     db.register("drawn", plans.history_sample(spark, large_dir).toArrow())
     hot_rows = db.sql("SELECT avg((customer_id = '1')::INT) FROM training_history")
