@@ -8,6 +8,7 @@ from holdfast.operators.landing import audit_files, count_fates, split_lines, tr
 from holdfast.operators.messages import audit_fields, decode_records, encode_records
 from holdfast.plans.common import stream_job
 from holdfast.runtime.scratch import job_folder, materialize
+from holdfast.runtime.session import few_listing_tasks
 from holdfast.schema import RECORD_FIELDS
 from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
@@ -92,7 +93,7 @@ def topic_backlog_drain(
     job = stream_job(spark, output)
     topic = PacedTopic(spark, job.folder / "topic", limit)
     topic.publish_missing(Tables(spark, data_dir).read("topic_messages"))
-    with quick_checkpoints(job):
+    with quick_checkpoints(job), few_listing_tasks(spark):
         return drain_progress(drain_topic(topic, job.folder / "records", job).finish())
 
 

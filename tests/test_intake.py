@@ -136,6 +136,33 @@ def test_a_segment_out_of_turn_fails_the_drain(spark, folder, job, tmp_path):
         drain_topic(topic, folder / "records", job).finish()
 
 
+def test_short_triggers_are_spared_stage_code_and_marks(spark, folder, job, tmp_path, capsys):
+    topic, chosen = paced_backlog(spark, folder, 4), spark.conf.getAll
+    view = drain_topic(topic, folder / "records", job)
+    assert rows_of(view.finish(), "trigger_no", "msg_offset") == [(n // 2, n) for n in range(4)]
+    view.query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "*(" not in plan
+    assert not list(tmp_path.glob("records/*/*/_SUCCESS"))
+    assert spark.conf.getAll == chosen
+
+
+def test_a_backlog_is_not_listed_by_one_task_a_segment(spark, folder):
+    messages = encode_records(records(spark, *[{"msg_offset": n} for n in range(40)]))
+    messages.coalesce(1).write.parquet((folder / "topic_messages.parquet").path)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", folder.path)
+    try:
+        with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+            progress = intake.topic_backlog_drain(spark, folder.path, limit=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder.path))
+    stages = [tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= shuffle_width(spark)
+    assert rows_of(progress, "trigger_no", "waiting") == [(n, 39 - n) for n in range(40)]
+
+
 def test_a_second_relay_is_refused_and_not_taken_for_a_replay(landing, topic, job, folder):
     land(landing / "a.csv", line("a1"))
     relay_folder(landing, topic, job).finish()
