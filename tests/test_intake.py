@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.messages import decode_records, encode_records
 from holdfast.plans import intake, intake_sql
 from holdfast.plans.common_sql import RECORD
+from holdfast.runtime.folders import Folder
 from holdfast.runtime.session import shuffle_width
 from holdfast.schema import RECORD_FIELDS, RECORD_SCHEMA
 from holdfast.sources import synthetic
@@ -23,7 +24,7 @@ from holdfast.sources.landing import read_landing_csv, write_landing_csv
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic, KafkaTopic, PacedTopic
 from holdfast.streaming.drain import drain_topic
-from holdfast.streaming.jobs import StreamJob
+from holdfast.streaming.jobs import StreamJob, quick_checkpoints
 from holdfast.streaming.relay import relay_folder
 from tests import awkward
 from tests.builders import frame, records
@@ -147,6 +148,59 @@ def test_short_triggers_are_spared_stage_code_and_marks(spark, folder, job, tmp_
     assert spark.conf.getAll == chosen
 
 
+def test_the_triggers_of_a_long_backlog_share_writes(spark, folder, job, monkeypatch, capsys):
+    topic, write, writes = paced_backlog(spark, folder, 79), BatchTable._write, []
+    monkeypatch.setattr(BatchTable, "_write", lambda *args: writes.append(write(*args)))
+    view = drain_topic(topic, folder / "records", job)
+    assert rows_of(view.finish(), "trigger_no", "msg_offset") == [(n // 2, n) for n in range(79)]
+    assert (job.triggers_committed(), len(writes)) == (40, 24)
+    view.query.explain(extended=True)
+    assert "from_json" not in capsys.readouterr().out
+
+
+def test_a_shared_write_is_completed_after_a_failure_or_a_rival(spark, folder, job, monkeypatch):
+    topic, publish = paced_backlog(spark, folder, 79), Folder.publish_as
+
+    def fail_within_a_write(draft, target):
+        if target.path.endswith("trigger_no=2"):
+            raise OSError("The disk is full")
+        publish(draft, target)
+
+    def come_second(draft, target):
+        publish(draft, target)
+        if target.path.endswith("trigger_no=3"):
+            raise FileExistsError(target.path)
+
+    monkeypatch.setattr(Folder, "publish_as", fail_within_a_write)
+    with pytest.raises(PySparkException, match="disk is full"):
+        drain_topic(topic, folder / "records", job).finish()
+    assert (folder / "records" / "generation=0").numbers("trigger_no") == [0, 1]
+
+    monkeypatch.setattr(Folder, "publish_as", come_second)
+    drained = drain_topic(topic, folder / "records", job).finish()
+    assert rows_of(drained, "trigger_no", "msg_offset") == [(n // 2, n) for n in range(79)]
+
+
+def test_a_local_drain_writes_one_file_a_checkpoint_entry(spark, folder, job, tmp_path):
+    topic = paced_backlog(spark, folder, 4)
+    with quick_checkpoints(job):
+        drain_topic(topic, folder / "records", job).finish()
+    for log in ("offsets", "commits", "sources/0"):
+        assert sorted(os.listdir(tmp_path / "job" / "checkpoint" / log)) == ["0", "1"]
+    spark.range(1).write.parquet((folder / "other").path)
+    assert list(tmp_path.glob("other/.*.crc"))
+
+
+def test_a_damaged_segment_fails_the_drain(spark, folder, job, tmp_path):
+    with settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        topic = paced_backlog(spark, folder, 2)
+    segment = next(tmp_path.glob("topic/*/*/segment=0/*.parquet"))
+    # The damage is made up for the test.
+    segment.write_bytes(segment.read_bytes().replace(b'"tenure"', b'"tenurf"', 1))
+    with quick_checkpoints(job), pytest.raises(PySparkException, match="(?i)checksum"):
+        drain_topic(topic, folder / "records", job).finish()
+
+
 def test_a_backlog_is_not_listed_by_one_task_a_segment(spark, folder):
     messages = encode_records(records(spark, *[{"msg_offset": n} for n in range(40)]))
     messages.coalesce(1).write.parquet((folder / "topic_messages.parquet").path)
