live_connect_snapshots: reuse an upsert's lookup and the numbered saves

Symptom: Five snapshots of a store of 1M rows with 200,000 saves read 33.8M rows.
Evidence: Every upsert scanned the store three times for the same customers (who is new, which files are outdated, which saves go into them), and every action on a stretch numbered all the saves again.
Fix: An upsert notes the time and file of the saved customers' rows in one scan and answers all three questions from that; the numbered saves are written down once, so that a stretch skips the others. Beyond the broadcast limit, the lookups are merge joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 1206 s, shuffle 2.85 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.52 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 206 MB; at 6 GB of input CPU 4262 -> 3369 s, shuffle 18.61 -> 15.83 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 12.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 743 -> 789 MB; with hot keys, at 1 GB of input CPU 1326 -> 1174 s, shuffle 2.80 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 239 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import number_rows
 from holdfast.plans.common import REPORT_CLOCK, recent_predictions, stream_job
-from holdfast.runtime.scratch import job_folder
+from holdfast.runtime.scratch import job_folder, materialize
 from holdfast.sources.store import PredictionStore
 from holdfast.sources.tables import Tables
 from holdfast.sources.topics import FolderTopic
@@ -50,6 +50,8 @@ def live_connect_snapshots(
     store = PredictionStore(spark, folder / "store", tables.path("stored_predictions"))
     topic = FolderTopic(spark, folder / "topic")
     saves = number_rows(tables.read("prediction_saves"), [F.col("save_no")])
+    # Written down in their order, the numbers let each stretch skip the saves of the others.
+    saves = materialize(saves)
     total = saves.count()
     feed.send_snapshot(store.read(), topic)
     for connection_no in range(1, stretches + 1):

@@ -11,7 +11,13 @@ from pyspark.sql.types import DateType, LongType, StringType
 from holdfast.functions.times import month_start
 from holdfast.operators.admission import accepted, apply_saves, first_write_wins, latest_saves
 from holdfast.operators.frames import no_rows, union_all
-from holdfast.operators.joins import broadcast_if, fits_broadcast, narrow_to, row_bytes
+from holdfast.operators.joins import (
+    broadcast_if,
+    fits_broadcast,
+    narrow_to,
+    never_broadcast,
+    row_bytes,
+)
 from holdfast.operators.ranking import first_per_key
 from holdfast.runtime.folders import Folder, Location
 from holdfast.runtime.scratch import materialize, scratch_scope
@@ -30,6 +36,9 @@ _RANGES_NOTE = "_ranges.json"
 _REPLACES_NOTE = "_replaces.json"
 _PARTITIONED = struct_of(PREDICTION_SCHEMA, batch_no=LongType(), month=DateType())
 
+# What an upsert notes of each stored row that a save may replace.
+_PLACE = ("customer_id", "prediction_time", "file")
+
 
 class PredictionStore(BatchTable):
     """A batch table of predictions, with the two writes that keep ``customer_id`` unique.
@@ -60,15 +69,19 @@ class PredictionStore(BatchTable):
 
     def add(self, newcomers: DataFrame) -> None:
         """Append new customers from outside a stream, under a negative number that none reaches."""
-        self.append(newcomers, min([0, *self._earlier_batches(), *self.batch_numbers()]) - 1)
-
-    def add_missing(self, customers: DataFrame) -> None:
-        """`add` those of some distinct customers whom the store lacks."""
-        if customers.isEmpty():
-            return
-        small = fits_broadcast(customers.select("customer_id"))
-        stored = self.read_for(customers).select("customer_id")
-        known = broadcast_if(small, narrow_to(stored, customers, "customer_id", small=small))
+        self.append(newcomers, self._next_added_no())
+
+    def add_missing(self, customers: DataFrame, known: DataFrame | None = None) -> None:
+        """`add` those of some distinct customers whom the store lacks.
+
+        ``known`` has the ids of the others, if the caller has looked them up already.
+        """
+        if known is None:
+            if customers.isEmpty():
+                return
+            small = fits_broadcast(customers.select("customer_id"))
+            stored = self.read_for(customers).select("customer_id")
+            known = broadcast_if(small, narrow_to(stored, customers, "customer_id", small=small))
         with scratch_scope(self.spark):
             missing = materialize(customers.join(known, "customer_id", "left_anti"))
             if not missing.isEmpty():
@@ -78,13 +91,24 @@ class PredictionStore(BatchTable):
         """Let each customer's highest ``save_no`` replace or insert their row.
 
         A new customer's first save is appended as a batch, which `watch` shows. Then only the files
-        that hold an outdated row are rewritten. Saves that change nothing write nothing.
+        that hold an outdated row are rewritten. Saves that change nothing write nothing. One look
+        at the store tells who is new, which files are outdated and which saves go into them.
         """
-        self.add_missing(first_per_key(saves, "customer_id", [F.col("save_no")]))
         with scratch_scope(self.spark):
             latest = materialize(latest_saves(saves))
-            if files := self._outdated_files(latest):
-                self._revise(files, latest)
+            small = fits_broadcast(latest.select("customer_id", "prediction_time"))
+            found = materialize(self._places_of(latest, small=small))
+
+            is_added = F.col("batch_no") == self._next_added_no()
+            first = first_per_key(saves, "customer_id", [F.col("save_no")])
+            self.add_missing(first, known=_as_measured(found.select("customer_id"), small))
+            added = self._read_folder(self._current()).where(is_added)
+            places = found.unionByName(added.select(*_PLACE))
+
+            if files := self._outdated_files(places, latest, small=small):
+                affected = places.where(F.col("file").isin(files)).select("customer_id")
+                updates = latest.join(_as_measured(affected, small), "customer_id", "left_semi")
+                self._revise(files, materialize(updates))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the store in files of up to the target size, unless it is as this last left it.
@@ -120,9 +144,14 @@ class PredictionStore(BatchTable):
             .select(*STORED_COLUMNS)
         )
 
-    def read_for(self, customers: DataFrame, without: Collection[int] = ()) -> DataFrame:
+    def read_for(
+        self,
+        customers: DataFrame,
+        without: Collection[int] = (),
+        columns: Sequence[str] = STORED_COLUMNS,
+    ) -> DataFrame:
         """The rows of the files that may hold a ``customer_id``, less those of some batches."""
-        return self._without(self._files_for(customers), without).select(*STORED_COLUMNS)
+        return self._without(self._files_for(customers), without).select(*columns)
 
     def data_files(self) -> DataFrame:
         """Each ``file`` that holds current rows, with its ``file_bytes`` and ``month``."""
@@ -144,21 +173,29 @@ class PredictionStore(BatchTable):
         others = [f for f, low, high in ranges if bisect_left(ids, low) == bisect_right(ids, high)]
         return rows.where(~F.col("file").isin(others))
 
-    def _outdated_files(self, saves: DataFrame) -> list[str]:
-        """The files with a row that differs from its save.
+    def _next_added_no(self) -> int:
+        return min([0, *self._earlier_batches(), *self.batch_numbers()]) - 1
+
+    def _places_of(self, customers: DataFrame, *, small: bool) -> DataFrame:
+        """The time and the file of each stored row of ``customers``."""
+        rows = self.read_for(customers, columns=_PLACE)
+        if small:
+            return narrow_to(rows, customers, "customer_id", small=True)
+        return rows.join(never_broadcast(customers), "customer_id", "left_semi")
+
+    def _outdated_files(self, places: DataFrame, saves: DataFrame, *, small: bool) -> list[str]:
+        """Those files of the saved customers' ``places`` with a row that differs from its save.
 
         Mostly the time alone shows that. Whole rows are read only from the files where it does not.
         """
-        rows = self._files_for(saves)
-        differs = _differs_by_file(rows, saves, ["prediction_time"])
+        differs = _differs_by_file(places, saves, ["prediction_time"], small)
         if unsure := [file for file in differs if not differs[file]]:
-            rows = rows.where(F.col("file").isin(unsure))
+            rows = self._read_all().where(F.col("file").isin(unsure))
             differs |= _differs_by_file(rows, saves, STORED_COLUMNS)
         return [file for file in differs if differs[file]]
 
-    def _revise(self, files: list[str], saves: DataFrame) -> None:
+    def _revise(self, files: list[str], updates: DataFrame) -> None:
         rows = self._read_all().where(F.col("file").isin(files)).select(*STORED_COLUMNS)
-        updates = materialize(saves.join(rows, "customer_id", "left_semi"))
         revised = apply_saves(_dated(rows), _dated(updates), by=["month"])
         revision = self._revision_folder(self._generation()).next_child("revision")
         with revision.drafted() as draft:
@@ -210,13 +247,24 @@ def read_predictions_for(path: Location, customers: DataFrame) -> DataFrame:
     return read_predictions(spark, path)
 
 
-def _differs_by_file(rows: DataFrame, saves: DataFrame, columns: Sequence[str]) -> dict[str, bool]:
-    """For each file that holds a saved customer, whether a save changes one of the columns."""
+def _differs_by_file(
+    rows: DataFrame, saves: DataFrame, columns: Sequence[str], small: bool | None = None
+) -> dict[str, bool]:
+    """For each file that holds a saved customer, whether a save changes one of the columns.
+
+    The saves' columns are measured, unless it is known whether they are ``small``.
+    """
     wanted = saves.select("customer_id", F.struct(*columns).alias("wanted"))
-    matches = rows.join(broadcast_if(fits_broadcast(wanted), wanted), "customer_id")
+    small = fits_broadcast(wanted) if small is None else small
+    matches = rows.join(_as_measured(wanted, small), "customer_id")
     return dict(matches.groupBy("file").agg(F.max(F.struct(*columns) != F.col("wanted"))).collect())
 
 
+def _as_measured(rows: DataFrame, small: bool) -> DataFrame:
+    """Join ``rows`` by their measured size, and not by that of their compressed files."""
+    return broadcast_if(small, rows if small else never_broadcast(rows))
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_start(F.col("prediction_time")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import moment
 from holdfast.operators.admission import admit_predictions
-from holdfast.plans import rules
+from holdfast.plans import live, rules
 from holdfast.plans.common_sql import RULE_CLASS
 from holdfast.schema import LISTING_COLUMNS, SAVE_SCHEMA
 from holdfast.sources import database
@@ -21,7 +21,7 @@ from holdfast.sources.history import History, describe_history, history_if_reada
 from holdfast.sources.store import PredictionStore, read_predictions, read_predictions_for
 from holdfast.sources.tables import Tables
 from tests.builders import CLOCK, frame, prediction, predictions, records
-from tests.support import assert_same_rows, duckdb_over, rows_of, settings, values_of
+from tests.support import assert_same_rows, duckdb_over, plan_of, rows_of, settings, values_of
 
 
 @pytest.fixture
@@ -181,6 +181,46 @@ def test_an_upsert_sees_changes_of_any_column_and_moves_rows_between_months(
     assert len(store._revisions()) == 1
 
 
+def test_an_upsert_reads_the_store_once_to_look_up_and_once_to_rewrite(spark, folder, monkeypatch):
+    store = PredictionStore(spark, folder)
+    store.append(predictions(spark, {}, {}).coalesce(1), 0)
+    reads, read_all = spark.sparkContext.accumulator(0), store._read_all
+
+    @F.udf("boolean")
+    def note_read(customer_id):
+        reads.add(int(customer_id == "1"))
+        return True
+
+    noted = note_read.asNondeterministic()("customer_id")
+    monkeypatch.setattr(store, "_read_all", lambda: read_all().where(noted))
+    save = prediction(save_no=1, customer_id="0", age=9, prediction_time=CLOCK + timedelta(1))
+    store.upsert(frame(spark, [save], SAVE_SCHEMA))
+    assert reads.value == 2
+    assert rows_of(store.read(), "customer_id", "age") == [("0", 9), ("1", 40)]
+
+
+def test_an_upsert_takes_null_empty_and_repeated_ids_and_no_saves(spark, folder, both_ways):
+    store = PredictionStore(spark, folder)
+    store.upsert(frame(spark, [], SAVE_SCHEMA))
+    assert store.batch_numbers() == []
+    store.append(predictions(spark, *[{"customer_id": key} for key in ("a", "a", "", None)]), 0)
+    keys = ["a", "new", None, "", "new", None]
+    saves = [prediction(save_no=n, customer_id=key, age=n) for n, key in enumerate(keys)]
+    store.upsert(frame(spark, saves, SAVE_SCHEMA))
+    expected = [(None, 2), (None, 40), ("", 3), ("a", 0), ("new", 4)]
+    assert rows_of(store.read(), "customer_id", "age") == expected
+    assert rows_of(store.read_batch(-1), "customer_id", "age") == [(None, 2), ("new", 1)]
+
+
+def test_the_saves_between_snapshots_are_not_numbered_again(spark, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PredictionStore, "upsert", lambda _, saves: plans.append(plan_of(saves)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        live.live_connect_snapshots(spark, awkward_dir, stretches=2)
+    assert len(plans) == 2
+    assert all("LessThanOrEqual(row_no" in plan and "Exchange" not in plan for plan in plans)
+
+
 def test_reapplied_rules_change_only_the_class(spark, awkward_dir, folder):
     rules.rules_reapply(spark, awkward_dir, folder.path)
     corrected = f"coalesce({RULE_CLASS}, churn_prediction) AS churn_prediction"
