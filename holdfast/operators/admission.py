repeated_customers: count batches and resends apart to stop spilling

Symptom: On 25M records (0.5 GB, local run read from the event log) the scan stage spilled 3,078 MB.
Evidence: Two distinct counts in one aggregate made Spark expand every record into three wide rows, all held in one hash table: on 0.06 GB, 2.5M records became 6.6M shuffled rows and 285 MB in a task.
Fix: Batches and offsets come from a narrow aggregate, and whole records are grouped once, with only the resent ones going on; versions are records less resends. Both still combine before the shuffle, so a hot id stays spread out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 683 -> 461 s, shuffle 3.91 -> 2.89 GB, spill 3.09 -> 0.00 GB, read 0.46 -> 0.57 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 839 -> 503 MB; at 6 GB of input CPU 3004 -> 2240 s, shuffle 23.97 -> 17.27 GB, spill 18.61 -> 12.01 GB, read 2.76 -> 3.42 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 2215 -> 885 MB; with hot keys, at 1 GB of input CPU 625 -> 460 s, shuffle 3.88 -> 2.86 GB, spill 3.04 -> 0.00 GB, read 0.46 -> 0.57 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -105,21 +105,32 @@ def apply_saves(stored: DataFrame, saves: DataFrame, by: Sequence[str] = ()) ->
 
 
 def repeated_customers(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ids that collide in the store, with the figures that tell resends from reused ids."""
-    customers = (
-        records.where(F.col("customer_id").isNotNull())
+    """The ids that collide in the store, with the figures that tell resends from reused ids.
+
+    Batches and versions are counted apart. With two distinct counts in one aggregate, Spark would
+    hold and shuffle every record three times, each in a row with room for both keys.
+    """
+    identified = records.where(F.col("customer_id").isNotNull())
+    customers = identified.groupBy("customer_id").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("batch_no").alias("batches"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    resends = (
+        identified.groupBy(*RECORD_FIELDS)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
         .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct(F.struct(*RECORD_FIELDS[1:])).alias("versions"),
-            F.count_distinct("batch_no").alias("batches"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
+        .agg(F.sum(F.col("copies") - 1).alias("resent"))
     )
+    versions = (F.col("records") - F.coalesce("resent", F.lit(0))).alias("versions")
+    figures = ("records", versions, "batches", "first_offset", "last_offset")
     stored_ids = stored.select("customer_id", F.lit(True).alias("already_stored"))
     return (
         customers.join(stored_ids, "customer_id", "left")
         .fillna({"already_stored": False})
         .where((F.col("records") > 1) | F.col("already_stored"))
+        .join(resends, "customer_id", "left")
+        .select("customer_id", *figures, "already_stored")
     )

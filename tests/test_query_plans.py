@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.operators.admission import admit_predictions, apply_saves
 from holdfast.operators.listing import PageRequest, page
-from holdfast.plans import features, listing, reports, risk, rules, sampling
+from holdfast.plans import features, listing, reports, risk, rules, sampling, storage
 from holdfast.schema import SAVE_SCHEMA
 from holdfast.sources.tables import Tables
 from tests.builders import frame, prediction, predictions
@@ -102,6 +102,11 @@ def test_many_saves_are_applied_and_grouped_in_one_shuffle_of_the_store(spark, l
     assert rows_of(applied, "customer_id", "age") == [("0", 9), ("1", 40)]
 
 
+def test_repeated_customers_are_counted_without_multiplying_the_records(spark, sample_dir):
+    plan = plan_of(storage.repeated_customers(spark, sample_dir))
+    assert not re.search("Expand|Generate|Window|SortAggregate", plan)
+
+
 def test_a_small_batch_is_admitted_by_filtering_the_stores_keys(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     judged = admit_predictions(tables.records(), tables.predictions())

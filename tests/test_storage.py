@@ -1,6 +1,7 @@
 """Batch tables, the store, the history, exports and the database."""
 
 import logging
+import math
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import moment
-from holdfast.operators.admission import admit_predictions
+from holdfast.operators.admission import admit_predictions, repeated_customers
 from holdfast.plans import live, rules
 from holdfast.plans.common_sql import RULE_CLASS
 from holdfast.schema import LISTING_COLUMNS, SAVE_SCHEMA
@@ -108,6 +109,24 @@ def test_admission_gives_the_first_outcome_that_applies(spark, both_ways):
     assert rows_of(judged, "msg_offset", "outcome") == list(enumerate(o for _, o in cases))
 
 
+def test_resent_records_are_told_from_reused_ids_whatever_their_values(spark, both_ways):
+    spends = [None, None, math.nan, math.nan, 0.0, -0.0]
+    offered = records(
+        spark,
+        *[{"customer_id": "a", "total_spend": s, "batch_no": n % 2} for n, s in enumerate(spends)],
+        *[{"customer_id": "", "gender": gender} for gender in (None, "", " ", None, None)],
+        *[{"customer_id": key} for key in (None, None, "a ", "stored")],
+        *[{"customer_id": "reused", "age": age, "batch_no": None} for age in (1, 2)],
+    )
+    stored = predictions(spark, *[{"customer_id": key} for key in ("stored", "absent", None)])
+    assert rows_of(repeated_customers(offered, stored)) == [
+        ("", 5, 3, 1, 6, 10, False),
+        ("a", 6, 3, 2, 0, 5, False),
+        ("reused", 2, 2, 0, 15, 16, False),
+        ("stored", 1, 1, 1, 14, 14, True),
+    ]
+
+
 def test_refused_inserts_are_set_aside_and_an_insert_that_was_cut_short_is_completed(
     spark, folder, monkeypatch
 ):
